@@ -414,5 +414,4 @@ SQL_BY_QUERY: dict[str, str] = {
     "build_panel_job": ENRICH_PANEL_SQL,
     "incremental_panel_build": ENRICH_PANEL_SQL,
     "write_result": REGION_RATE_SQL,
-    "merge_dimension": BUILD_DIMENSION_SQL,
 }

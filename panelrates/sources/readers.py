@@ -37,6 +37,11 @@ def read_inputs(spark: SparkSession, base_dir: str) -> Inputs:
     )
 
 
+# A marker no text field holds: the parser already reports an empty unquoted
+# field as missing, and quoted empty text must stay empty text.
+NO_NULL_MARKER = "\uffff"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",", null_value: str = "NA") -> DataFrame:
     """Read delimited text with a header line and quoted fields.
 
@@ -71,4 +76,4 @@ def read_semicolon_text(spark: SparkSession, path: str, names) -> DataFrame:
     Decimal-comma numbers, '..' and empty text come back unchanged; an empty
     unquoted field is NULL.
     """
-    return read_csv(spark, path, text_schema(names), sep=";", null_value="")
+    return read_csv(spark, path, text_schema(names), sep=";", null_value=NO_NULL_MARKER)
