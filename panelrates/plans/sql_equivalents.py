@@ -348,6 +348,81 @@ UNION ALL SELECT 'country_codes', 'repeated_code',
   count(*) - (SELECT count(*) FROM (SELECT DISTINCT code FROM country_codes)) FROM country_codes
 """
 
+_POINTS = "list(struct_pack(year := year, rate := rate) ORDER BY year, rate NULLS LAST)"
+LINE_SERIES_SQL = _with(f"SELECT region, {_POINTS} AS points FROM region_rate GROUP BY region")
+CHART_REGION_SERIES_LINES_SQL = _with(
+    f"""
+SELECT series, {_POINTS} AS points, 'Threatened taxa / 100000 km2' AS unit
+FROM region_series_rate WHERE year BETWEEN 2004 AND 2022 GROUP BY series"""
+)
+
+
+def _entity_lines(rates: str) -> str:
+    return f"""
+, rated AS ({rates}),
+numbered AS (
+  SELECT r.*, p.panel FROM rated r
+  LEFT JOIN (SELECT series, CAST(dense_rank() OVER (ORDER BY series ASC NULLS LAST) AS INTEGER) AS panel
+             FROM (SELECT DISTINCT series FROM rated)) p ON r.series IS NOT DISTINCT FROM p.series)
+SELECT entity, series, region, panel, {_POINTS} AS points
+FROM numbered GROUP BY entity, series, region, panel"""
+
+
+def _with_more(extra: str) -> str:
+    return f"WITH {PANEL_CTES.strip()}{extra}\n"
+
+
+CHART_REGION_ENTITIES_SQL = _with_more(_entity_lines("SELECT * FROM region_entity_rate"))
+CHART_COHORT_VERTEBRATES_SQL = _with_more(
+    _entity_lines("SELECT * FROM cohort_rate WHERE contains(series, 'Vertebrates')")
+)
+CHART_COHORT_INVERTEBRATES_SQL = _with_more(
+    _entity_lines("SELECT * FROM cohort_rate WHERE contains(series, 'Inverteb')")
+)
+CHART_COHORT_PLANTS_SQL = _with_more(_entity_lines("SELECT * FROM cohort_rate WHERE contains(series, 'Plant')"))
+
+
+def _count_of(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS chart, (SELECT count(*) FROM ({sql.strip()})) AS n_rows"
+
+
+RUN_ALL_CHARTS_SQL = "\nUNION ALL\n".join(
+    _count_of(n, q)
+    for n, q in [
+        ("chart_region_rate", CHART_REGION_RATE_SQL),
+        ("chart_region_series_lines", CHART_REGION_SERIES_LINES_SQL),
+        ("chart_region_series_bars", CHART_REGION_SERIES_BARS_SQL),
+        ("chart_cohort_highlight", CHART_COHORT_HIGHLIGHT_SQL),
+        ("chart_cohort_vertebrates", CHART_COHORT_VERTEBRATES_SQL),
+        ("chart_cohort_invertebrates", CHART_COHORT_INVERTEBRATES_SQL),
+        ("chart_cohort_plants", CHART_COHORT_PLANTS_SQL),
+    ]
+)
+
+
+def _profile_row(position: int, column: str, spark_type: str, as_text: str) -> str:
+    return f"""SELECT {position} AS position, '{column}' AS "column", '{spark_type}' AS type,
+  count(*) AS n_rows, count(*) - count({column}) AS n_null,
+  {as_text.format(f"min({column})")} AS min_value, {as_text.format(f"max({column})")} AS max_value
+FROM threat_counts"""
+
+
+PROFILE_TABLE_SQL = "\nUNION ALL\n".join(
+    _profile_row(i + 1, c, t, fmt)
+    for i, (c, t, fmt) in enumerate(
+        [
+            ("iso_country", "bigint", "CAST({} AS VARCHAR)"),
+            ("country", "string", "{}"),
+            ("year", "int", "CAST({} AS VARCHAR)"),
+            ("series", "string", "{}"),
+            ("value", "bigint", "CAST({} AS VARCHAR)"),
+            ("footnotes", "string", "{}"),
+            ("source", "string", "{}"),
+            ("loaded_at", "timestamp", "strftime({}, '%Y-%m-%d %H:%M:%S.%f')"),
+        ]
+    )
+)
+
 SQL_BY_QUERY: dict[str, str] = {
     "clean_observations": CLEAN_OBSERVATIONS_SQL,
     "build_dimension": BUILD_DIMENSION_SQL,
@@ -414,4 +489,12 @@ SQL_BY_QUERY: dict[str, str] = {
     "build_panel_job": ENRICH_PANEL_SQL,
     "incremental_panel_build": ENRICH_PANEL_SQL,
     "write_result": REGION_RATE_SQL,
+    "line_series": LINE_SERIES_SQL,
+    "chart_region_series_lines": CHART_REGION_SERIES_LINES_SQL,
+    "chart_region_entities": CHART_REGION_ENTITIES_SQL,
+    "chart_cohort_vertebrates": CHART_COHORT_VERTEBRATES_SQL,
+    "chart_cohort_invertebrates": CHART_COHORT_INVERTEBRATES_SQL,
+    "chart_cohort_plants": CHART_COHORT_PLANTS_SQL,
+    "run_all_charts": RUN_ALL_CHARTS_SQL,
+    "profile_table": PROFILE_TABLE_SQL,
 }
