@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrates.functions.expressions import (
@@ -52,16 +52,69 @@ def world_denominators(cells: DataFrame) -> DataFrame:
     )
 
 
+AREA_KEYS = ["region", "entity", "population", "area"]
+
+
+def _strict_over(window: Window, total: str, n_rows: str, n_values: str) -> Column:
+    return F.when(
+        F.sum(n_rows).over(window) == F.sum(n_values).over(window), F.coalesce(F.sum(total).over(window), F.lit(0.0))
+    )
+
+
+def totals_with_denominators(cells: DataFrame, keys: Sequence[str], level: str | None, total: str = "total") -> DataFrame:
+    """Strict count totals per group of ``keys`` with the population and area of each group's level.
+
+    ``level`` is ``"region"`` (the region denominators) or None (the world's).
+    One pass, no self-join: the cells are spread by reporting area (display
+    name, region and measures), so the cells of one area meet in one task and
+    exactly one of them is marked to carry the area's measures.  The grouped
+    rows then hold each area's measures once, and a window over the level
+    (whose rows are the level's groups, a few per year) finishes the strict
+    denominator sums.  The fact-sized data is read once and shuffled twice.
+    """
+    order = Window.partitionBy(*AREA_KEYS).orderBy("year", F.col("series").asc_nulls_first(), "entity_id")
+    carried = cells.withColumn("__carrier", F.row_number().over(order) == 1)
+
+    def carried_stats(measure: str) -> list[Column]:
+        on = F.col("__carrier")
+        return [
+            F.sum(F.when(on, F.col(measure))).alias(f"__{measure}_sum"),
+            F.sum(F.when(on, 1).otherwise(0)).alias(f"__{measure}_rows"),
+            F.sum(F.when(on & F.col(measure).isNotNull(), 1).otherwise(0)).alias(f"__{measure}_values"),
+        ]
+
+    grouped = carried.groupBy(*keys).agg(
+        combine_strict_sums("n_rows", "n_values", "value_sum").alias(total),
+        *carried_stats("population"),
+        *carried_stats("area"),
+    )
+    window = Window.partitionBy(level) if level else Window.partitionBy()
+    return grouped.select(
+        *keys,
+        total,
+        _strict_over(window, "__population_sum", "__population_rows", "__population_values").alias("population"),
+        _strict_over(window, "__area_sum", "__area_rows", "__area_values").alias("area"),
+    )
+
+
 def world_summary(cells: DataFrame) -> DataFrame:
-    """Counts per year and series over all reporting areas, with world denominators on every row."""
-    counts = cell_totals(cells, ["year", "series"], "value")
-    return attach_totals(counts, world_denominators(cells)).select("year", "series", "value", "population", "area")
+    """Counts per year and series over all reporting areas, with world denominators on every row.
+
+    The world window spans the (year, series) groups only, a few hundred
+    rows whatever the size of the panel.
+    """
+    return totals_with_denominators(cells, ["year", "series"], None, "value").select(
+        "year", "series", "value", "population", "area"
+    )
 
 
 def region_summary(cells: DataFrame) -> DataFrame:
-    """Counts per year, series and region, full-outer joined to the region denominators."""
-    counts = cell_totals(cells, ["year", "series", "region"], "value")
-    return join_null_safe(counts, region_denominators(cells), "region", "full").select(
+    """Counts per year, series and region with that region's population and area.
+
+    Every region with denominators has panel rows, so each region's rows carry
+    its denominators; no region is found on one side only.
+    """
+    return totals_with_denominators(cells, ["year", "series", "region"], "region", "value").select(
         "year", "series", "region", "value", "population", "area"
     )
 
@@ -83,7 +136,7 @@ def region_rate(cells: DataFrame, scale: float = RATE_SCALE, regions: Sequence[s
     """
     if regions is not None:
         cells = cells.where(in_list("region", regions))
-    rated = join_null_safe(region_totals(cells), region_denominators(cells), "region", "left")
+    rated = totals_with_denominators(cells, ["year", "region"], "region")
     return _with_rate(rated, scale).select("year", "region", "total", "population", "area", "rate")
 
 
@@ -94,9 +147,8 @@ def reaggregate(summary: DataFrame) -> DataFrame:
 
 def region_series_rate(cells: DataFrame, regions: Sequence[str], scale: float = RATE_SCALE) -> DataFrame:
     """Count per ``scale`` km2 per year and series within the chosen regions."""
-    denominators = region_denominators(cells).where(in_list("region", regions))
-    counts = cell_totals(cells.where(in_list("region", regions)), ["year", "series", "region"], "total")
-    rated = join_null_safe(counts, denominators, "region", "left")
+    chosen = cells.where(in_list("region", regions))
+    rated = totals_with_denominators(chosen, ["year", "series", "region"], "region")
     return _with_rate(rated, scale).select("year", "series", "region", "total", "population", "area", "rate")
 
 

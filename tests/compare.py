@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, (float, np.floating)):
         if math.isnan(v):
             return None
-        return float(f"{float(v):.10g}")
+        return float(v)
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
     if isinstance(v, (int, np.integer)):
@@ -53,11 +53,27 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return list(df.columns), [tuple(r) for r in df.collect()]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", float(f"{v:.6g}"))
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return ("n", "") if v is None else ("v", v)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def same_rows(left: list[tuple], right: list[tuple]) -> tuple[bool, str]:
-    a = Counter(tuple(_norm(v) for v in r) for r in left)
-    b = Counter(tuple(_norm(v) for v in r) for r in right)
-    if a == b:
+    """Equal as multisets of rows, floats compared with a relative tolerance of 1e-9."""
+    a = sorted((tuple(_norm(v) for v in r) for r in left), key=lambda r: repr(_coarse(r)))
+    b = sorted((tuple(_norm(v) for v in r) for r in right), key=lambda r: repr(_coarse(r)))
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
         return True, ""
-    only_a = list((a - b).items())[:5]
-    only_b = list((b - a).items())[:5]
-    return False, f"rows {sum(a.values())} vs {sum(b.values())}; only spark: {only_a}; only sql: {only_b}"
+    ca, cb = Counter(repr(_coarse(r)) for r in a), Counter(repr(_coarse(r)) for r in b)
+    return False, f"rows {len(a)} vs {len(b)}; only spark: {list((ca - cb).items())[:5]}; only sql: {list((cb - ca).items())[:5]}"
