@@ -156,6 +156,11 @@ def cohort_series_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.cohort_series_rate(_cells(spark, base_dir), COHORT_IDS, list(SERIES_PATTERNS.values()), RATE_SCALE)
 
 
+def reporting_areas_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reporting codes, names, names without an area and the area sum per region."""
+    return rollups.reporting_areas_by_region(_cells(spark, base_dir))
+
+
 def find_entity(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.find_entity(_cells(spark, base_dir), NAME_FRAGMENT)
 

@@ -218,3 +218,30 @@ def frequency_before_after(observation_cells: DataFrame, cells: DataFrame) -> Da
         )
 
     return tally(observation_cells, "before").unionByName(tally(cells, "after"))
+
+
+
+def reporting_areas_by_region(cells: DataFrame) -> DataFrame:
+    """Per region: reporting area codes, reporting display names, names without an area, and the area sum.
+
+    Explains a missing regional rate: one reporting name without an area
+    value makes its region's area, and so its rates, missing.  One cell per
+    area code and one per display name (with its measures) is marked as a
+    carrier; a single group-by over the region then counts carriers, so no
+    distinct set is collected in one task.
+    """
+    by_id = Window.partitionBy("region", "entity_id").orderBy("entity", "year", F.col("series").asc_nulls_first())
+    by_name = Window.partitionBy(*AREA_KEYS).orderBy("entity_id", "year", F.col("series").asc_nulls_first())
+    marked = cells.withColumn("__id", F.row_number().over(by_id) == 1).withColumn(
+        "__name", F.row_number().over(by_name) == 1
+    )
+    name = F.col("__name")
+    return marked.groupBy("region").agg(
+        F.sum(F.when(F.col("__id"), 1).otherwise(0)).cast("long").alias("n_areas"),
+        F.sum(F.when(name, 1).otherwise(0)).cast("long").alias("n_names"),
+        F.sum(F.when(name & F.col("area").isNull(), 1).otherwise(0)).cast("long").alias("n_names_without_area"),
+        F.when(
+            F.sum(F.when(name & F.col("area").isNull(), 1).otherwise(0)) == 0,
+            F.coalesce(F.sum(F.when(name, F.col("area"))), F.lit(0.0)),
+        ).alias("area"),
+    )

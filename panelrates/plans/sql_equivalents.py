@@ -423,7 +423,18 @@ PROFILE_TABLE_SQL = "\nUNION ALL\n".join(
     )
 )
 
+REPORTING_AREAS_BY_REGION_SQL = _with(
+    """
+SELECT r.region, i.n_areas, r.n_names, r.n_names_without_area, r.area
+FROM (SELECT region, count(*) AS n_names, count(*) FILTER (WHERE area IS NULL) AS n_names_without_area,
+        CASE WHEN count(area) = count(*) THEN coalesce(sum(area), 0) END AS area
+      FROM ent GROUP BY region) r
+JOIN (SELECT region, count(DISTINCT entity_id) AS n_areas FROM panel GROUP BY region) i
+  ON r.region IS NOT DISTINCT FROM i.region"""
+)
+
 SQL_BY_QUERY: dict[str, str] = {
+    "reporting_areas_by_region": REPORTING_AREAS_BY_REGION_SQL,
     "clean_observations": CLEAN_OBSERVATIONS_SQL,
     "build_dimension": BUILD_DIMENSION_SQL,
     "enrich_panel": ENRICH_PANEL_SQL,
