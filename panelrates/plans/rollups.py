@@ -72,7 +72,9 @@ def totals_with_denominators(cells: DataFrame, keys: Sequence[str], level: str |
     (whose rows are the level's groups, a few per year) finishes the strict
     denominator sums.  The fact-sized data is read once and shuffled twice.
     """
-    order = Window.partitionBy(*AREA_KEYS).orderBy("year", F.col("series").asc_nulls_first(), "entity_id")
+    # Which cell of an area carries it does not matter: the measures are the
+    # window's own keys, so every choice gives the same sums.
+    order = Window.partitionBy(*AREA_KEYS).orderBy("year")
     carried = cells.withColumn("__carrier", F.row_number().over(order) == 1)
 
     def carried_stats(measure: str) -> list[Column]:
@@ -230,8 +232,8 @@ def reporting_areas_by_region(cells: DataFrame) -> DataFrame:
     carrier; a single group-by over the region then counts carriers, so no
     distinct set is collected in one task.
     """
-    by_id = Window.partitionBy("region", "entity_id").orderBy("entity", "year", F.col("series").asc_nulls_first())
-    by_name = Window.partitionBy(*AREA_KEYS).orderBy("entity_id", "year", F.col("series").asc_nulls_first())
+    by_id = Window.partitionBy("region", "entity_id").orderBy("year")
+    by_name = Window.partitionBy(*AREA_KEYS).orderBy("year")
     marked = cells.withColumn("__id", F.row_number().over(by_id) == 1).withColumn(
         "__name", F.row_number().over(by_name) == 1
     )

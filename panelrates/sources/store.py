@@ -94,7 +94,13 @@ def latest_version(spark: SparkSession, path: str) -> int | None:
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write (or rewrite) one version's partition without touching the others."""
+    """Write (or rewrite) one version's partition without touching the others.
+
+    The table's schema is kept beside the data, so a version with no rows
+    (and a table with no files yet) still reads back with its columns.
+    """
+    schema_path = f"{path}/_schema"
+    df.limit(0).write.mode("overwrite").parquet(schema_path)
     (
         df.withColumn(VERSION, F.lit(version).cast("long"))
         .write.mode("overwrite")
@@ -111,9 +117,15 @@ def commit_version(spark: SparkSession, path: str, version: int) -> None:
     )
 
 
+def _read_data(spark: SparkSession, path: str) -> DataFrame:
+    columns = spark.read.parquet(f"{path}/_schema")
+    schema = StructType(columns.schema.fields + [StructField(VERSION, LongType(), True)])
+    return spark.read.schema(schema).parquet(f"{path}/data")
+
+
 def read_version(spark: SparkSession, path: str, version: int | Column | None = None) -> DataFrame:
     """Rows of one committed version (default: the newest), without the version column."""
-    data = spark.read.parquet(f"{path}/data")
+    data = _read_data(spark, path)
     if version is None:
         version = committed_versions(spark, path).select(F.max(VERSION)).scalar()
     return data.where(F.col(VERSION) == version).drop(VERSION)
@@ -121,6 +133,6 @@ def read_version(spark: SparkSession, path: str, version: int | Column | None =
 
 def read_committed(spark: SparkSession, path: str) -> DataFrame:
     """Rows of every committed version (for append-only tables), with the version column."""
-    data = spark.read.parquet(f"{path}/data")
+    data = _read_data(spark, path)
     commits = committed_versions(spark, path).distinct()
     return data.join(F.broadcast(commits), VERSION, "left_semi")
