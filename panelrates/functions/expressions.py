@@ -126,6 +126,20 @@ def in_list(c: ColumnOrName, values) -> Column:
     return F.when(c.isNull(), F.lit(has_null)).otherwise(F.coalesce(test, F.lit(False)))
 
 
+def in_list_predicate(c: ColumnOrName, values) -> Column:
+    """Membership as a row filter: the same rows as ``in_list`` keeps, written so the scan can apply it.
+
+    In a filter a NULL outcome already drops the row, so the plain ``IN`` (plus
+    ``IS NULL`` when NULL is listed) selects exactly the rows ``in_list`` marks
+    true, and Parquet can skip row groups with it.
+    """
+    c = _col(c)
+    values = list(values)
+    kept = [v for v in values if v is not None]
+    test = c.isin(kept) if kept else F.lit(False)
+    return (test | c.isNull()) if any(v is None for v in values) else test
+
+
 def unit_label(prefix: str = "Threatened taxa / ", scale: float = RATE_SCALE, suffix: str = " km2") -> Column:
     """Axis caption with the scale written in plain digits (never 1.0E5)."""
     digits = f"{scale:.6f}".rstrip("0").rstrip(".")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrates.functions.expressions import contains_text, in_list, matches, strict_max
+from panelrates.functions.expressions import contains_text, in_list_predicate, matches, strict_max
 
 
 def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -32,7 +32,7 @@ def select_range(df: DataFrame, first: str, last: str) -> DataFrame:
 
 def filter_in(df: DataFrame, column: str, values) -> DataFrame:
     """Keep rows whose value is in a literal list; membership never yields NULL."""
-    return df.where(in_list(column, values))
+    return df.where(in_list_predicate(column, values))
 
 
 def filter_not_null(df: DataFrame, *columns: str) -> DataFrame:

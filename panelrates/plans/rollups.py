@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panelrates.functions.expressions import (
     combine_strict_sums,
     contains_text,
-    in_list,
+    in_list_predicate,
     scaled_rate,
     strict_sum,
 )
@@ -137,7 +137,7 @@ def region_rate(cells: DataFrame, scale: float = RATE_SCALE, regions: Sequence[s
     filter reaches the scan of the cells).
     """
     if regions is not None:
-        cells = cells.where(in_list("region", regions))
+        cells = cells.where(in_list_predicate("region", regions))
     rated = totals_with_denominators(cells, ["year", "region"], "region")
     return _with_rate(rated, scale).select("year", "region", "total", "population", "area", "rate")
 
@@ -149,7 +149,7 @@ def reaggregate(summary: DataFrame) -> DataFrame:
 
 def region_series_rate(cells: DataFrame, regions: Sequence[str], scale: float = RATE_SCALE) -> DataFrame:
     """Count per ``scale`` km2 per year and series within the chosen regions."""
-    chosen = cells.where(in_list("region", regions))
+    chosen = cells.where(in_list_predicate("region", regions))
     rated = totals_with_denominators(chosen, ["year", "series", "region"], "region")
     return _with_rate(rated, scale).select("year", "series", "region", "total", "population", "area", "rate")
 
@@ -170,7 +170,7 @@ def entity_rate(cells: DataFrame, denominators: DataFrame, scale: float = RATE_S
 
 def region_entity_rate(cells: DataFrame, regions: Sequence[str], scale: float = RATE_SCALE) -> DataFrame:
     """Per-area rates within the chosen regions; denominators of every region."""
-    return entity_rate(cells.where(in_list("region", regions)), entity_denominators(cells), scale)
+    return entity_rate(cells.where(in_list_predicate("region", regions)), entity_denominators(cells), scale)
 
 
 def entity_rate_all(cells: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
@@ -180,12 +180,12 @@ def entity_rate_all(cells: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
 
 def cohort_members(cells: DataFrame, ids: Sequence[int]) -> DataFrame:
     """Display names behind a list of numeric area codes (exact text, variants separate)."""
-    return cells.where(in_list("entity_id", ids)).select("entity").distinct()
+    return cells.where(in_list_predicate("entity_id", ids)).select("entity").distinct()
 
 
 def cohort_rate(cells: DataFrame, ids: Sequence[int], scale: float = RATE_SCALE) -> DataFrame:
     """Per-area rates for a fixed cohort of numeric codes; denominators of the whole panel."""
-    return entity_rate(cells.where(in_list("entity_id", ids)), entity_denominators(cells), scale)
+    return entity_rate(cells.where(in_list_predicate("entity_id", ids)), entity_denominators(cells), scale)
 
 
 def cohort_series_rate(

@@ -118,6 +118,8 @@ def commit_version(spark: SparkSession, path: str, version: int) -> None:
 
 
 def _read_data(spark: SparkSession, path: str) -> DataFrame:
+    if not path_exists(spark, f"{path}/_schema"):
+        return spark.read.parquet(f"{path}/data")
     columns = spark.read.parquet(f"{path}/_schema")
     schema = StructType(columns.schema.fields + [StructField(VERSION, LongType(), True)])
     return spark.read.schema(schema).parquet(f"{path}/data")
