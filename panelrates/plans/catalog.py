@@ -488,8 +488,7 @@ def join_full(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def join_left(spark: SparkSession, base_dir: str) -> DataFrame:
     cells = _cells(spark, base_dir)
-    totals = rollups.cell_totals(cells, ["entity", "year"], "total")
-    return join_null_safe(totals, rollups.entity_denominators(cells), "entity", "left").select(
+    return rollups.name_totals_with_denominators(cells, ["entity", "year"]).select(
         "entity", "year", "total", "region", "population", "area"
     )
 

@@ -154,15 +154,39 @@ def region_series_rate(cells: DataFrame, regions: Sequence[str], scale: float =
     return _with_rate(rated, scale).select("year", "series", "region", "total", "population", "area", "rate")
 
 
-def entity_rate(cells: DataFrame, denominators: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
+def name_totals_with_denominators(
+    cells: DataFrame, keys: Sequence[str], keep: Column | None = None, total: str = "total"
+) -> DataFrame:
+    """Strict totals per group of ``keys`` (display name first), one row per denominator of the name.
+
+    A display name's denominators are the distinct (region, population, area)
+    of every panel cell with that name, whatever ``keep`` selects, so a name
+    shared by areas of other regions fans out to one row per such area.  One
+    pass: a window partitioned by name attaches the name's (small) set of
+    denominators to each of its cells, the kept cells are summed per group
+    (the name partitioning already serves the group-by), and the set is
+    exploded.  A name whose cells are all dropped by ``keep`` gives no row.
+    """
+    by_name = Window.partitionBy("entity")
+    measures = F.struct("region", "population", "area")
+    with_denominators = cells.withColumn("__denominators", F.collect_set(measures).over(by_name))
+    kept = with_denominators.where(keep) if keep is not None else with_denominators
+    grouped = kept.groupBy(*keys).agg(
+        combine_strict_sums("n_rows", "n_values", "value_sum").alias(total),
+        F.first("__denominators").alias("__denominators"),
+    )
+    return grouped.select(*keys, total, F.explode_outer("__denominators").alias("__d")).select(
+        *keys, total, "__d.region", "__d.population", "__d.area"
+    )
+
+
+def entity_rate(cells: DataFrame, keep: Column | None = None, scale: float = RATE_SCALE) -> DataFrame:
     """Count per ``scale`` km2 per display name, year and series.
 
-    The counts join the area denominators on the display name alone, so a
-    name shared by several areas yields one row per matching denominator row;
-    a name without one keeps NULL region and measures.
+    The counts pair with the area denominators on the display name alone, so
+    a name shared by several areas yields one row per matching denominator.
     """
-    counts = cell_totals(cells, ["entity", "year", "series"], "total")
-    rated = join_null_safe(counts, denominators, "entity", "left")
+    rated = name_totals_with_denominators(cells, ["entity", "year", "series"], keep)
     return _with_rate(rated, scale).select(
         "entity", "year", "series", "total", "region", "population", "area", "rate"
     )
@@ -170,12 +194,12 @@ def entity_rate(cells: DataFrame, denominators: DataFrame, scale: float = RATE_S
 
 def region_entity_rate(cells: DataFrame, regions: Sequence[str], scale: float = RATE_SCALE) -> DataFrame:
     """Per-area rates within the chosen regions; denominators of every region."""
-    return entity_rate(cells.where(in_list_predicate("region", regions)), entity_denominators(cells), scale)
+    return entity_rate(cells, in_list_predicate("region", regions), scale)
 
 
 def entity_rate_all(cells: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
     """Per-area rates over every region."""
-    return entity_rate(cells, entity_denominators(cells), scale)
+    return entity_rate(cells, None, scale)
 
 
 def cohort_members(cells: DataFrame, ids: Sequence[int]) -> DataFrame:
@@ -185,7 +209,7 @@ def cohort_members(cells: DataFrame, ids: Sequence[int]) -> DataFrame:
 
 def cohort_rate(cells: DataFrame, ids: Sequence[int], scale: float = RATE_SCALE) -> DataFrame:
     """Per-area rates for a fixed cohort of numeric codes; denominators of the whole panel."""
-    return entity_rate(cells.where(in_list_predicate("entity_id", ids)), entity_denominators(cells), scale)
+    return entity_rate(cells, in_list_predicate("entity_id", ids), scale)
 
 
 def cohort_series_rate(
