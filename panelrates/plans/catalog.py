@@ -172,7 +172,9 @@ def _ordered_denominators(df: DataFrame) -> DataFrame:
         F.col("region").asc_nulls_last(),
         F.col("population").asc_nulls_last(),
     ]
-    return tables.with_position(df, order, "area").select("pos", "region", "entity", "population", "area")
+    return tables.with_position(store.materialize(df), order, "area").select(
+        "pos", "region", "entity", "population", "area"
+    )
 
 
 def entities_near_size(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,9 +190,7 @@ def sort_ascending(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def frequency_table(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = _inputs(spark, base_dir)
-    observations = panel.clean_observations(inputs.counts)
-    cells = panel.panel_cells(observations, jobs.dimension_of(inputs))
-    return rollups.frequency_before_after(panel.observation_cells(observations), cells)
+    return rollups.frequency_before_after(panel.clean_observations(inputs.counts), jobs.dimension_of(inputs))
 
 
 # ---------------------------------------------------------------------------
@@ -210,7 +210,9 @@ def line_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def end_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return chartdata.end_labels(_region_rate_points(spark, base_dir), "region").select("year", "region", "rate", "label")
+    rates = _region_rate_points(spark, base_dir)
+    marked = rates.withColumn("__latest", rollups.latest_over(rates))
+    return marked.where(F.col("year") == F.col("__latest")).select("year", "region", "rate", F.col("region").alias("label"))
 
 
 def category_colours(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,8 +225,12 @@ def dodged_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def facet_panels(spark: SparkSession, base_dir: str) -> DataFrame:
-    rates = rollups.region_entity_rate(_cells(spark, base_dir), CHOSEN_REGIONS, RATE_SCALE)
-    return chartdata.facet_panels(rates.select("entity", "year", "series", "rate"), "series").select(
+    rates = store.materialize(
+        rollups.region_entity_rate(_cells(spark, base_dir), CHOSEN_REGIONS, RATE_SCALE).select(
+            "entity", "year", "series", "rate"
+        )
+    )
+    return chartdata.facet_panels(rates, "series").select(
         "entity", "year", "series", "rate", "panel", "x_min", "x_max", "y_min", "y_max"
     )
 
@@ -475,13 +481,14 @@ def join_left_mapped(spark: SparkSession, base_dir: str) -> DataFrame:
     return join_null_safe(_counts(spark, base_dir), codes, "iso_country", "left", "m49_code")
 
 
-def _region_year_totals(cells: DataFrame) -> DataFrame:
-    return rollups.region_totals(cells)
-
-
 def join_full(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-(year, region) totals with the region denominators.
+
+    Both sides come from the same panel, so every region has totals and
+    denominators; the outer join is computed in one pass.
+    """
     cells = _cells(spark, base_dir)
-    return join_null_safe(_region_year_totals(cells), rollups.region_denominators(cells), "region", "full").select(
+    return rollups.totals_with_denominators(cells, ["year", "region"], "region").select(
         "year", "region", "total", "population", "area"
     )
 
@@ -494,11 +501,7 @@ def join_left(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attach_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    cells = _cells(spark, base_dir)
-    world = rollups.world_denominators(cells).select(
-        F.col("population").alias("world_population"), F.col("area").alias("world_area")
-    )
-    return attach_one_row(rollups.region_denominators(cells), world)
+    return rollups.attach_world_totals(rollups.region_denominators(_cells(spark, base_dir)))
 
 
 def scaled_rate(spark: SparkSession, base_dir: str) -> DataFrame:

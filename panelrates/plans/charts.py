@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrates.functions.expressions import strict_max, unit_label
+from panelrates.functions.expressions import unit_label
 from panelrates.functions.labels import FOCUS_COLOUR, PEER_COLOUR, RATE_SCALE, REGION_COLOURS
 from panelrates.operators.chartdata import (
     category_colours,
@@ -31,11 +31,11 @@ def region_rate_chart(cells: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
     The latest year is taken before clipping, so a latest year outside the
     axis gives no label.
     """
-    rates = rollups.region_rate(cells, scale)
-    latest = rates.select(strict_max("year")).scalar()
-    clipped = clip_domain(rates.select("year", "region", "rate"))
+    rates = rollups.region_rate(cells, scale).select("year", "region", "rate")
+    with_latest = rates.withColumn("__latest", rollups.latest_over(rates))
+    clipped = clip_domain(with_latest)
     coloured = category_colours(clipped, "region", REGION_COLOURS)
-    return mark_end_labels(coloured, "region", latest).select(
+    return mark_end_labels(coloured, "region", F.col("__latest")).select(
         "year", "region", "rate", "colour", "tick", "end_label", unit_label(scale=scale).alias("unit")
     )
 

@@ -136,6 +136,13 @@ def observation_cells(observations: DataFrame) -> DataFrame:
     )
 
 
+def joined_cells(observations: DataFrame, dimension: DataFrame, total_pattern: str = TOTAL_PATTERN) -> DataFrame:
+    """All count cells joined to the dimension, with ``__kept`` marking those the panel keeps."""
+    return _join_dimension(observation_cells(observations), dimension).withColumn(
+        "__kept", _kept("series", total_pattern)
+    )
+
+
 def panel_cells(observations: DataFrame, dimension: DataFrame, total_pattern: str = TOTAL_PATTERN) -> DataFrame:
     """The enriched panel pre-aggregated to one row per area code, name, year and series.
 

@@ -232,19 +232,54 @@ def find_entity(cells: DataFrame, fragment: str) -> DataFrame:
     return entity_denominators(cells).where(contains_text(F.lower(F.col("entity")), fragment))
 
 
-def frequency_before_after(observation_cells: DataFrame, cells: DataFrame) -> DataFrame:
-    """Rows per non-NULL recoded series before and after the panel filters."""
-
-    def tally(df: DataFrame, stage: str) -> DataFrame:
-        return (
-            df.where(F.col("series").isNotNull())
-            .groupBy("series")
-            .agg(F.sum("n_rows").alias("n"))
-            .select(F.lit(stage).alias("stage"), "series", "n")
+def frequency_before_after(observations: DataFrame, dimension: DataFrame, total_pattern: str = "Total") -> DataFrame:
+    """Rows per non-NULL recoded series before and after the panel filters, in one pass.
+
+    The counts are combined per (code, name, year, series), joined to the
+    dimension once, and each cell is tallied for both stages: always for
+    "before", and for "after" when it passes the panel filters.
+    """
+    from panelrates.plans.panel import joined_cells
+
+    cells = joined_cells(observations, dimension, total_pattern)
+    tallies = cells.where(F.col("series").isNotNull()).groupBy("series").agg(
+        F.sum("n_rows").alias("before"), F.sum(F.when(F.col("__kept"), F.col("n_rows"))).alias("after")
+    )
+    stages = F.explode(
+        F.array(
+            F.struct(F.lit("before").alias("stage"), F.col("before").alias("n")),
+            F.struct(F.lit("after").alias("stage"), F.col("after").alias("n")),
+        )
+    )
+    return tallies.select("series", stages.alias("__s")).where(F.col("__s.n").isNotNull()).select(
+        "__s.stage", "series", "__s.n"
+    )
+
+
+def attach_world_totals(region_denominators_df: DataFrame) -> DataFrame:
+    """Region denominators with the world's (strict sums over the regions) on every row.
+
+    The regions are few, so one window over all of them replaces a second
+    pass over the panel; strict sums compose, so summing strict region sums
+    strictly equals summing the areas.
+    """
+    everything = Window.partitionBy()
+
+    def world(c: str) -> Column:
+        return F.when(
+            F.count(c).over(everything) == F.count(F.lit(1)).over(everything),
+            F.coalesce(F.sum(c).over(everything), F.lit(0.0)),
         )
 
-    return tally(observation_cells, "before").unionByName(tally(cells, "after"))
+    return region_denominators_df.select(
+        "region", "population", "area", world("population").alias("world_population"), world("area").alias("world_area")
+    )
+
 
+def latest_over(rows: DataFrame, x: str = "year") -> Column:
+    """Strict maximum of ``x`` over all rows of a small table (a window, no second pass)."""
+    everything = Window.partitionBy()
+    return F.when(F.count(x).over(everything) == F.count(F.lit(1)).over(everything), F.max(x).over(everything))
 
 
 def reporting_areas_by_region(cells: DataFrame) -> DataFrame:

@@ -75,6 +75,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a table once and cut its lineage (reliable checkpoint in the shared folder).
+
+    For a derived table that a plan reads several times: without it each use
+    would recompute the table from the raw inputs.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _commits_schema() -> StructType:
     return StructType([StructField(VERSION, LongType(), False)])
 

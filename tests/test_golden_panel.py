@@ -34,7 +34,8 @@ def test_region_rate(cells):
 def test_frequencies_before_and_after(spark, cells):
     inputs = golden_inputs(spark)
     obs = panel.clean_observations(inputs.counts)
-    freq = {(r.stage, r.series): r.n for r in rollups.frequency_before_after(panel.observation_cells(obs), cells).collect()}
+    dimension = panel.build_dimension(inputs.indicators, inputs.codes)
+    freq = {(r.stage, r.series): r.n for r in rollups.frequency_before_after(obs, dimension).collect()}
     assert {k[1]: v for k, v in freq.items() if k[0] == "before"} == {
         "Invertebrates": 1, "Plants": 4, "Total": 2, "Vertebrates": 10,
     }
