@@ -17,6 +17,7 @@ Failure handling:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -272,14 +273,20 @@ def run_all_charts(
     """Run the whole analysis and write every chart table below ``root``.
 
     The panel cells are built once and stored; every chart reads the stored
-    cells.  Each chart table is replaced whole, so a rerun after a stop
+    cells.  The chart tables do not depend on one another, so their writes
+    are submitted as concurrent Spark jobs and share the cluster's cores
+    (each is small after aggregation and would leave most of them idle on
+    its own).  Each chart table is replaced whole, so a rerun after a stop
     leaves complete tables.  Returns one row per table with its row count.
     """
     check_indicators(inputs)
     cells = store_cells(spark, inputs, f"{root}/panel_cells")
+    tables = chart_tables(cells, regions, ids, focus, patterns, scale)
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(save_and_reload, spark, table, f"{root}/{name}") for name, table in tables.items()}
+        written_tables = {name: future.result() for name, future in futures.items()}
     counts = []
-    for name, table in chart_tables(cells, regions, ids, focus, patterns, scale).items():
-        written = save_and_reload(spark, table, f"{root}/{name}")
+    for name, written in written_tables.items():
         counts.append(written.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("chart"), "n_rows"))
     out = counts[0]
     for c in counts[1:]:

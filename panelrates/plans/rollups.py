@@ -25,6 +25,9 @@ from panelrates.functions.expressions import (
 from panelrates.functions.labels import RATE_SCALE
 from panelrates.operators.joins import attach_totals, join_null_safe
 
+# Most display names a cohort restriction broadcasts; more are joined by a shuffle.
+NAME_BROADCAST_LIMIT = 100_000
+
 
 def cell_totals(cells: DataFrame, keys: Sequence[str], name: str = "total") -> DataFrame:
     """Strict sum of the counts per group of cells."""
@@ -207,9 +210,30 @@ def cohort_members(cells: DataFrame, ids: Sequence[int]) -> DataFrame:
     return cells.where(in_list_predicate("entity_id", ids)).select("entity").distinct()
 
 
+def restrict_to_names(cells: DataFrame, names: DataFrame, limit: int = NAME_BROADCAST_LIMIT) -> DataFrame:
+    """The cells whose display name is one of ``names`` (NULL matching NULL).
+
+    The names are counted first.  Up to ``limit`` of them are broadcast, so the
+    semi join filters the cells where they are read and only the matching
+    cells reach later shuffles; a longer list is joined by a shuffle instead.
+    """
+    distinct = names.select("entity").distinct()
+    if distinct.count() <= limit:
+        distinct = F.broadcast(distinct)
+    return join_null_safe(cells, distinct, "entity", "left_semi")
+
+
 def cohort_rate(cells: DataFrame, ids: Sequence[int], scale: float = RATE_SCALE) -> DataFrame:
-    """Per-area rates for a fixed cohort of numeric codes; denominators of the whole panel."""
-    return entity_rate(cells, in_list_predicate("entity_id", ids), scale)
+    """Per-area rates for a fixed cohort of numeric codes; denominators of the whole panel.
+
+    A display name's denominators come from every cell with that name, so
+    the cells are first cut down to the names the cohort's codes use (read
+    through a filter on the code, which reaches the scan).  The name window
+    then sees the cohort's cells only, not the whole panel.
+    """
+    keep = in_list_predicate("entity_id", ids)
+    named = restrict_to_names(cells, cells.where(keep))
+    return entity_rate(named, keep, scale)
 
 
 def cohort_series_rate(
