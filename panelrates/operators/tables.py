@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrates.functions.expressions import contains_text, in_list_predicate, matches, strict_max
+from panelrates.sources.store import materialize
 
 
 def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -84,38 +85,55 @@ def filter_latest(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column) == latest)
 
 
-def with_position(
-    df: DataFrame,
-    order: Sequence[Column],
-    bucket_column: str,
-    name: str = "pos",
-    buckets: int = 64,
-) -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos", ranges: int | None = None) -> DataFrame:
     """Add a 1-based position in the given total order, without a global window.
 
-    A window with no partition key moves every row into one task.  Instead the
-    rows are cut into ``buckets`` contiguous ranges of the leading numeric sort
-    column (from its exact min and max, so every evaluation agrees), numbered
-    within each range in parallel, and offset by the sizes of the earlier
-    ranges.  The table of range sizes has at most ``buckets + 1`` rows, so it is
-    broadcast.  NULLs of the leading column sort last.
+    A window with no partition key would move every row into one task.
+    Instead:
+
+    1. The input is materialized, so its rows are read in a fixed order and a
+       row's read index is a stable last tie-breaker.  With it every sort key
+       is unique, so a value (or a group of identical rows) holding a third of
+       the table is still spread over many ranges.
+    2. The rows are range-partitioned on the whole order into ``ranges``
+       parts (default: the shuffle partition count), sorted within each range
+       and numbered by their place in it.  That numbered table is
+       materialized too, so range sizes and numbers come from one fixed
+       assignment (range bounds are sampled and would differ between jobs).
+    3. A position is the range's offset (the sizes of the earlier ranges,
+       from a table of one row per range, broadcast) plus the place.
     """
-    lead = F.col(bucket_column).cast("double")
-    bounds = df.agg(F.min(lead).alias("__lo"), F.max(lead).alias("__hi"))
-    span = F.col("__hi") - F.col("__lo")
-    bucket = (
-        F.when(lead.isNull(), F.lit(buckets))
-        .when(span <= 0, F.lit(0))
-        .otherwise(F.least(F.floor((lead - F.col("__lo")) / span * buckets).cast("int"), F.lit(buckets - 1)))
-    )
-    keyed = df.crossJoin(F.broadcast(bounds)).withColumn("__bucket", bucket).drop("__lo", "__hi")
-    local = keyed.withColumn("__local", F.row_number().over(Window.partitionBy("__bucket").orderBy(*order)))
-    sizes = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    numbered = range_numbered(df, order, ranges)
+    sizes = numbered.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
-        "__bucket",
+        "__range",
         F.coalesce(
-            F.sum("__n").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("__n").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("__offset"),
     )
-    out = local.join(F.broadcast(offsets), "__bucket")
-    return out.select((F.col("__offset") + F.col("__local")).cast("int").alias(name), *[F.col(f"`{c}`") for c in df.columns])
+    place = F.col("__id") - F.shiftleft(F.col("__range").cast("long"), 33)
+    out = numbered.join(F.broadcast(offsets), "__range")
+    return out.select((F.col("__offset") + place + F.lit(1)).cast("int").alias(name), *columns)
+
+
+def range_numbered(df: DataFrame, order: Sequence[Column], ranges: int | None = None) -> DataFrame:
+    """Steps 1 and 2 of ``with_position``: ``__range``, ``__id`` and the columns, materialized.
+
+    ``__range`` is the row's range in the order and the low 33 bits of
+    ``__id`` its 0-based place within that range.
+    """
+    parts = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    full_order = [*order, F.col("__read").asc()]
+    ranged = (
+        materialize(df)
+        .withColumn("__read", F.monotonically_increasing_id())
+        .repartitionByRange(parts, *full_order)
+        .sortWithinPartitions(*full_order)
+    )
+    # Both ids are taken in the sorted partition: the id's low 33 bits are the
+    # row's place in it, its high bits the partition number.
+    return materialize(
+        ranged.select(F.spark_partition_id().alias("__range"), F.monotonically_increasing_id().alias("__id"), *columns)
+    )

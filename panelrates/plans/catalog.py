@@ -172,7 +172,7 @@ def _ordered_denominators(df: DataFrame) -> DataFrame:
         F.col("region").asc_nulls_last(),
         F.col("population").asc_nulls_last(),
     ]
-    return tables.with_position(store.materialize(df), order, "area").select(
+    return tables.with_position(df, order).select(
         "pos", "region", "entity", "population", "area"
     )
 

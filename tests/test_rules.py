@@ -22,7 +22,7 @@ from panelrates.functions.labels import SERIES_LABELS
 from panelrates.operators.aggregates import pivot_checked, profile_table
 from panelrates.operators.chartdata import dodged_bars, line_series, panel_numbers
 from panelrates.operators.joins import join_null_safe
-from panelrates.operators.tables import filter_latest, filter_regex_exclude, select_range, with_position
+from panelrates.operators.tables import filter_latest, filter_regex_exclude, range_numbered, select_range, with_position
 from panelrates.sources.headers import normalize_headers
 
 KV = StructType([StructField("k", StringType()), StructField("v", LongType())])
@@ -134,7 +134,7 @@ def test_positions_match_a_full_sort(spark):
     order = [F.col(c).asc_nulls_last() for c in ("area", "entity", "region", "population")]
     got = sorted(
         (r.pos, (r.area, r.entity, r.region, r.population))
-        for r in with_position(df, order, "area", buckets=7).collect()
+        for r in with_position(df, order, ranges=7).collect()
     )
     assert [p for p, _ in got] == list(range(1, len(rows) + 1))
 
@@ -148,6 +148,33 @@ def test_positions_match_a_full_sort(spark):
     assert [key(t) for _, t in got] == [key(t) for t in brute]
 
 
+def test_positions_spread_a_hot_value_and_copies(spark):
+    # a third of the rows are copies of one row, another third share one area
+    # value, the rest have distinct areas or none
+    rows = (
+        [("x", 5.0, "hot", 1.0)] * 400
+        + [("y", 5.0, f"e{i:04d}", 2.0) for i in range(400)]
+        + [(None, float(i) if i % 4 else None, f"f{i:04d}", None) for i in range(400)]
+    )
+    schema = StructType(
+        [StructField("region", StringType()), StructField("area", DoubleType()),
+         StructField("entity", StringType()), StructField("population", DoubleType())]
+    )
+    df = spark.createDataFrame(rows, schema).repartition(6)
+    order = [F.col(c).asc_nulls_last() for c in ("area", "entity", "region", "population")]
+    sizes = [r["count"] for r in range_numbered(df, order, 8).groupBy("__range").count().collect()]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) < len(rows) / 4
+    got = sorted((r.pos, (r.area, r.entity, r.region, r.population)) for r in with_position(df, order, ranges=8).collect())
+    assert [p for p, _ in got] == list(range(1, len(rows) + 1))
+
+    def key(t):
+        return tuple((v is None, v if v is not None else 0) for v in t)
+
+    brute = sorted(((r[1], r[2], r[0], r[3]) for r in rows), key=key)
+    assert [key(t) for _, t in got] == [key(t) for t in brute]
+
+
 def test_dodged_bars_geometry(spark):
     schema = StructType([StructField("year", LongType()), StructField("series", StringType()), StructField("rate", DoubleType())])
     df = spark.createDataFrame([(2000, "b", 1.0), (2000, None, 2.0), (2000, "a", 3.0), (2001, "a", 4.0)], schema)
