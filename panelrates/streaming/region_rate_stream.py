@@ -11,10 +11,14 @@ No watermark is set: counts arrive years after their reference year and must
 still count in it, so the state is kept for every group.  It grows with the
 number of areas and years, not with the number of count rows.
 
-Every micro-batch writes the complete state to a snapshot table (replacing
-the previous snapshot), so the snapshot is always a consistent whole.  Source
-offsets and aggregation state live in the checkpoint folder: a stopped query
-restarted on the same checkpoint continues after the last committed batch,
+The query runs in update mode: a micro-batch emits only the groups its rows
+changed, with their new totals, and writes them to a versioned state table as
+the version named by the batch number, committed last (see
+``panelrates.sources.store``).  Writing costs what the batch changed, not the
+size of the state.  A reader takes each group's row from its newest committed
+version.  Source offsets and aggregation state live in the checkpoint folder:
+a stopped query restarted on the same checkpoint redoes the unfinished batch
+under the same number (overwriting its partial version) and continues,
 neither losing nor double counting rows.
 """
 
@@ -26,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelrates.functions.labels import RATE_SCALE
 from panelrates.plans import panel, rollups
+from panelrates.sources import store
 from panelrates.sources.schemas import THREAT_COUNTS
 
 STATE_KEYS = ["year", "region", "entity", "population", "area"]
@@ -49,9 +54,10 @@ def rate_state(counts: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_writer(snapshot_path: str):
+def _changed_groups_writer(state_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(snapshot_path)
+        store.write_version(batch, state_path, batch_id)
+        store.commit_version(batch.sparkSession, state_path, batch_id)
 
     return write
 
@@ -61,26 +67,35 @@ def start_region_rate_stream(
     source_dir: str,
     dimension: DataFrame,
     checkpoint_dir: str,
-    snapshot_path: str,
+    state_path: str,
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming aggregation; with ``available_now`` it stops once caught up."""
     state = rate_state(count_stream(spark, source_dir, files_per_trigger), dimension)
     writer = (
-        state.writeStream.outputMode("complete")
+        state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_snapshot_writer(snapshot_path))
+        .foreachBatch(_changed_groups_writer(state_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def current_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """Each group's totals from the newest committed batch that changed it."""
+    changes = store.read_committed(spark, state_path)
+    newest = changes.groupBy(*STATE_KEYS).agg(
+        F.max_by(F.struct("n_rows", "n_values", "value_sum"), F.col(store.VERSION)).alias("__s")
+    )
+    return newest.select(*STATE_KEYS, "__s.n_rows", "__s.n_values", "__s.value_sum")
+
+
 def region_rate_from_state(state: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
-    """The regional rate table finished from a state snapshot."""
+    """The regional rate table finished from the aggregation state."""
     return rollups.region_rate(state, scale)
 
 
-def read_region_rate(spark: SparkSession, snapshot_path: str, scale: float = RATE_SCALE) -> DataFrame:
+def read_region_rate(spark: SparkSession, state_path: str, scale: float = RATE_SCALE) -> DataFrame:
     """The current regional rate table of a running or finished stream."""
-    return region_rate_from_state(spark.read.parquet(snapshot_path), scale)
+    return region_rate_from_state(current_state(spark, state_path), scale)
