@@ -37,6 +37,7 @@ SERIES_PATTERNS = {"vertebrates": "Vertebrates", "invertebrates": "Inverteb", "p
 NAME_FRAGMENT = "velor"
 NEAR_TARGET = 100000.0
 NEAR_TOLERANCE = 0.05
+TOP_AREAS = 5
 LATE_CUTOFF = datetime(2020, 1, 1, tzinfo=timezone.utc)
 INCREMENTAL_CUTOFFS = (
     datetime(2000, 1, 1, tzinfo=timezone.utc),
@@ -161,6 +162,21 @@ def reporting_areas_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.reporting_areas_by_region(_cells(spark, base_dir))
 
 
+def region_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-on-year change of each region's rate."""
+    return rollups.rate_trend(rollups.region_rate(_cells(spark, base_dir), RATE_SCALE))
+
+
+def series_share_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each series' share of its region's count per year."""
+    return rollups.series_shares(_cells(spark, base_dir))
+
+
+def top_entities_by_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The areas with the highest rates per region, year and series."""
+    return rollups.top_entities(rollups.entity_rate_all(_cells(spark, base_dir), RATE_SCALE), TOP_AREAS)
+
+
 def find_entity(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.find_entity(_cells(spark, base_dir), NAME_FRAGMENT)
 

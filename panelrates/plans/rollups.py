@@ -330,3 +330,68 @@ def reporting_areas_by_region(cells: DataFrame) -> DataFrame:
             F.coalesce(F.sum(F.when(name, F.col("area"))), F.lit(0.0)),
         ).alias("area"),
     )
+
+
+def rate_trend(rates: DataFrame) -> DataFrame:
+    """Year-on-year change of a regional rate table (one row per year and region).
+
+    Each row gets its region's previous reporting year with that year's total
+    and rate, and the change since (NULL for a region's first year or when
+    either side is missing).  Denominators are fixed over time, so a rate
+    changes only through its counts.  The window holds one region's years, a
+    few dozen rows whatever the size of the panel.
+    """
+    by_region = Window.partitionBy("region").orderBy("year")
+    prev_total = F.lag("total").over(by_region)
+    prev_rate = F.lag("rate").over(by_region)
+    return rates.select(
+        "year",
+        "region",
+        "total",
+        "rate",
+        F.lag("year").over(by_region).alias("prev_year"),
+        prev_total.alias("prev_total"),
+        prev_rate.alias("prev_rate"),
+        (F.col("total") - prev_total).alias("change_total"),
+        (F.col("rate") - prev_rate).alias("change_rate"),
+    )
+
+
+def series_shares(cells: DataFrame) -> DataFrame:
+    """Each series' share of its region's count per year (the stacked-bar table).
+
+    ``value`` is the strict count of the series in the region and year,
+    ``region_total`` the strict sum over the region's series that year
+    (unmapped series included, as their own NULL series), and ``share`` their
+    ratio: NULL when either is missing or the total is zero.  The window holds
+    one region-year's few series.
+    """
+    totals = cell_totals(cells, ["year", "series", "region"], "value")
+    region_year = Window.partitionBy("year", "region")
+    region_total = F.when(
+        F.count("value").over(region_year) == F.count(F.lit(1)).over(region_year),
+        F.coalesce(F.sum("value").over(region_year), F.lit(0)),
+    )
+    with_total = totals.withColumn("region_total", region_total)
+    share = F.try_divide(F.col("value").cast("double"), F.col("region_total").cast("double"))
+    return with_total.select("year", "region", "series", "value", "region_total", share.alias("share"))
+
+
+def top_entities(rates: DataFrame, k: int) -> DataFrame:
+    """The ``k`` areas with the highest rate per region, year and series, ranked from 1.
+
+    Rows without a rate are left out.  Ties go to the display name, then the
+    area and population (ascending).  The rank filter lets Spark keep only the
+    best ``k`` rows of each group in every task before the shuffle, so a large
+    region moves ``k`` rows per task, not all of its areas.
+    """
+    group = Window.partitionBy("region", "year", "series").orderBy(
+        F.col("rate").desc(),
+        F.col("entity").asc_nulls_last(),
+        F.col("area").asc_nulls_last(),
+        F.col("population").asc_nulls_last(),
+    )
+    ranked = rates.where(F.col("rate").isNotNull()).withColumn("rank", F.row_number().over(group))
+    return ranked.where(F.col("rank") <= k).select(
+        "region", "year", "series", "rank", "entity", "total", "rate", "population", "area"
+    )

@@ -136,6 +136,41 @@ FROM (SELECT entity, year, series, CAST({_strict('value')} AS BIGINT) AS total
       FROM panel GROUP BY entity, year, series) t
 LEFT JOIN ent e ON t.entity IS NOT DISTINCT FROM e.entity"""
 )
+REGION_RATE_TREND_SQL = _with(
+    """
+SELECT year, region, total, rate,
+  lag(year) OVER w AS prev_year, lag(total) OVER w AS prev_total, lag(rate) OVER w AS prev_rate,
+  total - lag(total) OVER w AS change_total, rate - lag(rate) OVER w AS change_rate
+FROM region_rate
+WINDOW w AS (PARTITION BY region ORDER BY year)"""
+)
+SERIES_SHARE_BY_REGION_SQL = _with(
+    f"""
+SELECT year, region, series, value, region_total,
+  CAST(value AS DOUBLE) / NULLIF(CAST(region_total AS DOUBLE), 0) AS share
+FROM (
+  SELECT year, region, series, value,
+    CAST(CASE WHEN count(value) OVER w = count(*) OVER w THEN coalesce(sum(value) OVER w, 0) END AS BIGINT)
+      AS region_total
+  FROM (SELECT year, series, region, CAST({_strict('value')} AS BIGINT) AS value
+        FROM panel GROUP BY year, series, region)
+  WINDOW w AS (PARTITION BY year, region))"""
+)
+TOP_ENTITIES_BY_RATE_SQL = _with(
+    f"""
+SELECT region, year, series, rank, entity, total, rate, population, area
+FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY region, year, series
+    ORDER BY rate DESC, entity ASC NULLS LAST, area ASC NULLS LAST, population ASC NULLS LAST) AS INTEGER) AS rank
+  FROM (
+    SELECT t.entity, t.year, t.series, t.total, e.region, e.population, e.area,
+      1e5 * t.total / NULLIF(e.area, 0) AS rate
+    FROM (SELECT entity, year, series, CAST({_strict('value')} AS BIGINT) AS total
+          FROM panel GROUP BY entity, year, series) t
+    LEFT JOIN ent e ON t.entity IS NOT DISTINCT FROM e.entity)
+  WHERE rate IS NOT NULL)
+WHERE rank <= 5"""
+)
 REAGGREGATE_SQL = _with(
     f"SELECT year, region, CAST({_strict('value')} AS BIGINT) AS total FROM panel GROUP BY year, region"
 )
@@ -448,6 +483,9 @@ SQL_BY_QUERY: dict[str, str] = {
     "region_entity_rate": REGION_ENTITY_RATE_SQL,
     "entity_rate_all": ENTITY_RATE_ALL_SQL,
     "reaggregate": REAGGREGATE_SQL,
+    "region_rate_trend": REGION_RATE_TREND_SQL,
+    "series_share_by_region": SERIES_SHARE_BY_REGION_SQL,
+    "top_entities_by_rate": TOP_ENTITIES_BY_RATE_SQL,
     "cohort_members": COHORT_MEMBERS_SQL,
     "cohort_rate": COHORT_RATE_SQL,
     "cohort_series_rate": COHORT_SERIES_RATE_SQL,
