@@ -49,3 +49,16 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert "In(iso_country, [1000,1001,1002,1003,1004,7])" in text
     text = plan_text(catalog.filter_not_null(spark, sf0001))
     assert "IsNotNull(value)" in text
+
+
+def test_cohort_cuts_the_counts_before_the_first_shuffle(spark, sf0001):
+    text = plan_text(catalog.cohort_rate(spark, sf0001))
+    assert "BroadcastHashJoin LeftSemi" in text
+    assert "In(iso_country, [1000,1001,1002,1003,1004,7])" in text
+
+
+def test_top_areas_keep_k_rows_per_group_before_the_shuffle(spark, sf0001):
+    text = plan_text(catalog.top_entities_by_rate(spark, sf0001))
+    tree = text.split("\n\n")[0]
+    limits = [i for i, line in enumerate(tree.splitlines()) if "WindowGroupLimit" in line]
+    assert len(limits) == 2, tree
