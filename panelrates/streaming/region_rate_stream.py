@@ -16,7 +16,9 @@ changed, with their new totals, and writes them to a versioned state table as
 the version named by the batch number, committed last (see
 ``panelrates.sources.store``).  Writing costs what the batch changed, not the
 size of the state.  A reader takes each group's row from its newest committed
-version.  Source offsets and aggregation state live in the checkpoint folder:
+version; every ``compact_every`` batches a full snapshot is stored as a base,
+so a read covers the newest base and the later changes only.  Source
+offsets and aggregation state live in the checkpoint folder:
 a stopped query restarted on the same checkpoint redoes the unfinished batch
 under the same number (overwriting its partial version) and continues,
 neither losing nor double counting rows.
@@ -35,6 +37,9 @@ from panelrates.sources.schemas import THREAT_COUNTS
 
 STATE_KEYS = ["year", "region", "entity", "population", "area"]
 
+# Batches between two stored full snapshots of the state.
+COMPACT_EVERY = 20
+
 
 def count_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Counts arriving as Parquet files in ``source_dir`` (oldest files first)."""
@@ -54,10 +59,23 @@ def rate_state(counts: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def _changed_groups_writer(state_path: str):
+def _changes(state_path: str) -> str:
+    return f"{state_path}/changes"
+
+
+def _bases(state_path: str) -> str:
+    return f"{state_path}/base"
+
+
+def _changed_groups_writer(state_path: str, compact_every: int | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_version(batch, state_path, batch_id)
-        store.commit_version(batch.sparkSession, state_path, batch_id)
+        spark = batch.sparkSession
+        store.write_version(batch, _changes(state_path), batch_id)
+        store.commit_version(spark, _changes(state_path), batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            snapshot = current_state(spark, state_path)
+            store.write_version(snapshot, _bases(state_path), batch_id)
+            store.commit_version(spark, _bases(state_path), batch_id)
 
     return write
 
@@ -70,21 +88,37 @@ def start_region_rate_stream(
     state_path: str,
     files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start the streaming aggregation; with ``available_now`` it stops once caught up."""
+    """Start the streaming aggregation; with ``available_now`` it stops once caught up.
+
+    Every ``compact_every`` batches the whole current state is also stored
+    as a base version, so readers need the newest base plus the changes
+    written after it, not every change since the start.
+    """
     state = rate_state(count_stream(spark, source_dir, files_per_trigger), dimension)
     writer = (
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_changed_groups_writer(state_path))
+        .foreachBatch(_changed_groups_writer(state_path, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """Each group's totals from the newest committed batch that changed it."""
-    changes = store.read_committed(spark, state_path)
+    """Each group's totals from the newest committed base or batch that changed it.
+
+    Only changes written after the newest base are read (the version filter
+    prunes the older partitions from the scan).
+    """
+    changes = store.read_committed(spark, _changes(state_path))
+    base_version = store.latest_version(spark, _bases(state_path))
+    if base_version is not None:
+        base = store.read_version(spark, _bases(state_path), base_version)
+        changes = changes.where(F.col(store.VERSION) > F.lit(base_version)).unionByName(
+            base.withColumn(store.VERSION, F.lit(base_version).cast("long"))
+        )
     newest = changes.groupBy(*STATE_KEYS).agg(
         F.max_by(F.struct("n_rows", "n_values", "value_sum"), F.col(store.VERSION)).alias("__s")
     )

@@ -84,7 +84,8 @@ def test_late_counts_update_equals_full_rates_and_is_idempotent(spark, folder, s
     assert same_rows(twice, full)[0]
 
 
-def test_stream_restart_neither_loses_nor_doubles(spark, folder, odd_dir):
+@pytest.mark.parametrize("compact_every", [2, 100])
+def test_stream_restart_neither_loses_nor_doubles(spark, folder, odd_dir, compact_every):
     from pyspark.sql import functions as F
 
     inputs = read_inputs(spark, odd_dir)
@@ -92,13 +93,18 @@ def test_stream_restart_neither_loses_nor_doubles(spark, folder, odd_dir):
     late = inputs.counts.where(F.year("loaded_at") >= 2012)
     early.repartition(2).write.parquet(f"{folder}/in/a")
     dim = jobs.dimension_of(inputs)
-    q = start_region_rate_stream(spark, f"{folder}/in", dim, f"{folder}/cp", f"{folder}/state", files_per_trigger=1)
+    q = start_region_rate_stream(
+        spark, f"{folder}/in", dim, f"{folder}/cp", f"{folder}/state", files_per_trigger=1, compact_every=compact_every
+    )
     q.awaitTermination()
     late.repartition(2).write.parquet(f"{folder}/in/b")
-    q = start_region_rate_stream(spark, f"{folder}/in", dim, f"{folder}/cp", f"{folder}/state", files_per_trigger=1)
+    q = start_region_rate_stream(
+        spark, f"{folder}/in", dim, f"{folder}/cp", f"{folder}/state", files_per_trigger=1, compact_every=compact_every
+    )
     q.awaitTermination()
     got = _rows(read_region_rate(spark, f"{folder}/state"))
     full = _rows(rollups.region_rate(jobs.cells_of(inputs)))
     ok, detail = same_rows(got, full)
     assert ok, detail
     assert os.path.isdir(f"{folder}/cp")
+    assert (store.latest_version(spark, f"{folder}/state/base") is not None) == (compact_every == 2)
