@@ -1,6 +1,6 @@
 """Label maps and chart constants of the threatened-species analysis.
 
-The values below are the data contract of the raw inputs and of the chart
+The values below are the label conventions of the raw inputs and of the chart
 tables; they are plain data so that a caller can pass different maps.
 """
 
