@@ -105,22 +105,27 @@ def panel_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def entity_denominators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Population and area of each reporting area, once per display name, region and measures."""
     return rollups.entity_denominators(_cells(spark, base_dir))
 
 
 def region_denominators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Population and area per region, strictly summed over its reporting areas."""
     return rollups.region_denominators(_cells(spark, base_dir))
 
 
 def world_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts per year and series over every reporting area, with world population and area on each row."""
     return rollups.world_summary(_cells(spark, base_dir))
 
 
 def region_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts per year, series and region, with that region's population and area."""
     return rollups.region_summary(_cells(spark, base_dir))
 
 
 def reaggregate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional summary values summed again per year and region (strict sums compose)."""
     return rollups.reaggregate(rollups.region_summary(_cells(spark, base_dir)))
 
 
@@ -130,30 +135,37 @@ def region_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def region_rate_selected(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional rate per year for the three selected regions only."""
     return rollups.region_rate(_cells(spark, base_dir), RATE_SCALE, SELECTED_REGIONS)
 
 
 def region_series_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rate per year and series within the chosen region."""
     return rollups.region_series_rate(_cells(spark, base_dir), CHOSEN_REGIONS, RATE_SCALE)
 
 
 def region_entity_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rate per display name, year and series for the areas of the chosen region."""
     return rollups.region_entity_rate(_cells(spark, base_dir), CHOSEN_REGIONS, RATE_SCALE)
 
 
 def entity_rate_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rate per display name, year and series over every region."""
     return rollups.entity_rate_all(_cells(spark, base_dir), RATE_SCALE)
 
 
 def cohort_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The display names behind the cohort's numeric area codes."""
     return rollups.cohort_members(_cells(spark, base_dir), COHORT_IDS)
 
 
 def cohort_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rate per display name, year and series for the cohort of areas."""
     return rollups.cohort_rate(_cells(spark, base_dir), COHORT_IDS, RATE_SCALE)
 
 
 def cohort_series_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cohort rates of the series matching each taxon pattern, tagged with the pattern."""
     return rollups.cohort_series_rate(_cells(spark, base_dir), COHORT_IDS, list(SERIES_PATTERNS.values()), RATE_SCALE)
 
 
@@ -178,6 +190,7 @@ def top_entities_by_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def find_entity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Denominators of the areas whose display name contains the search fragment, ignoring case."""
     return rollups.find_entity(_cells(spark, base_dir), NAME_FRAGMENT)
 
 
@@ -205,6 +218,7 @@ def sort_ascending(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def frequency_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per recoded series before and after the panel filters."""
     inputs = _inputs(spark, base_dir)
     return rollups.frequency_before_after(panel.clean_observations(inputs.counts), jobs.dimension_of(inputs))
 
@@ -218,29 +232,35 @@ def _region_rate_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clip_domain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional rate points inside the chart's year axis, with tick years marked."""
     return chartdata.clip_domain(_region_rate_points(spark, base_dir)).select("year", "region", "rate", "tick")
 
 
 def line_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One year-ordered list of rate points per region, for the line chart."""
     return chartdata.line_series(_region_rate_points(spark, base_dir), ["region"])
 
 
 def end_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A label row for each region present at the table's latest year."""
     rates = _region_rate_points(spark, base_dir)
     marked = rates.withColumn("__latest", rollups.latest_over(rates))
     return marked.where(F.col("year") == F.col("__latest")).select("year", "region", "rate", F.col("region").alias("label"))
 
 
 def category_colours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional rate rows with each region's chart colour."""
     return chartdata.category_colours(_region_rate_points(spark, base_dir), "region", REGION_COLOURS)
 
 
 def dodged_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Side-by-side bar positions per year for the chosen region's series rates."""
     rates = rollups.region_series_rate(_cells(spark, base_dir), CHOSEN_REGIONS, RATE_SCALE)
     return chartdata.dodged_bars(rates.select("year", "series", "rate"))
 
 
 def facet_panels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-area rate rows of the chosen region with a panel per series and shared axis ranges."""
     rates = store.materialize(
         rollups.region_entity_rate(_cells(spark, base_dir), CHOSEN_REGIONS, RATE_SCALE).select(
             "entity", "year", "series", "rate"
@@ -261,28 +281,33 @@ def _chart_job(spark: SparkSession, base_dir: str, name: str, build) -> DataFram
 
 
 def chart_region_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored table of the regional rate-over-time chart, from the raw inputs."""
     return _chart_job(spark, base_dir, "chart_region_rate", lambda c: charts.region_rate_chart(c, RATE_SCALE))
 
 
 def chart_region_series_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored line-chart table of the chosen region's series rates over time."""
     return _chart_job(
         spark, base_dir, "chart_region_series_lines", lambda c: charts.region_series_lines(c, CHOSEN_REGIONS, RATE_SCALE)
     )
 
 
 def chart_region_series_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored side-by-side bar table of the chosen region's series rates."""
     return _chart_job(
         spark, base_dir, "chart_region_series_bars", lambda c: charts.region_series_bars(c, CHOSEN_REGIONS, RATE_SCALE)
     )
 
 
 def chart_cohort_highlight(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored cohort chart table: one area highlighted among grey peers, a panel per series."""
     return _chart_job(
         spark, base_dir, "chart_cohort_highlight", lambda c: charts.cohort_highlight(c, COHORT_IDS, FOCUS_ENTITY, RATE_SCALE)
     )
 
 
 def chart_cohort_vertebrates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored cohort chart table of vertebrate rates per area over time."""
     pattern = SERIES_PATTERNS["vertebrates"]
     return _chart_job(
         spark, base_dir, "chart_cohort_vertebrates", lambda c: charts.cohort_series_lines(c, COHORT_IDS, pattern, RATE_SCALE)
@@ -290,6 +315,7 @@ def chart_cohort_vertebrates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def chart_cohort_invertebrates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored cohort chart table of invertebrate rates per area over time."""
     pattern = SERIES_PATTERNS["invertebrates"]
     return _chart_job(
         spark, base_dir, "chart_cohort_invertebrates", lambda c: charts.cohort_series_lines(c, COHORT_IDS, pattern, RATE_SCALE)
@@ -297,6 +323,7 @@ def chart_cohort_invertebrates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def chart_cohort_plants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored cohort chart table of plant rates per area over time."""
     pattern = SERIES_PATTERNS["plants"]
     return _chart_job(
         spark, base_dir, "chart_cohort_plants", lambda c: charts.cohort_series_lines(c, COHORT_IDS, pattern, RATE_SCALE)
@@ -322,6 +349,7 @@ def run_all_charts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and store the area dimension and the enriched panel; return the stored panel."""
     folder = job_folder(spark, "panel", base_dir)
     return jobs.build_panel_job(spark, _inputs(spark, base_dir), f"{folder}/dimension", f"{folder}/panel")
 
@@ -347,6 +375,7 @@ def write_result(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_inputs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store one table of data-quality counts of the three inputs and return it."""
     report = jobs.audit_report(_inputs(spark, base_dir))
     return jobs.save_and_reload(spark, report, job_folder(spark, "input_audit", base_dir))
 
@@ -356,93 +385,114 @@ def audit_inputs_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rename_positional(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw counts with every column renamed by position."""
     return tables.rename_positional(
         _counts(spark, base_dir), ["entity_id", "entity", "year", "series", "value", "notes", "source", "loaded_at"]
     )
 
 
 def select_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw counts' columns from the area code to the value."""
     return tables.select_range(_counts(spark, base_dir), "iso_country", "value")
 
 
 def select_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The indicator extract's name, code, indicator label and 2020 value."""
     return _indicators(spark, base_dir).select("country_name", "country_code", "series_name", "yr2020")
 
 
 def drop_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The indicator extract without its indicator label column."""
     return _indicators(spark, base_dir).drop("series_name")
 
 
 def derive_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indicator rows with the short indicator name and the parsed 2020 value."""
     return panel.indicator_values(_indicators(spark, base_dir), INDICATOR_LABELS)
 
 
 def filter_in(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count rows of the cohort's numeric area codes."""
     return tables.filter_in(_counts(spark, base_dir), "iso_country", COHORT_IDS)
 
 
 def filter_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count rows that carry a value."""
     return tables.filter_not_null(_counts(spark, base_dir), "value")
 
 
 def filter_regex_exclude(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count rows whose series is not a supplied total (rows without a series stay)."""
     return tables.filter_regex_exclude(_counts(spark, base_dir), "series", "Total")
 
 
 def filter_regex(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count rows of the vertebrate series (case-sensitive match)."""
     return tables.filter_regex(_counts(spark, base_dir), "series", "Vertebrates")
 
 
 def filter_regex_lower(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count rows whose lower-cased display name contains the search fragment."""
     return tables.filter_regex_lower(_counts(spark, base_dir), "country", NAME_FRAGMENT)
 
 
 def filter_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimension rows whose area lies strictly within 5% of the rate scale."""
     dimension = panel.build_dimension(_indicators(spark, base_dir), _codes(spark, base_dir))
     return tables.filter_band(dimension, "area", NEAR_TARGET, NEAR_TOLERANCE)
 
 
 def filter_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count rows at the table-wide latest year."""
     return tables.filter_latest(_counts(spark, base_dir), "year")
 
 
 def recode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw series label beside its short name (NULL when not an exact known label)."""
     counts = _counts(spark, base_dir)
     return counts.select("series", X.recode("series", SERIES_LABELS).alias("series_short"))
 
 
 def translate_chars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each 2020 indicator text beside the same text with every comma turned into a dot."""
     indicators = _indicators(spark, base_dir)
     return indicators.select("yr2020", X.translate_chars("yr2020").alias("yr2020_dot"))
 
 
 def parse_number(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each 2020 indicator text beside its value read as a decimal-comma number."""
     indicators = _indicators(spark, base_dir)
     return indicators.select("yr2020", parse_decimal_comma("yr2020").alias("value"))
 
 
 def lowercase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct display name beside its lower-cased form."""
     counts = _counts(spark, base_dir)
     return counts.select("country").distinct().select("country", F.lower("country").alias("country_lower"))
 
 
 def matching_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit: every 2020 indicator text that contains a decimal comma, repeats kept."""
     return aggregates.matching_values(_indicators(spark, base_dir), "yr2020", ",")
 
 
 def distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The series labels that occur, NULL included."""
     return aggregates.distinct_values(_counts(spark, base_dir), "series")
 
 
 def distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw counts without exact repeats."""
     return _counts(spark, base_dir).distinct()
 
 
 def distinct_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct (numeric code, display name) pairs of the raw counts."""
     return _counts(spark, base_dir).select("iso_country", "country").distinct()
 
 
 def global_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole table's value sum, strict and skipping missing values, and the missing count."""
     counts = _counts(spark, base_dir)
     return counts.agg(
         strict_sum("value").alias("strict_sum"),
@@ -452,11 +502,13 @@ def global_sum(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def global_max(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest reference year and arrival time (missing if any is missing)."""
     counts = _counts(spark, base_dir)
     return counts.agg(strict_max("year").alias("max_year"), strict_max("loaded_at").alias("max_loaded_at"))
 
 
 def group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict value sum and row count per area code, year and raw series label."""
     counts = _counts(spark, base_dir)
     return counts.groupBy("iso_country", "year", "series").agg(
         strict_sum("value").alias("value"), F.count(F.lit(1)).alias("n_rows")
@@ -464,23 +516,28 @@ def group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def group_sum_multi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict sums of population, area and density per region of the dimension."""
     dimension = panel.build_dimension(_indicators(spark, base_dir), _codes(spark, base_dir))
     return aggregates.group_strict_sums(dimension, ["region"], ["population", "area", "density"])
 
 
 def pivot_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The indicator extract as one row per area name and code, one column per measure."""
     return panel.pivot_indicators(_indicators(spark, base_dir), _codes(spark, base_dir))
 
 
 def profile_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type, row count, NULL count and smallest and largest value of every count-table column."""
     return aggregates.profile_table(_counts(spark, base_dir))
 
 
 def join_semi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indicator rows whose area code is in the code list."""
     return semi_join(_indicators(spark, base_dir), _codes(spark, base_dir), "country_code", "code")
 
 
 def join_natural_full(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Area name and code pairs of the extract and the code list, full outer joined on both."""
     codes = _codes(spark, base_dir)
     pairs = (
         semi_join(_indicators(spark, base_dir), codes, "country_code", "code")
@@ -493,6 +550,7 @@ def join_natural_full(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def join_left_mapped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every count row with the code-list columns of its numeric area code."""
     codes = _codes(spark, base_dir).select("m49_code", "name", "code", "region", "alt_name")
     return join_null_safe(_counts(spark, base_dir), codes, "iso_country", "left", "m49_code")
 
@@ -510,6 +568,7 @@ def join_full(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def join_left(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-name yearly totals with every denominator of that display name (shared names fan out)."""
     cells = _cells(spark, base_dir)
     return rollups.name_totals_with_denominators(cells, ["entity", "year"]).select(
         "entity", "year", "total", "region", "population", "area"
@@ -517,6 +576,7 @@ def join_left(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attach_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Region denominators with the world's totals on every row."""
     return rollups.attach_world_totals(rollups.region_denominators(_cells(spark, base_dir)))
 
 
