@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrates.functions.expressions import contains_text, in_list_predicate, matches, strict_max
+from panelrates.operators.joins import join_null_safe
 from panelrates.sources.store import materialize
 
 
@@ -114,7 +115,26 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos", ran
     )
     place = F.col("__id") - F.shiftleft(F.col("__range").cast("long"), 33)
     out = numbered.join(F.broadcast(offsets), "__range")
-    return out.select((F.col("__offset") + place + F.lit(1)).cast("int").alias(name), *columns)
+    return out.select((F.col("__offset") + place + F.lit(1)).cast("long").alias(name), *columns)
+
+
+def with_group_position(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "rank", ranges: int | None = None
+) -> DataFrame:
+    """Add a 1-based position within each group of ``groups`` in the given order.
+
+    A window partitioned by the groups would sort each group in one task, so
+    one group holding a third of the rows would hold up the whole job.
+    Instead the rows get their ``with_position`` in the order (groups first,
+    so each group is a contiguous run), and each group's first position (one
+    row per group) is subtracted.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    full_order = [F.col(f"`{g}`").asc_nulls_last() for g in groups] + list(order)
+    positioned = with_position(df, full_order, "__pos", ranges)
+    starts = positioned.groupBy(*groups).agg(F.min("__pos").alias("__start"))
+    joined = join_null_safe(positioned, starts, list(groups), "inner")
+    return joined.select(*columns, (F.col("__pos") - F.col("__start") + F.lit(1)).alias(name))
 
 
 def range_numbered(df: DataFrame, order: Sequence[Column], ranges: int | None = None) -> DataFrame:

@@ -189,6 +189,11 @@ def top_entities_by_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.top_entities(rollups.entity_rate_all(_cells(spark, base_dir), RATE_SCALE), TOP_AREAS)
 
 
+def entity_rate_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every area's rank by rate within its region, per year and series."""
+    return rollups.entity_rate_rank(rollups.entity_rate_all(_cells(spark, base_dir), RATE_SCALE))
+
+
 def find_entity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Denominators of the areas whose display name contains the search fragment, ignoring case."""
     return rollups.find_entity(_cells(spark, base_dir), NAME_FRAGMENT)
@@ -202,7 +207,7 @@ def _ordered_denominators(df: DataFrame) -> DataFrame:
         F.col("population").asc_nulls_last(),
     ]
     return tables.with_position(df, order).select(
-        "pos", "region", "entity", "population", "area"
+        F.col("pos").cast("int").alias("pos"), "region", "entity", "population", "area"
     )
 
 

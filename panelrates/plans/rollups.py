@@ -24,6 +24,7 @@ from panelrates.functions.expressions import (
 )
 from panelrates.functions.labels import RATE_SCALE
 from panelrates.operators.joins import attach_totals, join_null_safe
+from panelrates.operators.tables import with_group_position
 
 # Most display names a cohort restriction broadcasts; more are joined by a shuffle.
 NAME_BROADCAST_LIMIT = 100_000
@@ -385,13 +386,31 @@ def top_entities(rates: DataFrame, k: int) -> DataFrame:
     best ``k`` rows of each group in every task before the shuffle, so a large
     region moves ``k`` rows per task, not all of its areas.
     """
-    group = Window.partitionBy("region", "year", "series").orderBy(
-        F.col("rate").desc(),
-        F.col("entity").asc_nulls_last(),
-        F.col("area").asc_nulls_last(),
-        F.col("population").asc_nulls_last(),
-    )
+    group = Window.partitionBy("region", "year", "series").orderBy(*_rate_order())
     ranked = rates.where(F.col("rate").isNotNull()).withColumn("rank", F.row_number().over(group))
     return ranked.where(F.col("rank") <= k).select(
         "region", "year", "series", "rank", "entity", "total", "rate", "population", "area"
     )
+
+
+def _rate_order() -> list[Column]:
+    return [
+        F.col("rate").desc_nulls_last(),
+        F.col("entity").asc_nulls_last(),
+        F.col("area").asc_nulls_last(),
+        F.col("population").asc_nulls_last(),
+    ]
+
+
+def entity_rate_rank(rates: DataFrame) -> DataFrame:
+    """Each area's 1-based rank by rate within its region, per year and series.
+
+    Highest rate first, missing rates last; ties go to the display name, then
+    the area and population.  Every row keeps its rank (no cut-off).  The
+    ranks come from ``with_group_position``, so a region holding most of the
+    areas is still ranked by many tasks.
+    """
+    ranked = with_group_position(rates, ["region", "year", "series"], _rate_order(), "rank")
+    return ranked.select(
+        "region", "year", "series", F.col("rank").cast("long").alias("rank"), "entity", "total", "rate", "population", "area"
+    )

@@ -171,6 +171,18 @@ FROM (
   WHERE rate IS NOT NULL)
 WHERE rank <= 5"""
 )
+ENTITY_RATE_RANK_SQL = _with(
+    f"""
+SELECT region, year, series, row_number() OVER (PARTITION BY region, year, series
+    ORDER BY rate DESC NULLS LAST, entity ASC NULLS LAST, area ASC NULLS LAST, population ASC NULLS LAST) AS rank,
+  entity, total, rate, population, area
+FROM (
+  SELECT t.entity, t.year, t.series, t.total, e.region, e.population, e.area,
+    1e5 * t.total / NULLIF(e.area, 0) AS rate
+  FROM (SELECT entity, year, series, CAST({_strict('value')} AS BIGINT) AS total
+        FROM panel GROUP BY entity, year, series) t
+  LEFT JOIN ent e ON t.entity IS NOT DISTINCT FROM e.entity)"""
+)
 REAGGREGATE_SQL = _with(
     f"SELECT year, region, CAST({_strict('value')} AS BIGINT) AS total FROM panel GROUP BY year, region"
 )
@@ -486,6 +498,7 @@ SQL_BY_QUERY: dict[str, str] = {
     "region_rate_trend": REGION_RATE_TREND_SQL,
     "series_share_by_region": SERIES_SHARE_BY_REGION_SQL,
     "top_entities_by_rate": TOP_ENTITIES_BY_RATE_SQL,
+    "entity_rate_rank": ENTITY_RATE_RANK_SQL,
     "cohort_members": COHORT_MEMBERS_SQL,
     "cohort_rate": COHORT_RATE_SQL,
     "cohort_series_rate": COHORT_SERIES_RATE_SQL,

@@ -22,7 +22,14 @@ from panelrates.functions.labels import SERIES_LABELS
 from panelrates.operators.aggregates import pivot_checked, profile_table
 from panelrates.operators.chartdata import dodged_bars, line_series, panel_numbers
 from panelrates.operators.joins import join_null_safe
-from panelrates.operators.tables import filter_latest, filter_regex_exclude, range_numbered, select_range, with_position
+from panelrates.operators.tables import (
+    filter_latest,
+    filter_regex_exclude,
+    range_numbered,
+    select_range,
+    with_group_position,
+    with_position,
+)
 from panelrates.sources.headers import normalize_headers
 
 KV = StructType([StructField("k", StringType()), StructField("v", LongType())])
@@ -175,6 +182,29 @@ def test_positions_spread_a_hot_value_and_copies(spark):
     assert [key(t) for _, t in got] == [key(t) for t in brute]
 
 
+
+def test_group_positions_match_a_sort_per_group(spark):
+    # one group holds most rows, with repeated rows and missing values
+    rng = random.Random(5)
+    rows = [("big", rng.choice([None, 1.0, 2.0, 2.0]), rng.choice(["a", "b", None])) for _ in range(500)]
+    rows += [(g, rng.choice([None, 3.0, 4.0]), rng.choice(["a", "c"])) for g in ("x", "y", None) for _ in range(20)]
+    schema = StructType([StructField("g", StringType()), StructField("v", DoubleType()), StructField("t", StringType())])
+    df = spark.createDataFrame(rows, schema).repartition(5)
+    order = [F.col("v").desc_nulls_last(), F.col("t").asc_nulls_last()]
+    got = {}
+    for r in with_group_position(df, ["g"], order, "rank", ranges=8).collect():
+        got.setdefault(r.g, []).append((r.rank, r.v, r.t))
+
+    def key(row):
+        _, v, t = row
+        return (v is None, -(v or 0.0), t is None, t or "")
+
+    for g in {r[0] for r in rows}:
+        ranked = sorted(got[g])
+        assert [k for k, _, _ in ranked] == list(range(1, len(ranked) + 1))
+        brute = sorted(((0, v, t) for gg, v, t in rows if gg == g), key=key)
+        assert [(v, t) for _, v, t in ranked] == [(v, t) for _, v, t in brute]
+
 def test_dodged_bars_geometry(spark):
     schema = StructType([StructField("year", LongType()), StructField("series", StringType()), StructField("rate", DoubleType())])
     df = spark.createDataFrame([(2000, "b", 1.0), (2000, None, 2.0), (2000, "a", 3.0), (2001, "a", 4.0)], schema)
