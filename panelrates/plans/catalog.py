@@ -22,7 +22,6 @@ from panelrates.functions import expressions as X
 from panelrates.functions.expressions import parse_decimal_comma, skip_sum, strict_max, strict_sum
 from panelrates.functions.labels import INDICATOR_LABELS, RATE_SCALE, REGION_COLOURS, SERIES_LABELS
 from panelrates.operators import aggregates, chartdata, tables
-from panelrates.operators.joins import attach_totals as attach_one_row
 from panelrates.operators.joins import join_null_safe, semi_join
 from panelrates.plans import charts, jobs, panel, rollups
 from panelrates.sources import store
