@@ -94,3 +94,13 @@ def test_dimension_splits_misspelled_area(spark):
     assert golf == [("Golf", None, "South"), ("Golf Rep.", 900.0, None)]
     assert dim.where("code = 'WLD'").count() == 0
     assert dim.where("name = 'Alfa'").first().population == 1000.0
+
+
+def test_name_restriction_is_the_same_broadcast_or_shuffled(cells):
+    from pyspark.sql import functions as F
+
+    names = cells.where(F.col("entity_id").isin(1, 3))
+    broadcast = rows(rollups.restrict_to_names(cells, names), "entity", "year", "series")
+    shuffled = rows(rollups.restrict_to_names(cells, names, limit=0), "entity", "year", "series")
+    assert broadcast == shuffled
+    assert {r[1] for r in broadcast} == {r.entity for r in names.select("entity").distinct().collect()}
