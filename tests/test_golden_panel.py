@@ -104,3 +104,28 @@ def test_name_restriction_is_the_same_broadcast_or_shuffled(cells):
     shuffled = rows(rollups.restrict_to_names(cells, names, limit=0), "entity", "year", "series")
     assert broadcast == shuffled
     assert {r[1] for r in broadcast} == {r.entity for r in names.select("entity").distinct().collect()}
+
+
+def test_rate_trend_compares_with_the_previous_reporting_year(cells):
+    got = rows(rollups.rate_trend(rollups.region_rate(cells)), "region", "year")
+    assert got == [
+        (2022, "East", 8, None, None, None, None, None, None),
+        (2004, "North", 40, 20.0, None, None, None, None, None),
+        (2022, "North", 42, 21.0, 2004, 40, 20.0, 2, 1.0),
+        (2003, "South", 1, 1.0, None, None, None, None, None),
+        (2004, "South", 5, 5.0, 2003, 1, 1.0, 4, 4.0),
+        (2010, "South", None, None, 2004, 5, 5.0, None, None),
+    ]
+
+
+def test_series_shares_are_strict(cells):
+    got = {(r.year, r.region, r.series): (r.value, r.region_total, r.share) for r in rollups.series_shares(cells).collect()}
+    assert got[(2004, "North", "Invertebrates")] == (4, 40, 0.1)
+    assert got[(2004, "North", "Plants")] == (6, 40, 0.15)
+    assert got[(2004, "North", "Vertebrates")] == (30, 40, 0.75)
+    assert got[(2004, "South", "Plants")] == (5, 5, 1.0)
+    assert got[(2010, "South", "Plants")] == (None, None, None)
+    assert got[(2010, "South", "Vertebrates")] == (3, None, None)
+    assert got[(2022, "East", "Vertebrates")] == (8, 8, 1.0)
+    assert got[(2022, "North", "Vertebrates")] == (40, 42, pytest.approx(40 / 42))
+    assert got[(2022, "North", None)] == (2, 42, pytest.approx(2 / 42))
