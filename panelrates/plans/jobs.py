@@ -16,7 +16,7 @@ Failure handling:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
@@ -234,23 +234,27 @@ CHART_NAMES = (
 )
 
 
-def chart_tables(
+def chart_builders(
     cells: DataFrame,
     regions: Sequence[str],
     ids: Sequence[int],
     focus: str,
     patterns: dict[str, str],
     scale: float = RATE_SCALE,
-) -> dict[str, DataFrame]:
-    """The seven saved chart tables, all computed from one set of panel cells."""
+) -> dict[str, Callable[[], DataFrame]]:
+    """The seven saved chart tables, each as a function that builds it from one set of panel cells.
+
+    Building a cohort table runs a small job (it counts the cohort's names),
+    so tables are built where they are written.
+    """
     return {
-        "chart_region_rate": charts.region_rate_chart(cells, scale),
-        "chart_region_series_lines": charts.region_series_lines(cells, regions, scale),
-        "chart_region_series_bars": charts.region_series_bars(cells, regions, scale),
-        "chart_cohort_highlight": charts.cohort_highlight(cells, ids, focus, scale),
-        "chart_cohort_vertebrates": charts.cohort_series_lines(cells, ids, patterns["vertebrates"], scale),
-        "chart_cohort_invertebrates": charts.cohort_series_lines(cells, ids, patterns["invertebrates"], scale),
-        "chart_cohort_plants": charts.cohort_series_lines(cells, ids, patterns["plants"], scale),
+        "chart_region_rate": lambda: charts.region_rate_chart(cells, scale),
+        "chart_region_series_lines": lambda: charts.region_series_lines(cells, regions, scale),
+        "chart_region_series_bars": lambda: charts.region_series_bars(cells, regions, scale),
+        "chart_cohort_highlight": lambda: charts.cohort_highlight(cells, ids, focus, scale),
+        "chart_cohort_vertebrates": lambda: charts.cohort_series_lines(cells, ids, patterns["vertebrates"], scale),
+        "chart_cohort_invertebrates": lambda: charts.cohort_series_lines(cells, ids, patterns["invertebrates"], scale),
+        "chart_cohort_plants": lambda: charts.cohort_series_lines(cells, ids, patterns["plants"], scale),
     }
 
 
@@ -273,17 +277,21 @@ def run_all_charts(
     """Run the whole analysis and write every chart table below ``root``.
 
     The panel cells are built once and stored; every chart reads the stored
-    cells.  The chart tables do not depend on one another, so their writes
-    are submitted as concurrent Spark jobs and share the cluster's cores
+    cells.  The chart tables do not depend on one another, so they are built
+    and written as concurrent Spark jobs and share the cluster's cores
     (each is small after aggregation and would leave most of them idle on
     its own).  Each chart table is replaced whole, so a rerun after a stop
     leaves complete tables.  Returns one row per table with its row count.
     """
     check_indicators(inputs)
     cells = store_cells(spark, inputs, f"{root}/panel_cells")
-    tables = chart_tables(cells, regions, ids, focus, patterns, scale)
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = {name: pool.submit(save_and_reload, spark, table, f"{root}/{name}") for name, table in tables.items()}
+    builders = chart_builders(cells, regions, ids, focus, patterns, scale)
+
+    def build_and_save(name: str) -> DataFrame:
+        return save_and_reload(spark, builders[name](), f"{root}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(build_and_save, name) for name in builders}
         written_tables = {name: future.result() for name, future in futures.items()}
     counts = []
     for name, written in written_tables.items():
