@@ -42,12 +42,24 @@ def read_inputs(spark: SparkSession, base_dir: str) -> Inputs:
 NO_NULL_MARKER = "\uffff"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",", null_value: str = "NA") -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    sep: str = ",",
+    null_value: str = "NA",
+    multi_line: bool = True,
+) -> DataFrame:
     """Read delimited text with a header line and quoted fields.
 
     Quotes inside fields are escaped by doubling them, ``null_value`` written
-    unquoted is missing, and quoted empty text stays empty text.  Fields may
-    span lines.  The declared schema fixes every column's type.
+    unquoted is missing, and quoted empty text stays empty text.  The declared
+    schema fixes every column's type.
+
+    With ``multi_line`` (the default) a quoted field may span lines, which
+    free-text notes can; Spark then reads each file in one task, so large
+    exports should arrive as many files.  When no field holds a line break,
+    ``multi_line=False`` lets Spark split each file across many tasks.
     """
     return (
         spark.read.schema(schema)
@@ -57,7 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
         .option("escape", '"')
         .option("nullValue", null_value)
         .option("emptyValue", "")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("enforceSchema", False)
@@ -70,10 +82,10 @@ def text_schema(names) -> StructType:
     return StructType([StructField(n, StringType()) for n in names])
 
 
-def read_semicolon_text(spark: SparkSession, path: str, names) -> DataFrame:
+def read_semicolon_text(spark: SparkSession, path: str, names, multi_line: bool = True) -> DataFrame:
     """Read semicolon-separated text keeping every value as text.
 
     Decimal-comma numbers, '..' and empty text come back unchanged; an empty
-    unquoted field is NULL.
+    unquoted field is NULL.  ``multi_line`` is as in ``read_csv``.
     """
-    return read_csv(spark, path, text_schema(names), sep=";", null_value=NO_NULL_MARKER)
+    return read_csv(spark, path, text_schema(names), sep=";", null_value=NO_NULL_MARKER, multi_line=multi_line)
