@@ -97,7 +97,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos", ran
        is unique, so a value (or a group of identical rows) holding a third of
        the table is still spread over many ranges.
     2. The rows are range-partitioned on the whole order into ``ranges``
-       parts (default: the shuffle partition count), sorted within each range
+       parts (default: one per million rows, at most the shuffle partition
+       count), sorted within each range
        and numbered by their place in it.  That numbered table is
        materialized too, so range sizes and numbers come from one fixed
        assignment (range bounds are sampled and would differ between jobs).
@@ -137,18 +138,29 @@ def with_group_position(
     return joined.select(*columns, (F.col("__pos") - F.col("__start") + F.lit(1)).alias(name))
 
 
+# Rows one range task sorts and numbers when the caller does not fix the range count.
+ROWS_PER_RANGE = 1_000_000
+
+
+def _range_count(df: DataFrame) -> int:
+    """Ranges for a materialized table: one per ROWS_PER_RANGE rows, at most the shuffle partitions."""
+    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(limit, -(-df.count() // ROWS_PER_RANGE)))
+
+
 def range_numbered(df: DataFrame, order: Sequence[Column], ranges: int | None = None) -> DataFrame:
     """Steps 1 and 2 of ``with_position``: ``__range``, ``__id`` and the columns, materialized.
 
     ``__range`` is the row's range in the order and the low 33 bits of
-    ``__id`` its 0-based place within that range.
+    ``__id`` its 0-based place within that range.  Without ``ranges``, the
+    number of ranges follows the row count (see ``ROWS_PER_RANGE``).
     """
-    parts = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     columns = [F.col(f"`{c}`") for c in df.columns]
+    fixed_input = materialize(df)
+    parts = ranges or _range_count(fixed_input)
     full_order = [*order, F.col("__read").asc()]
     ranged = (
-        materialize(df)
-        .withColumn("__read", F.monotonically_increasing_id())
+        fixed_input.withColumn("__read", F.monotonically_increasing_id())
         .repartitionByRange(parts, *full_order)
         .sortWithinPartitions(*full_order)
     )
