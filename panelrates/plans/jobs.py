@@ -223,16 +223,6 @@ def update_rate_store(spark: SparkSession, inputs: Inputs, path: str, scale: flo
 # ---------------------------------------------------------------------------
 # chart tables
 
-CHART_NAMES = (
-    "chart_region_rate",
-    "chart_region_series_lines",
-    "chart_region_series_bars",
-    "chart_cohort_highlight",
-    "chart_cohort_vertebrates",
-    "chart_cohort_invertebrates",
-    "chart_cohort_plants",
-)
-
 
 def chart_builders(
     cells: DataFrame,
