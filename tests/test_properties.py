@@ -5,6 +5,7 @@ Every area name, code and number here is made up for the tests.
 * Region totals compose to world totals (strict sums compose).
 * Results do not depend on row order or partitioning.
 * Repeated indicator rows and provider-supplied totals change nothing.
+* Positions within groups match a full sort, whatever the number of ranges.
 """
 
 from __future__ import annotations
@@ -128,3 +129,37 @@ def test_repeated_indicators_and_supplied_totals_change_nothing(spark, rows, set
     other = rollups.region_rate(jobs.cells_of(_inputs(spark, with_totals, setup, extra_indicators=repeats))).collect()
     ok, detail = same_rows([tuple(r) for r in base], [tuple(r) for r in other])
     assert ok, detail
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["g1", "g2", None]), st.one_of(st.none(), st.integers(0, 3)), st.sampled_from(["a", "b", None])),
+        min_size=1,
+        max_size=60,
+    ),
+    ranges=st.integers(1, 6),
+)
+def test_group_positions_match_a_sort(spark, rows, ranges):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from panelrates.operators.tables import with_group_position
+
+    schema = StructType([StructField("g", StringType()), StructField("v", LongType()), StructField("t", StringType())])
+    df = spark.createDataFrame(rows, schema)
+    order = [F.col("v").desc_nulls_last(), F.col("t").asc_nulls_last()]
+    got = {}
+    for r in with_group_position(df, ["g"], order, "rank", ranges=ranges).collect():
+        got.setdefault(r.g, []).append((r.rank, r.v, r.t))
+
+    def key(row):
+        _, v, t = row
+        return (v is None, -(v or 0), t is None, t or "")
+
+    assert sum(len(v) for v in got.values()) == len(rows)
+    for g, ranked in got.items():
+        ranked.sort()
+        assert [k for k, _, _ in ranked] == list(range(1, len(ranked) + 1))
+        brute = sorted(((0, v, t) for gg, v, t in rows if gg == g), key=key)
+        assert [(v, t) for _, v, t in ranked] == [(v, t) for _, v, t in brute]
