@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelrates.llm.chat_format import format_turns, read_back
 from panelrates.llm.decontaminate import find_passages
 from panelrates.llm.exact_dedup import exact_duplicates
+from panelrates.llm.license_scan import scan_licenses
+from panelrates.llm.main_text import extract
 from panelrates.llm.mixture import with_copies, word_count
 from panelrates.llm.near_duplicates import near_duplicates
 from panelrates.llm.sharding import assign_shards, text_key, text_size
+from panelrates.llm.token_counts import count_tokens
 from panelrates.llm.toxicity import score, train
 from panelrates.sources.store import materialize
 
@@ -70,16 +74,35 @@ def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("digest", "text_sha256")
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, toxic`` of the documents that have a label."""
-    return docs.select("doc_id", "text").join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id")
-
-
 def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document, learnt from two thirds of the labelled ones."""
     docs = _table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 1, F.lit(False))
-    model = train(labelled_texts(docs, _table(spark, folder, "labels")).where(~held_out))
+    model = train(docs, _table(spark, folder, "labels").where(~held_out))
     return score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract(_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in every document."""
+    found = scan_licenses(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", F.size("notices").cast("long").alias("n_notices"), F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices"
+    )
+
+
+def conversation_summaries(conversations: DataFrame) -> DataFrame:
+    """What a reader finds in every conversation once it is formatted for training."""
+    return read_back(format_turns(conversations)).withColumnRenamed("conversation", "conv_id")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of words and tokens of every document."""
+    return count_tokens(_table(spark, folder, "documents"))

@@ -332,15 +332,21 @@ def fit_machine(features: np.ndarray, toxic: np.ndarray, landmarks: Landmarks, c
     return Model(landmarks, root @ w[:-1], float(w[-1]), float(curve[0]), float(curve[1]))
 
 
-def train(labelled: DataFrame, most: int = 20_000, landmarks: int = 40) -> Model:
-    """Fit the model on rows of ``text, toxic``.
-
-    At most ``most`` different texts are used, a sample that depends on the texts only.
-    Rows without a label are left out; missing texts count as empty.
+def train(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", most: int = 20_000, landmarks: int = 40
+) -> Model:
+    """Fit the model on the documents that ``labels`` (id and ``toxic``) marks.
+
+    At most ``most`` labels are used, a sample that depends on the ids only.
+    It is drawn before any text is read, so only the sampled texts are moved.
+    Rows without a label are left out, equal texts with equal labels count
+    once, and missing texts count as empty.
     """
-    rows = labelled.where("toxic IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("boolean").alias("toxic"))
-    sample = rows.distinct().orderBy(F.xxhash64("text"), "toxic").limit(most).repartition(16, F.xxhash64("text"))
-    sample = sample.persist()
+    drawn = labels.where("toxic IS NOT NULL").select(F.col(id_column).alias("id"), F.col("toxic").cast("boolean").alias("toxic"))
+    drawn = drawn.orderBy(F.xxhash64("id"), "toxic").limit(most)
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    # The sample is bounded, so it can go to every task.
+    sample = texts.join(F.broadcast(drawn), "id").select("text", "toxic").distinct().repartition(16, F.xxhash64("text")).persist()
     try:
         marks = choose_landmarks(sample, landmarks)
         if not marks.names:
@@ -368,12 +374,12 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column:
 
 
 def remove_toxic(
-    docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.7
+    docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.7
 ) -> DataFrame:
     """The rows whose text scores below the threshold, with all their columns.
 
     Rows that share an id go together if one of them is toxic.
     """
-    toxic = score(docs, train(labelled), id_column, text_column).where(F.col("score") >= threshold)
+    toxic = score(docs, model, id_column, text_column).where(F.col("score") >= threshold)
     toxic = toxic.select(F.col(id_column).alias("_toxic")).distinct()
     return docs.join(toxic, F.col(id_column).eqNullSafe(toxic["_toxic"]), "left_anti")

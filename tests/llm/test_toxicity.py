@@ -52,7 +52,8 @@ def made_texts(count: int, seed: int) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train(spark.createDataFrame(made_texts(400, 1), "doc_id int, text string, toxic int"))
+    rows = spark.createDataFrame(made_texts(400, 1) + [(999, None, None)], "doc_id int, text string, toxic int")
+    return train(rows.drop("toxic"), rows.drop("text"))
 
 
 def test_held_out_texts(spark, model):
@@ -67,8 +68,7 @@ def test_altered_insults_and_odd_texts(spark, model):
     assert all(found[k] >= 0.7 for k in (1, 2, 6)) and all(found[k] < 0.5 for k in (3, 4, 5, None))
 
 
-def test_removal_keeps_the_other_rows(spark):
-    labelled = spark.createDataFrame(made_texts(300, 3) + [(999, None, None)], "doc_id int, text string, toxic int")
+def test_removal_keeps_the_other_rows(spark, model):
     docs = spark.createDataFrame([(1, "river", 1), (2, "a snarfle", 2), (None, None, 3), (1, "river", 1)], "doc_id int, text string, score int")
-    left = remove_toxic(docs, labelled)
+    left = remove_toxic(docs, model)
     assert left.columns == docs.columns and sorted(r["score"] for r in left.collect()) == [1, 1, 3]
