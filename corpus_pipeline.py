@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 from panelrates.llm.decontaminate import remove_contaminated
 from panelrates.llm.mixture import mix_sources
 from panelrates.llm.near_duplicates import keep_one_of_each_group
-from panelrates.llm.queries import labelled_texts
 from panelrates.llm.sharding import assign_shards, text_key, text_size
-from panelrates.llm.toxicity import remove_toxic
+from panelrates.llm.toxicity import remove_toxic, train
 from panelrates.sources.store import storage_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Toxic documents go. The labelled texts of the folder train the classifier."""
-    everything = spark.read.parquet(f"{folder}/documents.parquet")
-    return remove_toxic(docs, labelled_texts(everything, spark.read.parquet(f"{folder}/labels.parquet")))
+    return remove_toxic(docs, train(docs, spark.read.parquet(f"{folder}/labels.parquet")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
