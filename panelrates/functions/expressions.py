@@ -144,3 +144,10 @@ def unit_label(prefix: str = "Threatened taxa / ", scale: float = RATE_SCALE, su
     """Axis caption with the scale written in plain digits (never 1.0E5)."""
     digits = f"{scale:.6f}".rstrip("0").rstrip(".")
     return F.lit(f"{prefix}{digits}{suffix}")
+
+
+def unit_caption(scale: ColumnOrName, prefix: str = "Threatened taxa / ", suffix: str = " km2") -> Column:
+    """The caption of ``unit_label`` for a column of scales; a missing scale has none."""
+    digits = F.format_string("%.10f", _col(scale).cast("double"))
+    plain = F.regexp_replace(digits, r"\.?0+$", "")
+    return F.when(_col(scale).isNotNull(), F.concat(F.lit(prefix), plain, F.lit(suffix)))

@@ -53,6 +53,11 @@ def _cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.cells_of(_inputs(spark, base_dir))
 
 
+def _areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = _inputs(spark, base_dir)
+    return panel.reporting_areas(panel.clean_observations(inputs.counts), jobs.dimension_of(inputs))
+
+
 def _counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "threat_counts")
 
@@ -105,12 +110,12 @@ def panel_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def entity_denominators(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population and area of each reporting area, once per display name, region and measures."""
-    return rollups.entity_denominators(_cells(spark, base_dir))
+    return rollups.entity_denominators(_areas(spark, base_dir))
 
 
 def region_denominators(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population and area per region, strictly summed over its reporting areas."""
-    return rollups.region_denominators(_cells(spark, base_dir))
+    return rollups.region_denominators(_areas(spark, base_dir))
 
 
 def world_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,32 +150,32 @@ def region_series_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def region_entity_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rate per display name, year and series for the areas of the chosen region."""
-    return rollups.region_entity_rate(_cells(spark, base_dir), CHOSEN_REGIONS, RATE_SCALE)
+    return rollups.region_entity_rate(_cells(spark, base_dir), CHOSEN_REGIONS, RATE_SCALE, _areas(spark, base_dir))
 
 
 def entity_rate_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rate per display name, year and series over every region."""
-    return rollups.entity_rate_all(_cells(spark, base_dir), RATE_SCALE)
+    return rollups.entity_rate_all(_cells(spark, base_dir), RATE_SCALE, _areas(spark, base_dir))
 
 
 def cohort_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """The display names behind the cohort's numeric area codes."""
-    return rollups.cohort_members(_cells(spark, base_dir), COHORT_IDS)
+    return rollups.cohort_members(_areas(spark, base_dir), COHORT_IDS)
 
 
 def cohort_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rate per display name, year and series for the cohort of areas."""
-    return rollups.cohort_rate(_cells(spark, base_dir), COHORT_IDS, RATE_SCALE)
+    return rollups.cohort_rate(_cells(spark, base_dir), COHORT_IDS, RATE_SCALE, _areas(spark, base_dir))
 
 
 def cohort_series_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cohort rates of the series matching each taxon pattern, tagged with the pattern."""
-    return rollups.cohort_series_rate(_cells(spark, base_dir), COHORT_IDS, list(SERIES_PATTERNS.values()), RATE_SCALE)
+    return rollups.cohort_series_rate(_cells(spark, base_dir), COHORT_IDS, list(SERIES_PATTERNS.values()), RATE_SCALE, _areas(spark, base_dir))
 
 
 def reporting_areas_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reporting codes, names, names without an area and the area sum per region."""
-    return rollups.reporting_areas_by_region(_cells(spark, base_dir))
+    return rollups.reporting_areas_by_region(_areas(spark, base_dir))
 
 
 def region_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,7 +200,7 @@ def entity_rate_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def find_entity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Denominators of the areas whose display name contains the search fragment, ignoring case."""
-    return rollups.find_entity(_cells(spark, base_dir), NAME_FRAGMENT)
+    return rollups.find_entity(_areas(spark, base_dir), NAME_FRAGMENT)
 
 
 def _ordered_denominators(df: DataFrame) -> DataFrame:
@@ -212,13 +217,13 @@ def _ordered_denominators(df: DataFrame) -> DataFrame:
 
 def entities_near_size(spark: SparkSession, base_dir: str) -> DataFrame:
     """Areas whose surface is strictly within 5% of the rate scale, smallest first."""
-    near = tables.filter_band(rollups.entity_denominators(_cells(spark, base_dir)), "area", NEAR_TARGET, NEAR_TOLERANCE)
+    near = tables.filter_band(rollups.entity_denominators(_areas(spark, base_dir)), "area", NEAR_TARGET, NEAR_TOLERANCE)
     return _ordered_denominators(near)
 
 
 def sort_ascending(spark: SparkSession, base_dir: str) -> DataFrame:
     """Area denominators with their position by area (missing last), entity, region, population."""
-    return _ordered_denominators(rollups.entity_denominators(_cells(spark, base_dir)))
+    return _ordered_denominators(rollups.entity_denominators(_areas(spark, base_dir)))
 
 
 def frequency_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -362,7 +367,7 @@ def incremental_panel_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the counts in arrival batches (several cutoffs, then the latest arrival)."""
     inputs = _inputs(spark, base_dir)
     folder = job_folder(spark, "incremental_panel", base_dir)
-    latest = inputs.counts.agg(F.max("loaded_at").alias("m")).first()["m"]
+    latest = inputs.counts.agg(F.max(F.unix_micros("loaded_at")).alias("m")).first()["m"]
     cutoffs = list(INCREMENTAL_CUTOFFS)
     if latest is not None:
         cutoffs.append(latest)
@@ -574,17 +579,22 @@ def join_full(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-name yearly totals with every denominator of that display name (shared names fan out)."""
     cells = _cells(spark, base_dir)
-    return rollups.name_totals_with_denominators(cells, ["entity", "year"]).select(
+    return rollups.name_totals_with_denominators(cells, ["entity", "year"], areas=_areas(spark, base_dir)).select(
         "entity", "year", "total", "region", "population", "area"
     )
 
 
 def attach_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Region denominators with the world's totals on every row."""
-    return rollups.attach_world_totals(rollups.region_denominators(_cells(spark, base_dir)))
+    return rollups.attach_world_totals(rollups.region_denominators(_areas(spark, base_dir)))
 
 
 def scaled_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full-join rows of regional totals and denominators with their rate per 100,000 km2."""
     rows = join_full(spark, base_dir)
     return rows.select("year", "region", "total", "area", X.scaled_rate("total", "area", RATE_SCALE).alias("rate"))
+
+
+def unit_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The caption of a rate per area of each dimension row, its area in plain digits."""
+    return build_dimension(spark, base_dir).select("name", "code", X.unit_caption("area").alias("unit"))

@@ -18,9 +18,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrates.functions.expressions import in_list, parse_decimal_comma, scaled_rate, strict_sum
@@ -90,50 +90,54 @@ def build_panel_job(spark: SparkSession, inputs: Inputs, dimension_path: str, pa
 
 
 def merge_dimension(spark: SparkSession, inputs: Inputs, path: str) -> DataFrame:
-    """Merge the newly built dimension into the stored one by (name, code).
+    """Bring the stored dimension up to date with the newly built one.
 
-    Pairs in both take the new measures, region and code; new pairs are
-    inserted; pairs no longer delivered are removed.  The merged table is
-    written as a new version and committed, so a stopped run leaves the last
-    committed dimension readable and a rerun produces the same version.
+    The new dimension holds every delivered pair with its present measures, so
+    it becomes the next version as it is, whatever the stored table held:
+    changed pairs are replaced, new ones appear, pairs no longer delivered and
+    repeated rows are gone.  A stopped run leaves the last committed version
+    readable, and a rerun produces the same version.
     """
     check_indicators(inputs)
-    new = dimension_of(inputs)
-    current = store.latest_version(spark, path)
-    if current is None:
-        stored = new.limit(0)
-    else:
-        stored = store.read_version(spark, path, current)
-    keys = ["name", "code"]
-    present = stored.select(*keys).withColumn("__stored", F.lit(True))
-    merged = join_null_safe(new.withColumn("__new", F.lit(True)), present, keys, "full")
-    result = merged.where(F.col("__new")).select(*panel.DIMENSION_COLUMNS)
-    version = (current or 0) + 1
-    store.write_version(result, path, version)
+    version = (store.latest_version(spark, path) or 0) + 1
+    store.write_version(dimension_of(inputs).select(*panel.DIMENSION_COLUMNS), path, version)
     store.commit_version(spark, path, version)
     return store.read_version(spark, path, version)
 
 
-def _micros(ts: datetime) -> int:
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=timezone.utc)
-    return int(ts.timestamp() * 1_000_000)
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def _micros(moment: datetime | int) -> int:
+    """Microseconds since 1970, exactly; a datetime without a zone is in UTC, a number is taken as it is."""
+    if isinstance(moment, int):
+        return moment
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=timezone.utc)
+    return (moment - _EPOCH) // timedelta(microseconds=1)
 
 
-def append_panel(spark: SparkSession, inputs: Inputs, path: str, cutoff: datetime) -> DataFrame:
+def _at(micros: int) -> Column:
+    """A timestamp to compare ``loaded_at`` with, so that the scan can skip other arrivals."""
+    return F.timestamp_micros(F.lit(micros))
+
+
+def append_panel(spark: SparkSession, inputs: Inputs, path: str, cutoff: datetime | int) -> DataFrame:
     """Add the counts that arrived after the last completed cutoff and at or before ``cutoff``.
 
     Rows are enriched and filtered as in the panel.  Each run writes its rows
     as the version named by its cutoff and then commits it, so a stopped run
     is redone in full by the next call and never adds its rows twice.
+    ``cutoff`` is a time or its microseconds since 1970.  Rows keep the area
+    measures of the run that added them.
     Returns the stored panel (all committed runs).
     """
     upper = _micros(cutoff)
     previous = store.latest_version(spark, path)
     if previous is None or upper > previous:
-        batch = inputs.counts.where(F.unix_micros("loaded_at") <= F.lit(upper))
+        batch = inputs.counts.where(F.col("loaded_at") <= _at(upper))
         if previous is not None:
-            batch = batch.where(F.unix_micros("loaded_at") > F.lit(previous))
+            batch = batch.where(F.col("loaded_at") > _at(previous))
         enriched = panel.enrich_panel(panel.clean_observations(batch), dimension_of(inputs))
         store.write_version(enriched, path, upper)
         store.commit_version(spark, path, upper)
@@ -164,7 +168,7 @@ def build_rate_store(spark: SparkSession, inputs: Inputs, path: str, before: dat
     microseconds, so the store always knows which rows it covers.
     """
     bound = _micros(before)
-    counts = inputs.counts.where(F.unix_micros("loaded_at") < F.lit(bound))
+    counts = inputs.counts.where(F.col("loaded_at") < _at(bound))
     cells = panel.panel_cells(panel.clean_observations(counts), dimension_of(inputs))
     store.write_version(_entity_state(cells), f"{path}/areas", bound)
     store.write_version(rollups.region_rate(cells), f"{path}/rates", bound)
@@ -191,10 +195,8 @@ def update_rate_store(spark: SparkSession, inputs: Inputs, path: str, scale: flo
     if newest is None or newest < current:
         return store.read_version(spark, rates_path, current).select(*_RATE_COLUMNS)
     bound = newest + 1
-    new_rows = inputs.counts.where(
-        (F.unix_micros("loaded_at") >= F.lit(current)) & (F.unix_micros("loaded_at") < F.lit(bound))
-    )
-    cells = panel.panel_cells(panel.clean_observations(new_rows), dimension_of(inputs))
+    new_rows = inputs.counts.where((F.col("loaded_at") >= _at(current)) & (F.col("loaded_at") < _at(bound)))
+    cells = store.materialize(panel.panel_cells(panel.clean_observations(new_rows), dimension_of(inputs)))
     old_rates = store.read_version(spark, rates_path, current)
     areas = store.read_version(spark, areas_path, current).unionByName(_entity_state(cells)).distinct()
     delta = rollups.region_totals(cells).withColumnRenamed("total", "delta").withColumn("__new", F.lit(True))
@@ -234,8 +236,7 @@ def chart_builders(
 ) -> dict[str, Callable[[], DataFrame]]:
     """The seven saved chart tables, each as a function that builds it from one set of panel cells.
 
-    Building a cohort table runs a small job (it counts the cohort's names),
-    so tables are built where they are written.
+    Tables are built where they are written.
     """
     return {
         "chart_region_rate": lambda: charts.region_rate_chart(cells, scale),

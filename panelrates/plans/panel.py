@@ -153,3 +153,13 @@ def panel_cells(observations: DataFrame, dimension: DataFrame, total_pattern: st
     """
     cells = observation_cells(observations)
     return _join_dimension(cells, dimension).where(_kept("series", total_pattern))
+
+
+def reporting_areas(observations: DataFrame, dimension: DataFrame, total_pattern: str = TOTAL_PATTERN) -> DataFrame:
+    """The area codes and display names with a panel row, once each, with their measures and region.
+
+    For answers about areas: the counts are cut down to distinct pairs before
+    they meet the dimension, so no year, series or value is moved.
+    """
+    pairs = observations.where(~contains_text("series", total_pattern)).select("entity_id", "entity").distinct()
+    return _join_dimension(pairs, dimension).where(F.col("population").isNotNull())

@@ -26,9 +26,6 @@ from panelrates.functions.labels import RATE_SCALE
 from panelrates.operators.joins import join_null_safe
 from panelrates.operators.tables import with_group_position
 
-# Most display names a cohort restriction broadcasts; more are joined by a shuffle.
-NAME_BROADCAST_LIMIT = 100_000
-
 
 def cell_totals(cells: DataFrame, keys: Sequence[str], name: str = "total") -> DataFrame:
     """Strict sum of the counts per group of cells."""
@@ -159,51 +156,48 @@ def region_series_rate(cells: DataFrame, regions: Sequence[str], scale: float =
 
 
 def name_totals_with_denominators(
-    cells: DataFrame, keys: Sequence[str], keep: Column | None = None, total: str = "total"
+    cells: DataFrame, keys: Sequence[str], keep: Column | None = None, total: str = "total", areas: DataFrame | None = None
 ) -> DataFrame:
     """Strict totals per group of ``keys`` (display name first), one row per denominator of the name.
 
     A display name's denominators are the distinct (region, population, area)
-    of every panel cell with that name, whatever ``keep`` selects, so a name
-    shared by areas of other regions fans out to one row per such area.  One
-    pass: a window partitioned by name attaches the name's (small) set of
-    denominators to each of its cells, the kept cells are summed per group
-    (the name partitioning already serves the group-by), and the set is
-    exploded.  A name whose cells are all dropped by ``keep`` gives no row.
+    of every panel area with that name, whatever ``keep`` selects, so a name
+    shared by areas of other regions fans out to one row per such area.  The
+    kept cells are totalled first and only the totals meet the denominators.
+    ``areas`` (see ``panel.reporting_areas``) gives these without the yearly
+    cells; by default they come from ``cells``.
     """
-    by_name = Window.partitionBy("entity")
-    measures = F.struct("region", "population", "area")
-    with_denominators = cells.withColumn("__denominators", F.collect_set(measures).over(by_name))
-    kept = with_denominators.where(keep) if keep is not None else with_denominators
-    grouped = kept.groupBy(*keys).agg(
-        combine_strict_sums("n_rows", "n_values", "value_sum").alias(total),
-        F.first("__denominators").alias("__denominators"),
-    )
-    return grouped.select(*keys, total, F.explode_outer("__denominators").alias("__d")).select(
-        *keys, total, "__d.region", "__d.population", "__d.area"
+    kept = cells.where(keep) if keep is not None else cells
+    denominators = entity_denominators(cells if areas is None else areas)
+    return join_null_safe(cell_totals(kept, keys, total), denominators, "entity", "inner").select(
+        *keys, total, "region", "population", "area"
     )
 
 
-def entity_rate(cells: DataFrame, keep: Column | None = None, scale: float = RATE_SCALE) -> DataFrame:
+def entity_rate(
+    cells: DataFrame, keep: Column | None = None, scale: float = RATE_SCALE, areas: DataFrame | None = None
+) -> DataFrame:
     """Count per ``scale`` km2 per display name, year and series.
 
     The counts pair with the area denominators on the display name alone, so
     a name shared by several areas yields one row per matching denominator.
     """
-    rated = name_totals_with_denominators(cells, ["entity", "year", "series"], keep)
+    rated = name_totals_with_denominators(cells, ["entity", "year", "series"], keep, areas=areas)
     return _with_rate(rated, scale).select(
         "entity", "year", "series", "total", "region", "population", "area", "rate"
     )
 
 
-def region_entity_rate(cells: DataFrame, regions: Sequence[str], scale: float = RATE_SCALE) -> DataFrame:
+def region_entity_rate(
+    cells: DataFrame, regions: Sequence[str], scale: float = RATE_SCALE, areas: DataFrame | None = None
+) -> DataFrame:
     """Per-area rates within the chosen regions; denominators of every region."""
-    return entity_rate(cells, in_list_predicate("region", regions), scale)
+    return entity_rate(cells, in_list_predicate("region", regions), scale, areas)
 
 
-def entity_rate_all(cells: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
+def entity_rate_all(cells: DataFrame, scale: float = RATE_SCALE, areas: DataFrame | None = None) -> DataFrame:
     """Per-area rates over every region."""
-    return entity_rate(cells, None, scale)
+    return entity_rate(cells, None, scale, areas)
 
 
 def cohort_members(cells: DataFrame, ids: Sequence[int]) -> DataFrame:
@@ -211,41 +205,26 @@ def cohort_members(cells: DataFrame, ids: Sequence[int]) -> DataFrame:
     return cells.where(in_list_predicate("entity_id", ids)).select("entity").distinct()
 
 
-def restrict_to_names(cells: DataFrame, names: DataFrame, limit: int = NAME_BROADCAST_LIMIT) -> DataFrame:
-    """The cells whose display name is one of ``names`` (NULL matching NULL).
-
-    The names are counted first.  Up to ``limit`` of them are broadcast, so the
-    semi join filters the cells where they are read and only the matching
-    cells reach later shuffles; a longer list is joined by a shuffle instead.
-    """
-    distinct = names.select("entity").distinct()
-    if distinct.count() <= limit:
-        distinct = F.broadcast(distinct)
-    return join_null_safe(cells, distinct, "entity", "left_semi")
-
-
-def cohort_rate(cells: DataFrame, ids: Sequence[int], scale: float = RATE_SCALE) -> DataFrame:
+def cohort_rate(
+    cells: DataFrame, ids: Sequence[int], scale: float = RATE_SCALE, areas: DataFrame | None = None
+) -> DataFrame:
     """Per-area rates for a fixed cohort of numeric codes; denominators of the whole panel.
 
-    A display name's denominators come from every cell with that name, so
-    the cells are first cut down to the names the cohort's codes use (read
-    through a filter on the code, which reaches the scan).  The name window
-    then sees the cohort's cells only, not the whole panel.
+    The filter on the code reaches the scan, so only the cohort's counts are
+    totalled; the few totals then meet the denominators of their names.
     """
-    keep = in_list_predicate("entity_id", ids)
-    named = restrict_to_names(cells, cells.where(keep))
-    return entity_rate(named, keep, scale)
+    return entity_rate(cells, in_list_predicate("entity_id", ids), scale, areas)
 
 
 def cohort_series_rate(
-    cells: DataFrame, ids: Sequence[int], patterns: Sequence[str], scale: float = RATE_SCALE
+    cells: DataFrame, ids: Sequence[int], patterns: Sequence[str], scale: float = RATE_SCALE, areas: DataFrame | None = None
 ) -> DataFrame:
     """Cohort rates restricted to series containing each pattern, one tagged run per pattern.
 
     The cohort rates are computed once; each row is then tested against every
     pattern (a short literal list), so the runs share one pass.
     """
-    rated = cohort_rate(cells, ids, scale)
+    rated = cohort_rate(cells, ids, scale, areas)
     tagged = rated.withColumn("pattern", F.explode(F.array(*[F.lit(p) for p in patterns])))
     return tagged.where(contains_text("series", F.col("pattern"))).select(
         "pattern", "entity", "year", "series", "total", "region", "population", "area", "rate"
@@ -316,8 +295,8 @@ def reporting_areas_by_region(cells: DataFrame) -> DataFrame:
     carrier; a single group-by over the region then counts carriers, so no
     distinct set is collected in one task.
     """
-    by_id = Window.partitionBy("region", "entity_id").orderBy("year")
-    by_name = Window.partitionBy(*AREA_KEYS).orderBy("year")
+    by_id = Window.partitionBy("region", "entity_id").orderBy("entity")
+    by_name = Window.partitionBy(*AREA_KEYS).orderBy("entity_id")
     marked = cells.withColumn("__id", F.row_number().over(by_id) == 1).withColumn(
         "__name", F.row_number().over(by_name) == 1
     )

@@ -96,14 +96,45 @@ def test_dimension_splits_misspelled_area(spark):
     assert dim.where("name = 'Alfa'").first().population == 1000.0
 
 
-def test_name_restriction_is_the_same_broadcast_or_shuffled(cells):
+def test_cohort_rates_are_the_rates_of_its_names(spark, cells):
     from pyspark.sql import functions as F
 
-    names = cells.where(F.col("entity_id").isin(1, 3))
-    broadcast = rows(rollups.restrict_to_names(cells, names), "entity", "year", "series")
-    shuffled = rows(rollups.restrict_to_names(cells, names, limit=0), "entity", "year", "series")
-    assert broadcast == shuffled
-    assert {r[1] for r in broadcast} == {r.entity for r in names.select("entity").distinct().collect()}
+    inputs = golden_inputs(spark)
+    areas = panel.reporting_areas(panel.clean_observations(inputs.counts), panel.build_dimension(inputs.indicators, inputs.codes))
+    own = cells.where(F.col("entity_id").isin(1, 3))
+    names = {r.entity for r in own.select("entity").distinct().collect()}
+    cohort = rows(rollups.cohort_rate(cells, [1, 3]), "entity", "year", "series", "region")
+    assert cohort and {r[0] for r in cohort} == names
+    assert cohort == rows(rollups.cohort_rate(cells, [1, 3], areas=areas), "entity", "year", "series", "region")
+
+
+def test_two_areas_sharing_one_name_fan_out(spark):
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+    # Made-up cells: codes 1 and 2 both report as "Twin", in different regions.
+    text, whole, real = StringType(), LongType(), DoubleType()
+    schema = StructType([StructField(n, t) for n, t in [
+        ("entity_id", whole), ("entity", text), ("year", whole), ("series", text), ("n_rows", whole), ("n_values", whole),
+        ("value_sum", whole), ("region", text), ("population", real), ("area", real)]])
+    twins = spark.createDataFrame(
+        [(1, "Twin", 2020, "Plants", 1, 1, 4, "North", 10.0, 200000.0), (2, "Twin", 2020, "Plants", 1, 1, 6, "South", 20.0, 500000.0)], schema
+    )
+    assert sorted(tuple(r) for r in rollups.entity_rate_all(twins).collect()) == [
+        ("Twin", 2020, "Plants", 10, "North", 10.0, 200000.0, 5.0),
+        ("Twin", 2020, "Plants", 10, "South", 20.0, 500000.0, 2.0),
+    ]
+    assert sorted((r.total, r.region, r.rate) for r in rollups.region_entity_rate(twins, ["North"]).collect()) == [
+        (4, "North", 2.0), (4, "South", 0.8)
+    ]
+
+
+def test_unit_captions_have_plain_digits(spark):
+    from panelrates.functions.expressions import unit_caption
+
+    df = spark.createDataFrame([(100000.0,), (8515000.5,), (0.25,), (1e15,), (0.0,), (None,)], "area double")
+    assert [r[0] for r in df.select(unit_caption("area")).collect()] == [
+        f"Threatened taxa / {n} km2" for n in ("100000", "8515000.5", "0.25", "1000000000000000", "0")
+    ] + [None]
 
 
 def test_rate_trend_compares_with_the_previous_reporting_year(cells):

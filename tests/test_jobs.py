@@ -10,7 +10,7 @@ import pytest
 
 from panelrates.plans import jobs, panel, rollups
 from panelrates.sources import store
-from panelrates.sources.readers import read_inputs
+from panelrates.sources.readers import Inputs, read_inputs
 from panelrates.streaming.region_rate_stream import read_region_rate, start_region_rate_stream
 from tests.compare import same_rows
 from tests.golden import INDICATORS, POP, golden_inputs
@@ -108,3 +108,30 @@ def test_stream_restart_neither_loses_nor_doubles(spark, folder, odd_dir, compac
     assert ok, detail
     assert os.path.isdir(f"{folder}/cp")
     assert (store.latest_version(spark, f"{folder}/state/base") is not None) == (compact_every == 2)
+
+
+def test_latest_arrival_is_not_lost_to_rounding(spark, folder):
+    """A microsecond that a floating-point number of seconds would miss."""
+    from pyspark.sql import functions as F
+
+    inputs = golden_inputs(spark)
+    moment = datetime(2005, 3, 20, 1, 17, 54, 132182, tzinfo=timezone.utc)
+    late = F.timestamp_micros(F.lit(jobs._micros(moment)))
+    same = Inputs(inputs.counts.withColumn("loaded_at", late), inputs.codes, inputs.indicators)
+    latest = same.counts.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    assert latest == 1111281474132182 == jobs._micros(moment)
+    full = panel.enrich_panel(panel.clean_observations(same.counts), jobs.dimension_of(same))
+    assert jobs.append_panel(spark, same, folder, latest).count() == full.count() > 0
+
+
+def test_arrival_filter_reaches_the_scan(spark, sf0001):
+    counts = read_inputs(spark, sf0001).counts.where(jobs.F.col("loaded_at") <= jobs._at(10**15))
+    assert "LessThanOrEqual(loaded_at" in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merge_replaces_a_stored_dimension_with_repeated_rows(spark, folder):
+    inputs = golden_inputs(spark)
+    expected = panel.build_dimension(inputs.indicators, inputs.codes)
+    store.write_version(expected.unionByName(expected).unionByName(expected.limit(2)), folder, 1)
+    store.commit_version(spark, folder, 1)
+    assert same_rows(_rows(jobs.merge_dimension(spark, inputs, folder)), _rows(expected))[0]
