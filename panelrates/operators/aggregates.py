@@ -61,11 +61,6 @@ def pivot_checked(
     )
 
 
-def frequency_table(df: DataFrame, column: str, count_column: str = "n") -> DataFrame:
-    """Rows per non-NULL value of a column (NULLs are left out, as in a tally)."""
-    return df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(count_column))
-
-
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """A column's domain, with one NULL row if the column holds NULLs."""
     return df.select(column).distinct()

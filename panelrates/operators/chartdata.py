@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrates.functions.expressions import lookup, strict_max
+from panelrates.functions.expressions import lookup
 from panelrates.functions.labels import DEFAULT_COLOUR, DODGE_WIDTH, TICK_YEARS, YEAR_LIMITS
 from panelrates.operators.joins import attach_totals, join_null_safe
 
@@ -45,15 +45,6 @@ def clip_domain(
     return out
 
 
-def end_labels(df: DataFrame, label: str, x: str = "year", name: str = "label") -> DataFrame:
-    """A label row for each group present at the table-wide latest x.
-
-    The latest x is a scalar subquery (NULL if any x is NULL, then no row).
-    """
-    latest = df.select(strict_max(x)).scalar()
-    return df.where(F.col(x) == latest).withColumn(name, F.col(label))
-
-
 def mark_end_labels(df: DataFrame, label: str, latest, x: str = "year", name: str = "end_label") -> DataFrame:
     """Add the label on rows at ``latest`` (a Column) and NULL elsewhere."""
     return df.withColumn(name, F.when(F.col(x) == latest, F.col(label)))

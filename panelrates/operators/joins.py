@@ -29,7 +29,7 @@ def _q(alias: str, name: str) -> Column:
 def join_null_safe(
     left: DataFrame,
     right: DataFrame,
-    on: Sequence[str] | str,
+    on: Sequence[str] | str | None = None,
     how: str = "inner",
     right_on: Sequence[str] | str | None = None,
     keep_right_keys: bool = False,
@@ -37,12 +37,16 @@ def join_null_safe(
     """Join on keys where NULL matches NULL.
 
     ``on`` names the left keys and ``right_on`` the right ones (defaults to
-    ``on``).  The output holds the left columns in order, then the right
+    ``on``).  Without ``on`` the keys are all columns that both sides have.  The output holds the left columns in order, then the right
     non-key columns.  For full outer joins each key takes whichever side is
     present; otherwise the left key is kept.  Semi and anti joins return the
     left columns only.  Non-key columns present on both sides must be renamed
     by the caller.
     """
+    if on is None:
+        on = [c for c in left.columns if c in right.columns]
+        if not on:
+            raise ValueError("the tables share no column to join on")
     left_keys = [on] if isinstance(on, str) else list(on)
     right_keys = left_keys if right_on is None else ([right_on] if isinstance(right_on, str) else list(right_on))
     if len(left_keys) != len(right_keys):

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrates.functions.expressions import contains_text, in_list_predicate, matches, strict_max
+from panelrates.functions.expressions import in_list_predicate, matches, strict_max
 from panelrates.operators.joins import join_null_safe
 from panelrates.sources.store import materialize
 
@@ -59,11 +59,6 @@ def filter_regex(df: DataFrame, column: str, pattern: str) -> DataFrame:
     return df.where(matches(column, pattern))
 
 
-def filter_contains(df: DataFrame, column: str, fragment: str) -> DataFrame:
-    """Keep rows whose text contains the fragment literally (case-sensitive)."""
-    return df.where(contains_text(column, fragment))
-
-
 def filter_regex_lower(df: DataFrame, column: str, pattern: str) -> DataFrame:
     """Keep rows whose lower-cased text matches the pattern."""
     return df.where(matches(F.lower(F.col(column)), pattern))

@@ -23,7 +23,7 @@ from panelrates.functions.expressions import parse_decimal_comma, skip_sum, stri
 from panelrates.functions.labels import INDICATOR_LABELS, RATE_SCALE, REGION_COLOURS, SERIES_LABELS
 from panelrates.operators import aggregates, chartdata, tables
 from panelrates.operators.joins import join_null_safe, semi_join
-from panelrates.plans import charts, jobs, panel, rollups
+from panelrates.plans import charts, jobs, panel, reports, rollups
 from panelrates.sources import store
 from panelrates.sources.readers import Inputs, read_inputs, read_table
 
@@ -53,6 +53,11 @@ def _cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.cells_of(_inputs(spark, base_dir))
 
 
+def _yearly_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For answers over all series together: fewer groups are moved and joined."""
+    return jobs.cells_of(_inputs(spark, base_dir), panel.YEARLY_KEYS)
+
+
 def _areas(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = _inputs(spark, base_dir)
     return panel.reporting_areas(panel.clean_observations(inputs.counts), jobs.dimension_of(inputs))
@@ -135,12 +140,12 @@ def reaggregate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def region_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Threatened taxa per 100,000 km2 of reporting area, per region and year."""
-    return rollups.region_rate(_cells(spark, base_dir), RATE_SCALE)
+    return rollups.region_rate(_yearly_cells(spark, base_dir), RATE_SCALE)
 
 
 def region_rate_selected(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regional rate per year for the three selected regions only."""
-    return rollups.region_rate(_cells(spark, base_dir), RATE_SCALE, SELECTED_REGIONS)
+    return rollups.region_rate(_yearly_cells(spark, base_dir), RATE_SCALE, SELECTED_REGIONS)
 
 
 def region_series_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,7 +185,7 @@ def reporting_areas_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def region_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year-on-year change of each region's rate."""
-    return rollups.rate_trend(rollups.region_rate(_cells(spark, base_dir), RATE_SCALE))
+    return rollups.rate_trend(rollups.region_rate(_yearly_cells(spark, base_dir), RATE_SCALE))
 
 
 def series_share_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,7 +242,7 @@ def frequency_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _region_rate_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollups.region_rate(_cells(spark, base_dir), RATE_SCALE).select("year", "region", "rate")
+    return rollups.region_rate(_yearly_cells(spark, base_dir), RATE_SCALE).select("year", "region", "rate")
 
 
 def clip_domain(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -379,7 +384,7 @@ def incremental_panel_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_result(spark: SparkSession, base_dir: str) -> DataFrame:
     """The regional rate table written partitioned by region, then read back."""
-    rates = rollups.region_rate(_cells(spark, base_dir), RATE_SCALE)
+    rates = rollups.region_rate(_yearly_cells(spark, base_dir), RATE_SCALE)
     return jobs.save_and_reload(spark, rates, job_folder(spark, "region_rate_by_region", base_dir), "region")
 
 
@@ -389,6 +394,45 @@ def audit_inputs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.save_and_reload(spark, report, job_folder(spark, "input_audit", base_dir))
 
 
+def _report_job(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
+    inputs = _inputs(spark, base_dir)
+    jobs.check_indicators(inputs)
+    return jobs.save_and_reload(spark, build(inputs), job_folder(spark, name, base_dir))
+
+
+def area_map_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored table behind a world map: the latest rate of every listed area."""
+    return _report_job(spark, base_dir, "area_map", reports.area_map)
+
+
+def area_trends_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored table of how fast each area's rate rises or falls, per series."""
+    return _report_job(spark, base_dir, "area_trends", reports.area_trends)
+
+
+def lost_areas_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored table of the area codes that never reach the panel, with the cause."""
+    return _report_job(spark, base_dir, "lost_areas", reports.lost_areas)
+
+
+def peer_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored comparison of every area's latest rate with that of areas of nearly the same size."""
+    return _report_job(spark, base_dir, "peer_comparison", reports.peer_comparison)
+
+
+def rate_vintages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored regional rate table as it stood at the end of each year of arrival."""
+    return _report_job(spark, base_dir, "rate_vintages", reports.rate_vintages)
+
+
+def reconcile_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored comparison of supplied totals with their parts; the differing rows are stored on their own as well."""
+    folder = job_folder(spark, "reconciled_totals", base_dir)
+    compared = jobs.save_and_reload(spark, reports.reconciled_totals(_inputs(spark, base_dir)), f"{folder}/all")
+    store.write_table(compared.where("difference <> 0"), f"{folder}/differing")
+    return compared
+
+
 # ---------------------------------------------------------------------------
 # single operators over the raw tables
 
@@ -554,7 +598,7 @@ def join_natural_full(spark: SparkSession, base_dir: str) -> DataFrame:
         .distinct()
         .withColumn("in_extract", F.lit(True))
     )
-    joined = join_null_safe(pairs, codes.select("name", "code", "region", "m49_code"), ["name", "code"], "full")
+    joined = join_null_safe(pairs, codes.select("name", "code", "region", "m49_code"), how="full")
     return joined.select("name", "code", "region", "m49_code", F.coalesce("in_extract", F.lit(False)).alias("in_extract"))
 
 
@@ -570,7 +614,7 @@ def join_full(spark: SparkSession, base_dir: str) -> DataFrame:
     Both sides come from the same panel, so every region has totals and
     denominators; the outer join is computed in one pass.
     """
-    cells = _cells(spark, base_dir)
+    cells = _yearly_cells(spark, base_dir)
     return rollups.totals_with_denominators(cells, ["year", "region"], "region").select(
         "year", "region", "total", "population", "area"
     )
@@ -578,7 +622,7 @@ def join_full(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def join_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-name yearly totals with every denominator of that display name (shared names fan out)."""
-    cells = _cells(spark, base_dir)
+    cells = _yearly_cells(spark, base_dir)
     return rollups.name_totals_with_denominators(cells, ["entity", "year"], areas=_areas(spark, base_dir)).select(
         "entity", "year", "total", "region", "population", "area"
     )

@@ -23,6 +23,7 @@ from panelrates.operators.chartdata import (
     panel_numbers,
 )
 from panelrates.plans import rollups
+from panelrates.sources.store import materialize
 
 
 def region_rate_chart(cells: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
@@ -53,11 +54,12 @@ def region_series_bars(cells: DataFrame, regions: Sequence[str], scale: float =
 
 
 def entity_lines(rates: DataFrame) -> DataFrame:
-    """Per-area rate lines, one panel per series, from per-area rate rows."""
-    numbered = panel_numbers(rates, "series")
-    return line_series(numbered, ["entity", "series", "region", "panel"]).select(
-        "entity", "series", "region", "panel", "points"
-    )
+    """Per-area rate lines, one panel per series, from per-area rate rows.
+
+    The lines are stored before their panels are numbered, which reads them twice.
+    """
+    lines = materialize(line_series(rates, ["entity", "series", "region"]))
+    return panel_numbers(lines, "series").select("entity", "series", "region", "panel", "points")
 
 
 def region_entity_lines(cells: DataFrame, regions: Sequence[str], scale: float = RATE_SCALE) -> DataFrame:
@@ -69,7 +71,7 @@ def cohort_highlight(
     cells: DataFrame, ids: Sequence[int], focus: str, scale: float = RATE_SCALE
 ) -> DataFrame:
     """Cohort rates with one area highlighted among grey peers, one panel per series."""
-    rates = clip_domain(rollups.cohort_rate(cells, ids, scale).select("entity", "year", "series", "rate"))
+    rates = materialize(clip_domain(rollups.cohort_rate(cells, ids, scale).select("entity", "year", "series", "rate")))
     numbered = panel_numbers(rates, "series")
     coloured = highlight_colours(numbered, "entity", focus, FOCUS_COLOUR, PEER_COLOUR)
     return coloured.select(
@@ -81,8 +83,3 @@ def cohort_series_lines(cells: DataFrame, ids: Sequence[int], pattern: str, scal
     """Cohort rate lines of the series matching one pattern (all years)."""
     rates = rollups.cohort_series_rate(cells, ids, [pattern], scale).drop("pattern")
     return entity_lines(rates)
-
-
-def tag_rows(df: DataFrame, **literals) -> DataFrame:
-    """Add constant columns (for example the chart a row belongs to)."""
-    return df.select(*[F.lit(v).alias(k) for k, v in literals.items()], "*")

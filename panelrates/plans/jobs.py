@@ -59,8 +59,8 @@ def dimension_of(inputs: Inputs) -> DataFrame:
     return panel.build_dimension(inputs.indicators, inputs.codes)
 
 
-def cells_of(inputs: Inputs) -> DataFrame:
-    return panel.panel_cells(panel.clean_observations(inputs.counts), dimension_of(inputs))
+def cells_of(inputs: Inputs, by: Sequence[str] = panel.CELL_KEYS) -> DataFrame:
+    return panel.panel_cells(panel.clean_observations(inputs.counts), dimension_of(inputs), by=by)
 
 
 def store_cells(spark: SparkSession, inputs: Inputs, path: str) -> DataFrame:
@@ -297,87 +297,63 @@ def run_all_charts(
 # input audit
 
 
-def _check(name: str, n):
-    return F.struct(F.lit(name).alias("check"), n.cast("long").alias("n"))
+def _copies(df: DataFrame) -> DataFrame:
+    """Each distinct row once, with the number of its copies as ``__n``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("__n")))
+
+
+def _checks(table: str, totals: DataFrame) -> DataFrame:
+    """One row per column of a one-row table of totals."""
+    rows = [F.struct(F.lit(c).alias("check"), F.coalesce(c, F.lit(0)).cast("long").alias("n")) for c in totals.columns]
+    return totals.select(F.inline(F.array(*rows))).select(F.lit(table).alias("table_name"), "check", "n")
 
 
 def audit_report(inputs: Inputs, series_labels=SERIES_LABELS, indicator_labels=INDICATOR_LABELS) -> DataFrame:
     """Data-quality counts of the three inputs, one row per (table_name, check).
 
-    Each table is read in one aggregation pass (plus a distinct count for
-    repeated rows, which needs a shuffle of its own).
+    Each table is read once and grouped by all its columns; every check then
+    counts distinct rows or adds up their copies.
     """
     counts, codes, indicators = inputs.counts, inputs.codes, inputs.indicators
-    known_area = join_null_safe(
-        counts.select("iso_country"), codes.select(F.col("m49_code").alias("__m")).distinct(), "iso_country", "left_semi", "__m"
-    )
-    count_checks = counts.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(~in_list("series", list(series_labels)), 1).otherwise(0)).alias("unmapped_series"),
-        F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).alias("null_value"),
-        F.sum(F.when(F.col("value") < 0, 1).otherwise(0)).alias("negative_value"),
+    known_areas = codes.select("m49_code").distinct().withColumn("__known", F.lit(True))
+    threat = join_null_safe(_copies(counts), known_areas, "iso_country", "left", "m49_code").agg(
+        F.sum("__n").alias("rows"),
+        F.sum(F.col("__n") - 1).alias("repeated_rows"),
+        _rows_where(~in_list("series", list(series_labels))).alias("unmapped_series"),
+        _rows_where(F.col("value").isNull()).alias("null_value"),
+        _rows_where(F.col("value") < 0).alias("negative_value"),
+        _rows_where(F.col("__known").isNull()).alias("unknown_area"),
     )
-    distinct_counts = counts.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    known_rows = known_area.agg(F.count(F.lit(1)).alias("known"))
-    tc = count_checks.crossJoin(distinct_counts).crossJoin(known_rows)
-    threat = tc.select(
-        F.inline(
-            F.array(
-                _check("rows", F.col("rows")),
-                _check("repeated_rows", F.col("rows") - F.col("distinct_rows")),
-                _check("unmapped_series", F.col("unmapped_series")),
-                _check("null_value", F.col("null_value")),
-                _check("negative_value", F.col("negative_value")),
-                _check("unknown_area", F.col("rows") - F.col("known")),
-            )
-        )
-    ).select(F.lit("threat_counts").alias("table_name"), "check", "n")
 
     used = in_list("series_name", list(indicator_labels))
     value = parse_decimal_comma("yr2020")
-    known_code = join_null_safe(
-        indicators.select("country_code"), codes.select(F.col("code").alias("__c")).distinct(), "country_code", "left_semi", "__c"
-    )
-    ind_checks = indicators.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(used & value.isNull(), 1).otherwise(0)).alias("bad_2020"),
-    )
-    ind_distinct = indicators.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    ind_known = known_code.where(F.col("country_code").isNotNull()).agg(F.count(F.lit(1)).alias("known"))
-    conflicts = (
-        indicators.where(used)
-        .select("country_name", "country_code", "series_name", value.alias("v"))
-        .where(F.col("v").isNotNull())
+    known_codes = codes.where(F.col("code").isNotNull()).select("code").distinct().withColumn("__known", F.lit(True))
+    sums = ["rows", "repeated_rows", "unknown_code", "bad_2020"]
+    per_value = (
+        join_null_safe(_copies(indicators), known_codes, "country_code", "left", "code")
         .groupBy("country_name", "country_code", "series_name")
-        .agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-        .where(F.col("lo") != F.col("hi"))
-        .agg(F.count(F.lit(1)).alias("conflicting"))
-    )
-    ic = ind_checks.crossJoin(ind_distinct).crossJoin(ind_known).crossJoin(conflicts)
-    indicator = ic.select(
-        F.inline(
-            F.array(
-                _check("rows", F.col("rows")),
-                _check("repeated_rows", F.col("rows") - F.col("distinct_rows")),
-                _check("unknown_code", F.col("rows") - F.col("known")),
-                _check("bad_2020", F.col("bad_2020")),
-                _check("conflicting_2020", F.col("conflicting")),
-            )
+        .agg(
+            F.sum("__n").alias("rows"),
+            F.sum(F.col("__n") - 1).alias("repeated_rows"),
+            _rows_where(F.col("__known").isNull()).alias("unknown_code"),
+            _rows_where(used & value.isNull()).alias("bad_2020"),
+            F.min(F.when(used, value)).alias("lo"),
+            F.max(F.when(used, value)).alias("hi"),
         )
-    ).select(F.lit("country_indicators").alias("table_name"), "check", "n")
+    )
+    indicator = per_value.agg(
+        *[F.sum(c).alias(c) for c in sums], F.count(F.when(F.col("lo") != F.col("hi"), 1)).alias("conflicting_2020")
+    )
 
-    code_checks = codes.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("code").alias("codes"),
-        F.max(F.when(F.col("code").isNull(), 1).otherwise(0)).alias("null_code"),
+    code = codes.groupBy("code").agg(F.count(F.lit(1)).alias("__n")).agg(
+        F.sum("__n").alias("rows"), F.sum(F.col("__n") - 1).alias("repeated_code")
     )
-    code = code_checks.select(
-        F.inline(
-            F.array(
-                _check("rows", F.col("rows")),
-                _check("repeated_code", F.col("rows") - F.col("codes") - F.col("null_code")),
-            )
-        )
-    ).select(F.lit("country_codes").alias("table_name"), "check", "n")
-    return threat.unionByName(indicator).unionByName(code).select(
-        "table_name", "check", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
+    return (
+        _checks("threat_counts", threat)
+        .unionByName(_checks("country_indicators", indicator))
+        .unionByName(_checks("country_codes", code))
     )

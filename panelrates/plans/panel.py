@@ -14,31 +14,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrates.functions.expressions import contains_text, parse_decimal_comma, recode
 from panelrates.functions.labels import INDICATOR_LABELS, MEASURES, SERIES_LABELS, TOTAL_PATTERN
 from panelrates.operators.aggregates import pivot_checked
 from panelrates.operators.joins import join_null_safe, semi_join
-from panelrates.operators.tables import rename_positional, select_range
+from panelrates.operators.tables import rename_positional
 from panelrates.sources.schemas import OBSERVATION_NAMES
 
+CELL_KEYS = ["entity_id", "entity", "year", "series"]
+# For answers over all series together.
+YEARLY_KEYS = ["entity_id", "entity", "year"]
 OBSERVATION_COLUMNS = ["entity_id", "entity", "year", "series", "value"]
 DIMENSION_COLUMNS = ["name", "code", "population", "area", "density", "region", "entity_id"]
 PANEL_COLUMNS = OBSERVATION_COLUMNS + ["name", "code", "population", "area", "density", "region"]
 
 
-def clean_observations(counts: DataFrame, series_labels: Mapping[str, str] = SERIES_LABELS) -> DataFrame:
+def clean_observations(
+    counts: DataFrame, series_labels: Mapping[str, str] = SERIES_LABELS, extra: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Rename by position, keep the code-to-value columns and recode the series.
 
     One row per raw row; nothing is filtered and repeats stay repeated.
-    Labels that are not exactly one of the known ones become NULL.
+    Labels that are not exactly one of the known ones become NULL.  ``extra``
+    adds columns computed from the renamed ones.
     """
     renamed = rename_positional(counts, OBSERVATION_NAMES)
-    return select_range(renamed, "entity_id", "value").withColumn("series", recode("series", series_labels))
+    kept = renamed.select(*OBSERVATION_COLUMNS, *[c.alias(name) for name, c in (extra or {}).items()])
+    return kept.withColumn("series", recode("series", series_labels))
 
 
 def indicator_values(indicators: DataFrame, indicator_labels: Mapping[str, str] = INDICATOR_LABELS) -> DataFrame:
@@ -127,9 +134,14 @@ def panel_rejects(observations: DataFrame, dimension: DataFrame, total_pattern:
     return joined.where(~_kept("series", total_pattern)).select(*OBSERVATION_COLUMNS, reason.alias("reason"))
 
 
-def observation_cells(observations: DataFrame) -> DataFrame:
-    """Counts combined per (entity_id, entity, year, series), keeping what strict sums need."""
-    return observations.groupBy("entity_id", "entity", "year", "series").agg(
+def without_totals(observations: DataFrame, total_pattern: str = TOTAL_PATTERN) -> DataFrame:
+    """The counts that aren't provider-supplied totals; rows with a NULL series stay."""
+    return observations.where(~contains_text("series", total_pattern))
+
+
+def observation_cells(observations: DataFrame, by: Sequence[str] = CELL_KEYS) -> DataFrame:
+    """Counts combined per group of ``by``, keeping what strict sums need."""
+    return observations.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("value").alias("n_values"),
         F.sum("value").alias("value_sum"),
@@ -143,16 +155,22 @@ def joined_cells(observations: DataFrame, dimension: DataFrame, total_pattern: s
     )
 
 
-def panel_cells(observations: DataFrame, dimension: DataFrame, total_pattern: str = TOTAL_PATTERN) -> DataFrame:
-    """The enriched panel pre-aggregated to one row per area code, name, year and series.
+def with_measures(cells: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Attach area measures and region to grouped counts, and keep those with a population."""
+    return _join_dimension(cells, dimension).where(F.col("population").isNotNull())
+
+
+def panel_cells(
+    observations: DataFrame, dimension: DataFrame, total_pattern: str = TOTAL_PATTERN, by: Sequence[str] = CELL_KEYS
+) -> DataFrame:
+    """The enriched panel pre-aggregated to one row per area code, name, year and series (or other keys ``by``).
 
-    Columns: entity_id, entity, year, series, n_rows, n_values, value_sum,
-    name, code, population, area, density, region.  Summing ``n_rows``
-    reproduces the panel's row counts, and ``combine_strict_sums`` finishes
-    strict sums, so every rollup of the panel can start here.
+    Columns: the keys, n_rows, n_values, value_sum, name, code, population,
+    area, density, region.  Summing ``n_rows`` reproduces the panel's row
+    counts, and ``combine_strict_sums`` finishes strict sums, so every rollup
+    of the panel can start here.
     """
-    cells = observation_cells(observations)
-    return _join_dimension(cells, dimension).where(_kept("series", total_pattern))
+    return with_measures(observation_cells(without_totals(observations, total_pattern), by), dimension)
 
 
 def reporting_areas(observations: DataFrame, dimension: DataFrame, total_pattern: str = TOTAL_PATTERN) -> DataFrame:
@@ -161,5 +179,4 @@ def reporting_areas(observations: DataFrame, dimension: DataFrame, total_pattern
     For answers about areas: the counts are cut down to distinct pairs before
     they meet the dimension, so no year, series or value is moved.
     """
-    pairs = observations.where(~contains_text("series", total_pattern)).select("entity_id", "entity").distinct()
-    return _join_dimension(pairs, dimension).where(F.col("population").isNotNull())
+    return with_measures(without_totals(observations, total_pattern).select("entity_id", "entity").distinct(), dimension)

@@ -480,7 +480,106 @@ JOIN (SELECT region, count(DISTINCT entity_id) AS n_areas FROM panel GROUP BY re
   ON r.region IS NOT DISTINCT FROM i.region"""
 )
 
+AREA_MAP_SQL = f"""
+WITH {PANEL_CTES},
+yearly AS (SELECT entity_id, year, {_strict('value')} AS total FROM panel GROUP BY entity_id, year),
+latest AS (SELECT * FROM yearly QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY year DESC) = 1)
+SELECT c.m49_code, c.name, c.code, c.region, l.year, CAST(l.total AS BIGINT) AS total, w.area,
+  1e5 * l.total / NULLIF(w.area, 0) AS rate
+FROM country_codes c
+LEFT JOIN wide w ON w.country_name = c.name AND w.country_code = c.code
+LEFT JOIN latest l ON l.entity_id = c.m49_code"""
+
+AREA_TRENDS_SQL = f"""
+WITH {PANEL_CTES},
+yearly AS (
+  SELECT entity_id, series, year, 1e5 * {_strict('value')} / NULLIF(max(area), 0) AS rate
+  FROM panel GROUP BY entity_id, series, year)
+SELECT entity_id, series, count(rate) AS n_years,
+  min(year) FILTER (WHERE rate IS NOT NULL) AS first_year, max(year) FILTER (WHERE rate IS NOT NULL) AS last_year,
+  CASE WHEN count(rate) > 1 THEN regr_slope(rate, year) END AS slope
+FROM yearly GROUP BY entity_id, series"""
+
+LOST_AREAS_SQL = f"""
+WITH {PANEL_CTES},
+lost AS (
+  SELECT iso_country AS entity_id, count(*) AS n_rows FROM threat_counts
+  WHERE NOT EXISTS (SELECT 1 FROM dim d WHERE d.entity_id = iso_country AND d.population IS NOT NULL)
+  GROUP BY iso_country),
+causes AS (
+  SELECT l.entity_id, c.name, c.code, c.region, l.n_rows, CASE
+    WHEN c.m49_code IS NULL THEN 'unlisted'
+    WHEN NOT EXISTS (SELECT 1 FROM country_indicators i WHERE i.country_code = c.code) THEN 'not_in_extract'
+    WHEN NOT EXISTS (SELECT 1 FROM country_indicators i WHERE i.country_code = c.code AND i.country_name = c.name) THEN 'name_differs'
+    ELSE 'no_population' END AS reason
+  FROM lost l LEFT JOIN country_codes c ON c.m49_code = l.entity_id)
+SELECT entity_id, name, code, region, reason,
+  CASE WHEN reason = 'name_differs'
+    THEN (SELECT min(country_name) FROM country_indicators i WHERE i.country_code = causes.code) END AS extract_name,
+  n_rows
+FROM causes"""
+
+PEER_COMPARISON_SQL = f"""
+WITH {PANEL_CTES},
+areas AS (
+  SELECT entity_id, max(region) AS region, year, {_strict('value')} AS total, max(area) AS area
+  FROM panel WHERE year = (SELECT max(year) FROM panel)
+  GROUP BY entity_id, year HAVING count(value) = count(*) AND max(area) > 0)
+SELECT a.entity_id, a.region, a.year, CAST(a.total AS BIGINT) AS total, a.area, 1e5 * a.total / a.area AS rate,
+  count(p.entity_id) AS peers, 1e5 * sum(p.total) / sum(p.area) AS peer_rate
+FROM areas a LEFT JOIN areas p ON p.entity_id <> a.entity_id
+  AND 19 * CAST(a.area AS DECIMAL(24,8)) < 20 * CAST(p.area AS DECIMAL(24,8))
+  AND 20 * CAST(p.area AS DECIMAL(24,8)) < 21 * CAST(a.area AS DECIMAL(24,8))
+GROUP BY a.entity_id, a.region, a.year, a.total, a.area"""
+
+RATE_VINTAGES_SQL = f"""
+WITH {PANEL_CTES},
+arrivals AS (
+  SELECT year(t.loaded_at) AS arrived, t.country AS entity, t.year, t.value, d.region, d.population, d.area
+  FROM threat_counts t JOIN dim d ON d.entity_id = t.iso_country
+  WHERE d.population IS NOT NULL AND t.series IS DISTINCT FROM 'Threatened taxa: Total (count)'),
+vintages AS (
+  SELECT CAST(unnest(generate_series(min(year(loaded_at)), max(year(loaded_at)))) AS INTEGER) AS as_of FROM threat_counts),
+known AS (SELECT * FROM vintages JOIN arrivals ON arrived <= as_of),
+totals AS (SELECT as_of, year, region, {_strict('value')} AS total FROM known GROUP BY as_of, year, region),
+measures AS (
+  SELECT as_of, region, {_strict('population')} AS population, {_strict('area')} AS area
+  FROM (SELECT DISTINCT as_of, region, entity, population, area FROM known) GROUP BY as_of, region)
+SELECT t.as_of, t.year, t.region, CAST(t.total AS BIGINT) AS total, m.population, m.area,
+  1e5 * t.total / NULLIF(m.area, 0) AS rate
+FROM totals t JOIN measures m ON m.as_of = t.as_of AND m.region IS NOT DISTINCT FROM t.region"""
+
+
+def _part(label: str) -> str:
+    own = f"FILTER (WHERE series = '{label}')"
+    return f"CAST(CASE WHEN count(*) {own} = count(value) {own} THEN sum(value) {own} END AS BIGINT)"
+
+
+RECONCILE_TOTALS_SQL = f"""
+WITH parts AS (
+  SELECT iso_country AS entity_id, year, {_part('Vertebrates')} AS vertebrates, {_part('Invertebrates')} AS invertebrates,
+    {_part('Plants')} AS plants, {_part('Total')} AS supplied_total
+  FROM (SELECT DISTINCT * REPLACE ({_SERIES} AS series), series AS label FROM threat_counts)
+  WHERE series IS NOT NULL
+  GROUP BY iso_country, year)
+SELECT *, vertebrates + invertebrates + plants AS computed_total,
+  supplied_total - (vertebrates + invertebrates + plants) AS difference
+FROM parts"""
+
+CURRENT_COUNTS_SQL = """
+WITH latest AS (
+  SELECT *, max(loaded_at) OVER (PARTITION BY iso_country, year, series, source) AS newest FROM threat_counts)
+SELECT iso_country, year, series, source, max(value) FILTER (WHERE loaded_at = newest) AS value,
+  newest AS loaded_at, count(*) AS deliveries
+FROM latest GROUP BY iso_country, year, series, source, newest"""
+
 SQL_BY_QUERY: dict[str, str] = {
+    "area_map_job": AREA_MAP_SQL,
+    "area_trends_job": AREA_TRENDS_SQL,
+    "lost_areas_job": LOST_AREAS_SQL,
+    "peer_comparison_job": PEER_COMPARISON_SQL,
+    "rate_vintages_job": RATE_VINTAGES_SQL,
+    "reconcile_totals_job": RECONCILE_TOTALS_SQL,
     "reporting_areas_by_region": REPORTING_AREAS_BY_REGION_SQL,
     "clean_observations": CLEAN_OBSERVATIONS_SQL,
     "build_dimension": BUILD_DIMENSION_SQL,

@@ -46,11 +46,6 @@ def normalize_headers(raw: Sequence[str]) -> list[str]:
     return out
 
 
-def with_normalized_headers(df: DataFrame) -> DataFrame:
-    """Rename every column of a table to its normalised header."""
-    return df.toDF(*normalize_headers(df.columns))
-
-
 def header_table(spark: SparkSession, df: DataFrame) -> DataFrame:
     """The renaming applied to a table's headers: position, raw header and new name.
 
