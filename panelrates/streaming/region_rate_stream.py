@@ -1,135 +1,33 @@
 """Keep the regional rate table current while counts arrive as a stream.
 
-Counts are read with Structured Streaming from a folder that receives new
-Parquet files as they arrive; the code list and the indicator extract are
-static.  Each count is enriched against the static area dimension and
-aggregated into a state of one row per (year, region, display name,
-population, area) with row, value and sum counters, so that strict sums and
-the reporting-area denominators can both be finished from it.
-
-No watermark is set: counts arrive years after their reference year and must
-still count in it, so the state is kept for every group.  It grows with the
-number of areas and years, not with the number of count rows.
-
-The query runs in update mode: a micro-batch emits only the groups its rows
-changed, with their new totals, and writes them to a versioned state table as
-the version named by the batch number, committed last (see
-``panelrates.sources.store``).  Writing costs what the batch changed, not the
-size of the state.  A reader takes each group's row from its newest committed
-version; every ``compact_every`` batches a full snapshot is stored as a base,
-so a read covers the newest base and the later changes only.  Source
-offsets and aggregation state live in the checkpoint folder:
-a stopped query restarted on the same checkpoint redoes the unfinished batch
-under the same number (overwriting its partial version) and continues,
-neither losing nor double counting rows.
+The stream only groups the counts by area code, display name and year.  Area
+measures and regions are attached when the table is read, to one row per group,
+so a change of the code list or the indicators shows at once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelrates.functions.labels import RATE_SCALE
 from panelrates.plans import panel, rollups
-from panelrates.sources import store
-from panelrates.sources.schemas import THREAT_COUNTS
-
-STATE_KEYS = ["year", "region", "entity", "population", "area"]
-
-# Batches between two stored full snapshots of the state.
-COMPACT_EVERY = 20
-
-
-def count_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Counts arriving as Parquet files in ``source_dir`` (oldest files first)."""
-    reader = spark.readStream.schema(THREAT_COUNTS).option("recursiveFileLookup", True)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
-
-
-def rate_state(counts: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Streaming aggregate of the enriched counts, per year, region, area name and measures."""
-    enriched = panel.enrich_panel(panel.clean_observations(counts), dimension)
-    return enriched.groupBy(*STATE_KEYS).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("value").alias("n_values"),
-        F.sum("value").alias("value_sum"),
-    )
-
-
-def _changes(state_path: str) -> str:
-    return f"{state_path}/changes"
+from panelrates.streaming import running_groups
 
 
-def _bases(state_path: str) -> str:
-    return f"{state_path}/base"
-
-
-def _changed_groups_writer(state_path: str, compact_every: int | None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        store.write_version(batch, _changes(state_path), batch_id)
-        store.commit_version(spark, _changes(state_path), batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            snapshot = current_state(spark, state_path)
-            store.write_version(snapshot, _bases(state_path), batch_id)
-            store.commit_version(spark, _bases(state_path), batch_id)
-
-    return write
+def yearly_counts(counts: DataFrame) -> DataFrame:
+    """What strict sums need of the counts per area code, display name and year."""
+    return panel.observation_cells(panel.without_totals(panel.clean_observations(counts)), panel.YEARLY_KEYS)
 
 
 def start_region_rate_stream(
-    spark: SparkSession,
-    source_dir: str,
-    dimension: DataFrame,
-    checkpoint_dir: str,
-    state_path: str,
-    files_per_trigger: int | None = None,
-    available_now: bool = True,
-    compact_every: int | None = COMPACT_EVERY,
+    spark: SparkSession, source_dir: str, folder: str, files_per_trigger: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the streaming aggregation; with ``available_now`` it stops once caught up.
-
-    Every ``compact_every`` batches the whole current state is also stored
-    as a base version, so readers need the newest base plus the changes
-    written after it, not every change since the start.
-    """
-    state = rate_state(count_stream(spark, source_dir, files_per_trigger), dimension)
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_changed_groups_writer(state_path, compact_every))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def current_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """Each group's totals from the newest committed base or batch that changed it.
-
-    Only changes written after the newest base are read (the version filter
-    prunes the older partitions from the scan).
-    """
-    changes = store.read_committed(spark, _changes(state_path))
-    base_version = store.latest_version(spark, _bases(state_path))
-    if base_version is not None:
-        base = store.read_version(spark, _bases(state_path), base_version)
-        changes = changes.where(F.col(store.VERSION) > F.lit(base_version)).unionByName(
-            base.withColumn(store.VERSION, F.lit(base_version).cast("long"))
-        )
-    newest = changes.groupBy(*STATE_KEYS).agg(
-        F.max_by(F.struct("n_rows", "n_values", "value_sum"), F.col(store.VERSION)).alias("__s")
-    )
-    return newest.select(*STATE_KEYS, "__s.n_rows", "__s.n_values", "__s.value_sum")
-
-
-def region_rate_from_state(state: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
-    """The regional rate table finished from the aggregation state."""
-    return rollups.region_rate(state, scale)
+    """Start taking the counts that arrive in ``source_dir`` into the totals kept in ``folder``."""
+    return running_groups.start(spark, source_dir, yearly_counts, folder, files_per_trigger, available_now)
 
 
-def read_region_rate(spark: SparkSession, state_path: str, scale: float = RATE_SCALE) -> DataFrame:
+def read_region_rate(spark: SparkSession, folder: str, dimension: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
     """The current regional rate table of a running or finished stream."""
-    return region_rate_from_state(current_state(spark, state_path), scale)
+    cells = running_groups.read(spark, yearly_counts, panel.YEARLY_KEYS, folder)
+    return rollups.region_rate(panel.with_measures(cells, dimension), scale)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 from datetime import datetime, timezone
 
 import pytest
 
 from panelrates.plans import jobs, panel, rollups
+from panelrates.plans.sql_equivalents import CURRENT_COUNTS_SQL
 from panelrates.sources import store
 from panelrates.sources.readers import Inputs, read_inputs
+from panelrates.streaming.current_counts_stream import read_current_counts, start_current_counts_stream
 from panelrates.streaming.region_rate_stream import read_region_rate, start_region_rate_stream
-from tests.compare import same_rows
+from tests.compare import duckdb_rows, same_rows
 from tests.golden import INDICATORS, POP, golden_inputs
 
 
@@ -84,30 +85,34 @@ def test_late_counts_update_equals_full_rates_and_is_idempotent(spark, folder, s
     assert same_rows(twice, full)[0]
 
 
-@pytest.mark.parametrize("compact_every", [2, 100])
-def test_stream_restart_neither_loses_nor_doubles(spark, folder, odd_dir, compact_every):
+def _streamed_with_a_stop(spark, counts, folder, start):
+    """Run a stream over the early arrivals, then start it anew after the late ones have come."""
     from pyspark.sql import functions as F
 
+    for part, arrived in (("a", F.year("loaded_at") < 2012), ("b", F.year("loaded_at") >= 2012)):
+        counts.where(arrived).repartition(2).write.parquet(f"{folder}/in/{part}")
+        start(spark, f"{folder}/in", f"{folder}/state", files_per_trigger=1).awaitTermination()
+
+
+def test_stream_restart_neither_loses_nor_doubles(spark, folder, odd_dir):
     inputs = read_inputs(spark, odd_dir)
-    early = inputs.counts.where(F.year("loaded_at") < 2012)
-    late = inputs.counts.where(F.year("loaded_at") >= 2012)
-    early.repartition(2).write.parquet(f"{folder}/in/a")
-    dim = jobs.dimension_of(inputs)
-    q = start_region_rate_stream(
-        spark, f"{folder}/in", dim, f"{folder}/cp", f"{folder}/state", files_per_trigger=1, compact_every=compact_every
-    )
-    q.awaitTermination()
-    late.repartition(2).write.parquet(f"{folder}/in/b")
-    q = start_region_rate_stream(
-        spark, f"{folder}/in", dim, f"{folder}/cp", f"{folder}/state", files_per_trigger=1, compact_every=compact_every
-    )
-    q.awaitTermination()
-    got = _rows(read_region_rate(spark, f"{folder}/state"))
+    _streamed_with_a_stop(spark, inputs.counts, folder, start_region_rate_stream)
+    got = _rows(read_region_rate(spark, f"{folder}/state", jobs.dimension_of(inputs)))
     full = _rows(rollups.region_rate(jobs.cells_of(inputs)))
     ok, detail = same_rows(got, full)
     assert ok, detail
-    assert os.path.isdir(f"{folder}/cp")
-    assert (store.latest_version(spark, f"{folder}/state/base") is not None) == (compact_every == 2)
+
+
+def test_current_counts_survive_a_stop(spark, folder, odd_dir):
+    counts = read_inputs(spark, odd_dir).counts
+    _streamed_with_a_stop(spark, counts, folder, start_current_counts_stream)
+    got = _rows(read_current_counts(spark, f"{folder}/state"))
+    ok, detail = same_rows(got, duckdb_rows(odd_dir, CURRENT_COUNTS_SQL)[1])
+    assert ok, detail
+
+
+def test_stream_without_arrivals_reads_as_empty(spark, folder):
+    assert read_current_counts(spark, folder).count() == 0
 
 
 def test_latest_arrival_is_not_lost_to_rounding(spark, folder):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime
 
+import pytest
+
 from panelrates.sources.readers import read_csv
 from panelrates.sources.schemas import THREAT_COUNTS
 
@@ -43,3 +45,40 @@ def test_fields_with_line_breaks_need_multi_line(spark):
     path = _write(spark, rows)
     got = sorted(tuple(r) for r in read_csv(spark, path, THREAT_COUNTS).collect())
     assert got == sorted(rows)
+
+
+def _lines(*lines) -> str:
+    folder = tempfile.mkdtemp(prefix="panelrates-csv-")
+    for part in range(2):
+        with open(f"{folder}/part-{part}.csv", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    return folder
+
+
+def test_a_quoted_missing_marker_is_text(spark):
+    path = _lines('"code","name"', '1,"NA"', '2,NA', '3,"a,NA,b"', '4,"a,""NA"",b"', '5,""', '6,"\ue000NA"', 'NA,"NA "')
+    names = {r.code: r.name for r in read_csv(spark, path, "code bigint, name string", multi_line=False).collect()}
+    assert names == {1: "NA", 2: None, 3: "a,NA,b", 4: 'a,"NA",b', 5: "", 6: "\ue000NA", None: "NA "}
+
+
+def test_types_follow_from_all_values(spark):
+    path = _lines(
+        '"whole","number","text","time","none","mixed"',
+        '1,1,"1",2016-09-26 07:38:44.046505,NA,5',
+        'NA,-2.5e3,"NA",2016-09-26 07:38:44.000000,NA,6',
+        '99999999999,3,"",2017-01-01 00:00:00.000000,NA,six',
+    )
+    got = read_csv(spark, path, multi_line=False)
+    assert [t for _, t in got.dtypes] == ["bigint", "double", "string", "string", "string", "string"]
+    rows = [tuple(r) for r in got.distinct().orderBy("mixed").collect()]
+    assert rows == [
+        (1, 1.0, "1", "2016-09-26 07:38:44.046505", None, "5"),
+        (None, -2500.0, "NA", "2016-09-26 07:38:44.000000", None, "6"),
+        (99999999999, 3.0, "", "2017-01-01 00:00:00.000000", None, "six"),
+    ]
+    assert got.count() == 6
+
+
+def test_another_header_is_an_error(spark):
+    with pytest.raises(ValueError, match="header"):
+        read_csv(spark, _lines('"a","b"', '1,2'), "x int, y int", multi_line=False)
