@@ -7,13 +7,14 @@ import io
 
 import pytest
 
-from panelrates.plans import catalog
+from panelrates.plans import catalog, jobs
 from panelrates.plans.sql_equivalents import SQL_BY_QUERY
+from panelrates.sources.readers import read_inputs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 LAZY = sorted(
     n for n in SQL_BY_QUERY
-    if hasattr(catalog, n) and not n.startswith("chart_") and n not in {
+    if hasattr(catalog, n) and not n.startswith("chart_") and not n.endswith("_job") and n not in {
         "run_all_charts", "build_panel_job", "incremental_panel_build", "write_result",
         "audit_inputs_job", "panel_rejects",
     }
@@ -44,6 +45,11 @@ def test_flagship_reads_only_needed_columns_and_has_no_single_partition(spark, s
     assert text.count("threat_counts.parquet") == 1
 
 
+def test_audit_reads_each_table_once(spark, sf0001):
+    text = plan_text(jobs.audit_report(read_inputs(spark, sf0001)))
+    assert text.count("threat_counts.parquet") == text.count("country_indicators.parquet") == 1
+
+
 def test_filters_reach_the_scan(spark, sf0001):
     text = plan_text(catalog.filter_in(spark, sf0001))
     assert "In(iso_country, [1000,1001,1002,1003,1004,7])" in text
