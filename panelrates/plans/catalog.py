@@ -290,13 +290,15 @@ def chart_region_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     return charts.region_entity_lines(_cells(spark, base_dir), CHOSEN_REGIONS, RATE_SCALE)
 
 
-def _chart_job(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
-    return jobs.run_chart(spark, _inputs(spark, base_dir), build, job_folder(spark, name, base_dir))
+def _chart_job(spark: SparkSession, base_dir: str, name: str, build, by=panel.CELL_KEYS) -> DataFrame:
+    return jobs.run_chart(spark, _inputs(spark, base_dir), build, job_folder(spark, name, base_dir), by)
 
 
 def chart_region_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored table of the regional rate-over-time chart, from the raw inputs."""
-    return _chart_job(spark, base_dir, "chart_region_rate", lambda c: charts.region_rate_chart(c, RATE_SCALE))
+    return _chart_job(
+        spark, base_dir, "chart_region_rate", lambda c: charts.region_rate_chart(c, RATE_SCALE), panel.YEARLY_KEYS
+    )
 
 
 def chart_region_series_lines(spark: SparkSession, base_dir: str) -> DataFrame:

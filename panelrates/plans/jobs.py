@@ -249,10 +249,12 @@ def chart_builders(
     }
 
 
-def run_chart(spark: SparkSession, inputs: Inputs, build, path: str) -> DataFrame:
+def run_chart(
+    spark: SparkSession, inputs: Inputs, build, path: str, by: Sequence[str] = panel.CELL_KEYS
+) -> DataFrame:
     """Compute one chart table from the raw inputs, store it and return the stored table."""
     check_indicators(inputs)
-    return save_and_reload(spark, build(cells_of(inputs)), path)
+    return save_and_reload(spark, build(cells_of(inputs, by)), path)
 
 
 def run_all_charts(
