@@ -3,8 +3,11 @@
 The most likely segmentation of a word is found letter by letter: the best
 score up to a letter comes from the best score before the piece that ends
 there.  Words with a common beginning share these scores, so the different
-words of a slice of documents are laid out as a trie, level by level, and each
-node is scored once.  The node at which a word ends holds its number of tokens.
+words of a slice of documents form a trie, and each node is scored once.  The
+node at which a word ends holds its number of tokens.  Short words are many and
+are scored level by level, all nodes of a level at once.  Long ones, such as
+whole texts in scripts without spaces, are few and are walked one after the
+other in alphabetical order, each from where it leaves the one before.
 
 The vocabulary is that of a public SentencePiece file.  It lists its pieces in
 order of merging, without probabilities; a piece's probability is taken from
@@ -15,6 +18,7 @@ covers counts one token for each of its bytes.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +30,8 @@ from pyspark.sql import functions as F
 from panelrates.llm import words as W
 
 SLICE_BYTES = 4 << 20
+LONG = 64  # bytes; longer words are walked one by one
+STRETCH = 1 << 18  # bytes of a long word whose pieces are sought at once
 SPACE_MARK = "▁"
 BYTE_SCORE = -30.0
 _codes = np.arange(256)
@@ -34,9 +40,10 @@ SPACE = (_codes == 32) | ((_codes >= 9) & (_codes <= 13))
 
 @dataclass
 class Vocabulary:
-    """Hashes of the pieces by length in bytes, and the score of each."""
+    """Hashes of the pieces by length in bytes, and the score of each; hashes of the beginnings of longer pieces."""
 
     by_length: dict[int, tuple[np.ndarray, np.ndarray]]
+    beginnings: dict[int, np.ndarray]
 
     @classmethod
     def of(cls, pieces: list[str]) -> Vocabulary:
@@ -55,7 +62,11 @@ class Vocabulary:
             hashes = _rolled(text, starts, length)
             order = np.argsort(hashes)
             table[length] = hashes[order], np.array([scores[own[k]] for k in order])
-        return cls(dict(sorted(table.items())))
+        beginnings = {}
+        for length in range(1, max(lengths, default=1)):
+            own = sorted({piece[:length] for piece in scores if len(piece) > length})
+            beginnings[length] = np.sort(_rolled(np.frombuffer(b"".join(own), np.uint8), np.arange(len(own)) * length, length))
+        return cls(dict(sorted(table.items())), beginnings)
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> Vocabulary:
@@ -72,6 +83,30 @@ class Vocabulary:
         place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
         return np.where(known[place] == hashes, score[place], -np.inf)
 
+    def steps(self, text: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, size and score of all pieces and single bytes that start in a stretch of the text, in order of their starts."""
+        at = np.arange(low, high)
+        found = [(at, np.ones(len(at), np.int64), np.full(len(at), BYTE_SCORE))]
+        longest = max(self.by_length, default=0)
+        power, _ = W.powers(longest)
+        total = np.zeros(len(at), np.uint64)
+        for length in range(1, longest + 1):
+            inside = at + length <= len(text)
+            at = at[inside]
+            total = total[inside] + text[at + length - 1] * power[length - 1]
+            hashes = W.mixed(total)
+            if length in self.by_length:
+                score = self.scores(hashes, length)
+                hit = score > -np.inf
+                found.append((at[hit], np.full(hit.sum(), length), score[hit]))
+            if length < longest:
+                known = self.beginnings[length]
+                going = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+                at, total = at[going], total[going]
+        start, size, score = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(start, kind="stable")
+        return start[order], size[order], score[order]
+
 
 def _rolled(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     power, _ = W.powers(length)
@@ -82,9 +117,51 @@ def _rolled(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
 
 
 def count_words(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """Number of tokens of each word.
+    """Number of tokens of each word, a span of bytes."""
+    tokens = np.zeros(len(starts), np.int64)
+    long = ends - starts > LONG
+    for some, count in ((~long, _count_by_level), (long, _count_in_order)):
+        if some.any():
+            tokens[some] = count(text, starts[some], ends[some], vocabulary)
+    return tokens
+
+
+def _count_in_order(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> list[int]:
+    """Tokens of long words, walking their trie depth first.
 
-    A word is a span of bytes.  Level d of the trie has one node for each
+    ``score`` and ``count`` hold the best score and its tokens for every node
+    on the way to the current place.
+    """
+    words = [text[a:b] for a, b in zip(starts, ends)]
+    longest = max(vocabulary.by_length, default=1)
+    tokens = [0] * len(words)
+    score, count = array("d", [0.0]), array("q", [0])
+    before = text[:0]
+    for k in sorted(range(len(words)), key=lambda k: words[k].tobytes()):
+        word = words[k]
+        least = min(len(before), len(word))
+        differs = before[:least] != word[:least]
+        shared = int(differs.argmax()) if differs.any() else least
+        del score[shared + 1 :], count[shared + 1 :]
+        score.extend(array("d", [-np.inf]) * (len(word) - shared))
+        count.extend(array("q", [0]) * (len(word) - shared))
+        # Pieces that start in the shared beginning may end after it.
+        for low in range(max(0, shared - longest), len(word), STRETCH):
+            steps = vocabulary.steps(word, low, min(low + STRETCH, len(word)))
+            for start, size, gain in zip(*(x.tolist() for x in steps)):
+                reached = score[start] + gain
+                if reached > score[start + size]:
+                    score[start + size] = reached
+                    count[start + size] = count[start] + 1
+        tokens[k] = count[len(word)]
+        before = word
+    return tokens
+
+
+def _count_by_level(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Tokens of short words.
+
+    Level d of the trie has one node for each
     different beginning of d bytes; ``node`` holds the node that each word is
     at, and the words that have ended drop out.
     """

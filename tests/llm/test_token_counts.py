@@ -8,6 +8,7 @@ import random
 
 import pyarrow as pa
 
+from panelrates.llm import token_counts
 from panelrates.llm.token_counts import BYTE_SCORE, Vocabulary, count_texts, count_tokens
 
 
@@ -28,11 +29,23 @@ def test_counts_match_a_plain_search():
     scores = {p.encode(): -math.log(k + 2.7) for k, p in enumerate(pieces)}
     texts = [" ".join("".join(rng.choice("abcéx") for _ in range(rng.randint(1, 14))) for _ in range(rng.randint(0, 40))) for _ in range(60)]
     texts += [None, "", " \n ", "a" * 3000, "same same same"]
+    # Long words that share beginnings of all lengths, one being the beginning of another.
+    stem = "".join(rng.choice("abcéx") for _ in range(400))
+    texts += [" ".join(stem[:k] + "".join(rng.choice("abcéx") for _ in range(90)) for k in (0, 1, 70, 200, 399)), stem, stem[:150]]
     words, tokens = count_texts(pa.array(texts), Vocabulary.of(pieces))
     assert list(words) == [len((t or "").split()) for t in texts]
     assert list(tokens) == [sum(best_count(("▁" + w).encode(), scores) for w in (t or "").split()) for t in texts]
 
 
+def test_pieces_across_stretches_of_a_long_word(monkeypatch):
+    vocabulary = Vocabulary.of(["ab", "abc", "cab", "bca", "a"])
+    texts = pa.array(["abcabbcaab" * 50])
+    _, whole = count_texts(texts, vocabulary)
+    monkeypatch.setattr(token_counts, "STRETCH", 7)
+    _, cut = count_texts(texts, vocabulary)
+    assert list(whole) == list(cut)
+
+
 def test_counts_with_a_public_vocabulary(spark):
     from sentencepiece import SentencePieceProcessor
 
