@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -53,6 +52,7 @@ BOILERPLATE = re.compile(
 CONTENT = re.compile(r"(^|[\s_-])(article|body|content|entry|main|post|story|text)([\s_-]|$)", re.I)
 BIAS, NAMED_BOILERPLATE, NAMED_CONTENT, PER_100_CHARS, LINKS = -0.5, -6.0, 2.0, 0.8, -4.0
 NEXT_BLOCK, SAME_PARENT = 0.6, 0.4
+LEAST_FLOW = 1e-9  # less counts as nothing
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*(?:>|$)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -174,7 +174,9 @@ def minimum_cut(leanings: list[float], edges: list[tuple[int, int, float]]) -> l
 
     A node that leans to content pays its leaning if it is cut off, any other
     pays for staying; an edge costs its weight if its ends part.  Flow is sent
-    along shortest open paths until none is left.
+    in phases: one search sets every node's distance from the content side,
+    then all paths along growing distances are filled.  The work of a phase
+    follows the number of blocks, and few phases are needed.
     """
     n = len(leanings)
     supply = [max(x, 0.0) for x in leanings]
@@ -183,32 +185,44 @@ def minimum_cut(leanings: list[float], edges: list[tuple[int, int, float]]) -> l
     for a, b, weight in edges:
         room[a][b] = room[a].get(b, 0.0) + weight
         room[b][a] = room[b].get(a, 0.0) + weight
+    near = [list(r) for r in room]
     while True:
-        before = {k: -1 for k in range(n) if supply[k] > 1e-9}
-        waiting, goal = deque(before), -1
-        while waiting:
-            a = waiting.popleft()
-            if demand[a] > 1e-9:
-                goal = a
-                break
+        reached = [k for k in range(n) if supply[k] > LEAST_FLOW]
+        distance = [-1] * n
+        for a in reached:
+            distance[a] = 0
+        sources = reached.copy()
+        for a in reached:  # grows while it is read
             for b, left in room[a].items():
-                if left > 1e-9 and b not in before:
-                    before[b] = a
-                    waiting.append(b)
-        if goal < 0:
-            return [k in before for k in range(n)]
-        flow, at = demand[goal], goal
-        while before[at] >= 0:
-            flow = min(flow, room[before[at]][at])
-            at = before[at]
-        flow = min(flow, supply[at])
-        supply[at] -= flow
-        demand[goal] -= flow
-        at = goal
-        while before[at] >= 0:
-            room[before[at]][at] -= flow
-            room[at][before[at]] += flow
-            at = before[at]
+                if left > LEAST_FLOW and distance[b] < 0:
+                    distance[b] = distance[a] + 1
+                    reached.append(b)
+        if not any(demand[a] > LEAST_FLOW for a in reached):
+            return [d >= 0 for d in distance]
+        tried = [0] * n  # neighbours of each node that lead nowhere in this phase
+        for source in sources:
+            path = [source]
+            while path and supply[source] > LEAST_FLOW:
+                a = path[-1]
+                if demand[a] > LEAST_FLOW:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(supply[source], demand[a], *(room[x][y] for x, y in steps))
+                    supply[source] -= flow
+                    demand[a] -= flow
+                    for x, y in steps:
+                        room[x][y] -= flow
+                        room[y][x] += flow
+                    path = [source]
+                elif tried[a] == len(near[a]):
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
+                else:
+                    b = near[a][tried[a]]
+                    if room[a][b] > LEAST_FLOW and distance[b] == distance[a] + 1:
+                        path.append(b)
+                    else:
+                        tried[a] += 1
 
 
 def main_text(page: str | None) -> str:

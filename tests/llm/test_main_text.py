@@ -31,6 +31,11 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+def test_page_of_very_many_blocks():
+    page = f"<article><p>{LONG}</p></article><aside><p>Read more</p></aside>" * 10_000
+    assert main_text(page) == "\n".join([LONG] * 10_000)
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(6)
     for _ in range(60):
