@@ -7,8 +7,10 @@ two terminals of a graph.  Blocks that follow one another, and blocks that
 share a parent element, are joined by edges, so that one of them is rarely
 labelled against the others.  The minimum cut is the cheapest labelling.
 
-Elements that never hold article text (scripts, styles, forms, menus and the
-like) don't become blocks at all.
+Elements that never hold article text (scripts, styles, menus and the like)
+don't become blocks at all.  Neither do forms, unless the article stands in one,
+as on pages with a form around everything; such a form loses only its controls
+and their labels.
 """
 
 from __future__ import annotations
@@ -27,7 +29,11 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 # Their content is text up to the end tag, whatever it looks like.
 RAW = frozenset("script style textarea title noscript iframe template xmp".split())
 # Elements that are never part of an article's text.
-DROPPED = frozenset("head script style noscript iframe template form button select textarea svg canvas object nav".split())
+DROPPED = frozenset("head script style noscript iframe template button select textarea svg canvas object nav".split())
+# Within a form these name or extend its controls.
+OF_CONTROLS = frozenset("label legend datalist output".split())
+# What can stand in a page's head. Anything else ends the head, whose end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Elements that stand within a line; all others begin and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
@@ -65,6 +71,7 @@ class Block:
     linked: int  # characters within links
     parent: int
     weight: float  # what the surrounding elements say
+    form: int = 0  # the innermost form around it
 
 
 @dataclass
@@ -72,18 +79,23 @@ class _Reader:
     """Collects the text between block tags, with the elements that are open there."""
 
     blocks: list[Block] = field(default_factory=list)
-    open: list[tuple[str, float, int]] = field(default_factory=list)  # name, weight, number
+    open: list[tuple[str, float, int, bool]] = field(default_factory=list)  # name, weight, number, whether it is dropped
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     dropped: int = 0
     count: int = 0
+    form: int = 0
+    forms: dict[int, int] = field(default_factory=dict)  # each form with the one around it
+    holding: set[int] = field(default_factory=set)  # forms in which an article or main element stands
 
     def text(self, text: str) -> None:
+        if self.open and self.open[-1][0] == "head" and text.strip():
+            self.close({"head"})
         if self.dropped or not text:
             return
         text = html.unescape(text) if "&" in text else text
         self.parts.append(text)
-        if any(name == "a" for name, _, _ in self.open):
+        if any(e[0] == "a" for e in self.open):
             self.linked += len(text.strip())
 
     def finish(self) -> None:
@@ -91,7 +103,7 @@ class _Reader:
         if text:
             around = [e for e in self.open if e[0] not in INLINE]
             parent = around[-2][2] if len(around) > 1 else 0
-            self.blocks.append(Block(text, self.linked, parent, sum(w for _, w, _ in self.open)))
+            self.blocks.append(Block(text, self.linked, parent, sum(e[1] for e in self.open), self.form))
         self.parts, self.linked = [], 0
 
     def close(self, names: frozenset | set, within: frozenset | set = frozenset()) -> None:
@@ -99,15 +111,20 @@ class _Reader:
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] in names:
                 gone = self.open[at:]
-                if any(name not in INLINE for name, _, _ in gone):
+                if any(e[0] not in INLINE for e in gone):
                     self.finish()
-                self.dropped -= sum(name in DROPPED for name, _, _ in gone)
+                self.dropped -= sum(e[3] for e in gone)
+                self.form = next((self.forms[e[2]] for e in gone if e[0] == "form"), self.form)
                 del self.open[at:]
                 return
             if self.open[at][0] in within:
                 return
 
     def start(self, name: str, attributes: str) -> None:
+        if self.open and self.open[-1][0] == "head" and name not in IN_HEAD:
+            if name == "head":
+                return
+            self.close({"head"})
         if name in CLOSES_PARAGRAPH:
             self.close({"p"}, {"article", "aside", "blockquote", "div", "footer", "header", "li", "main", "nav", "section", "td", "th"})
         if name in CLOSED_BY:
@@ -124,8 +141,28 @@ class _Reader:
             named = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
             weight += NAMED_BOILERPLATE * bool(BOILERPLATE.search(named)) or NAMED_CONTENT * bool(CONTENT.search(named))
         self.count += 1
-        self.open.append((name, weight, self.count))
-        self.dropped += name in DROPPED
+        dropped = name in DROPPED or (self.form > 0 and name in OF_CONTROLS)
+        self.open.append((name, weight, self.count, dropped))
+        self.dropped += dropped
+        if name == "form":
+            self.forms[self.count] = self.form
+            self.form = self.count
+        elif name in ("article", "main"):
+            self.holding.add(self.form)
+
+    def article_blocks(self) -> list[Block]:
+        """The blocks outside forms, and those in forms that hold an article element or most of the text that looks like content."""
+        size = dict.fromkeys([0, *self.forms], 0)
+        for block in self.blocks if self.forms else []:
+            size[block.form] += len(block.text) * (leaning(block) > 0)
+        for form, around in reversed(self.forms.items()):
+            size[around] += size[form]
+            if form in self.holding:
+                self.holding.add(around)
+        kept = {0: True}
+        for form, around in self.forms.items():
+            kept[form] = kept[around] and (form in self.holding or 2 * size[form] > size[0])
+        return [block for block in self.blocks if kept[block.form]]
 
 
 def read_blocks(page: str) -> list[Block]:
@@ -148,7 +185,7 @@ def read_blocks(page: str) -> list[Block]:
             reader.close({name})
     reader.text(page[at:])
     reader.finish()
-    return reader.blocks
+    return reader.article_blocks()
 
 
 def leaning(block: Block) -> float:

@@ -20,6 +20,15 @@ LONG = "A paragraph of the article that goes on for a while, as such paragraphs
         (f"<main><p>{LONG}</p><script>var t = '<p>no</p>';</script><style>p{{}}</style><p>{LONG}</main><aside>{LONG}</aside>", f"{LONG}\n{LONG}"),
         (f"<article><p>{LONG}</p><p>Yes.</p><p>{LONG}</p></article><div id=comments><p>{LONG}</p></div>", f"{LONG}\nYes.\n{LONG}"),
         (f"<div class=post><p>{LONG}</p><form><p>{LONG}</p><input></form></div><div class='cookie notice'>{LONG}</div>", LONG),
+        (f"<html><head><title>T</title><meta charset=utf-8><body><article><p>{LONG}</article>", LONG),
+        (f"<head><script>var a;</script><link rel=x><p>{LONG}<p>{LONG}", f"{LONG}\n{LONG}"),
+        (f"<head><title>T</title>\n{LONG}", LONG),
+        (
+            f"<body><form id=page><input type=hidden><div><h1>Title</h1><p>{LONG}</p><label>Your name</label><select><option>A</select>"
+            f"<p>{LONG}</p></div></form><footer>end</footer>",
+            f"Title\n{LONG}\n{LONG}",
+        ),
+        (f"<form><main><p>{LONG}</p><form><p>Find it</p><input></form></main></form><p>{LONG}</p><p>{LONG}</p>", "\n".join([LONG] * 3)),
         ("", ""),
         (None, ""),
         ("<!-- never closed", ""),
