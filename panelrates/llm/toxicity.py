@@ -230,7 +230,10 @@ class Model:
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and other texts have each word and each beginning of a word."""
+    """How many toxic and other texts of a slice have each word and each beginning of a word.
+
+    Strings that no toxic text of the slice has are counted too: toxic texts elsewhere may have them.
+    """
     for batch in batches:
         for part in W.slices(batch, "text", W.SLICE_BYTES):
             found = find_pieces(part.column("text"))
@@ -248,11 +251,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names = [found.text[a:b].tobytes() for a, b in zip(found.starts[some][first], ends[first])]
                 seen.append((names, np.bincount(at[bad], minlength=len(keys)), np.bincount(at[~bad], minlength=len(keys))))
             for names, bad, good in seen:
-                yes = np.flatnonzero(bad)
-                yield pa.record_batch(
-                    [pa.array([names[k] for k in yes], pa.binary()), pa.array(bad[yes]), pa.array(good[yes])],
-                    ["name", "toxic", "other"],
-                )
+                yield pa.record_batch([pa.array(names, pa.binary()), pa.array(bad), pa.array(good)], ["name", "toxic", "other"])
 
 
 def choose_landmarks(labelled: DataFrame, number: int = 40, alike: float = 0.6) -> Landmarks:

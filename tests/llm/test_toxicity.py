@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelrates.llm.toxicity import find_pieces, letters, likeness, remove_toxic, score, train
+from panelrates.llm.toxicity import choose_landmarks, find_pieces, letters, likeness, remove_toxic, score, train
 
 # Made-up insults and harmless words.
 INSULTS = ["grobnik", "snarfle", "tuzzel"]
@@ -56,6 +56,13 @@ def model(spark):
     return train(rows.drop("toxic"), rows.drop("text"))
 
 
+def test_clean_texts_count_wherever_they_lie(spark):
+    rows = [(f"grobnik bridge {k}", True) for k in range(40)] + [(f"bridge {k}", False) for k in range(200)]
+    apart = spark.sparkContext.parallelize(rows, 6)  # the toxic texts fill the first partition
+    names = choose_landmarks(spark.createDataFrame(apart, "text string, toxic boolean")).names
+    assert names and all(b"grobnik".startswith(name) for name in names)
+
+
 def test_held_out_texts(spark, model):
     rows = made_texts(200, 2)
     found = {r["doc_id"]: r["score"] for r in score(spark.createDataFrame(rows, "doc_id int, text string, toxic int"), model).collect()}
