@@ -22,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrates.llm import words as W
@@ -102,6 +103,20 @@ def words_keys(found: W.Words, chosen: np.ndarray) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(chosen), [None, pa.py_buffer(np.ascontiguousarray(pair))]).cast(pa.binary())
 
 
+def _with_words_key(docs: DataFrame, row: Column, text_column: str) -> DataFrame:
+    """``row, words_key`` of every document, the key as in ``signatures``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in W.slices(batch, "_text"):
+                found = W.find_words(part.column("_text"))
+                keys = pc.if_else(pa.array(found.per_text > 0), words_keys(found, np.arange(part.num_rows)), None)
+                yield pa.record_batch([part.column("row"), keys], ["row", "words_key"])
+
+    chosen = docs.select(row.alias("row"), F.col(text_column).alias("_text"))
+    return chosen.mapInArrow(add, chosen.drop("_text").schema.add("words_key", "binary"))
+
+
 def _compare(n: int, threshold: float):
     """Count the verified links of one pair of blocks and join what they connect."""
 
@@ -109,9 +124,8 @@ def _compare(n: int, threshold: float):
         table = table.combine_chunks()
         found = W.find_words(table.column("text").combine_chunks() if table.num_rows else pa.array([], pa.string()))
         keys = table.column("words_key").to_pylist()
-        own = words_keys(found, np.arange(table.num_rows)).to_pylist()
-        # A document id that occurs with several texts brings texts that aren't meant; a repeated row comes twice.
-        rows = list({key: i for i, key in enumerate(keys) if own[i] == key}.values())
+        # A repeated row comes twice.
+        rows = list({key: i for i, key in enumerate(keys)}.values())
         grams, first = W.ngrams(found, n)
         sets = [np.unique(grams[first[i] : first[i + 1]]) for i in rows]
         sizes = np.array([len(s) for s in sets])
@@ -182,14 +196,33 @@ def near_duplicates(
     count as separate documents; a document without an id takes part, and its
     class has the smallest id present.
     """
+    signed, known = _grouped(docs, id_column, text_column, n, threshold, recall)
+    placed = signed.select("id", "words_key").join(known.drop("stays"), "words_key").drop("words_key")
+    alone = signed.where("words_key IS NULL").select(
+        "id",
+        F.col("id").alias("class_id"),
+        F.lit(1).cast("long").alias("copies"),
+        F.lit(0).cast("long").alias("links"),
+        F.col("id").alias("group_id"),
+    )
+    return placed.unionByName(alone).withColumnRenamed("id", id_column)
+
+
+def _grouped(docs: DataFrame, id_column: str, text_column: str, n: int, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:
+    """The signatures, and ``words_key, class_id, copies, links, group_id, stays`` of every class.
+
+    ``stays`` marks one class of each group, that with the smallest id.
+    """
     bands, rows = choose_bands(threshold, recall)
     signed = materialize(signatures(docs, id_column, text_column, n, bands, rows))
     classes = materialize(
         signed.where("words_key IS NOT NULL").groupBy("words_key").agg(F.min("id").alias("class_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     )
     meetings = _meetings(classes)
-    texts = docs.select(F.col(id_column).alias("class_id"), F.col(text_column).alias("text"))
-    blocks = meetings.join(texts, meetings.class_id.eqNullSafe(texts.class_id)).drop("class_id")
+    # The id alone would bring other texts that share it, and all texts without one.
+    texts = _with_words_key(docs, F.struct(F.col(id_column).alias("id"), F.col(text_column).alias("text")), text_column)
+    texts = texts.select(F.col("words_key").alias("key"), "row.id", "row.text")
+    blocks = meetings.join(texts, (meetings.words_key == texts.key) & meetings.class_id.eqNullSafe(texts.id)).drop("class_id", "key", "id")
     counted = materialize(
         blocks.groupBy("band", "bucket", "left", "right").applyInArrow(
             _compare(n, threshold), "words_key binary, joined binary, links bigint"
@@ -203,19 +236,12 @@ def near_duplicates(
         .join(groups.withColumnRenamed("node", "words_key"), "words_key", "left")
         .withColumn("component", F.coalesce("component", "words_key"))
     )
-    least = known.groupBy("component").agg(F.min("class_id").alias("group_id"))
+    least = known.groupBy("component").agg(F.min(F.struct(F.isnull("class_id"), "class_id", "words_key")).alias("least"))
     known = known.join(least, "component").select(
-        "words_key", "class_id", "copies", F.coalesce("links", F.lit(0)).alias("links"), "group_id"
+        "words_key", "class_id", "copies", F.coalesce("links", F.lit(0)).alias("links"),
+        F.col("least.class_id").alias("group_id"), (F.col("words_key") == F.col("least.words_key")).alias("stays"),
     )
-    placed = signed.select("id", "words_key").join(known, "words_key").drop("words_key")
-    alone = signed.where("words_key IS NULL").select(
-        "id",
-        F.col("id").alias("class_id"),
-        F.lit(1).cast("long").alias("copies"),
-        F.lit(0).cast("long").alias("links"),
-        F.col("id").alias("group_id"),
-    )
-    return placed.unionByName(alone).withColumnRenamed("id", id_column)
+    return signed, known
 
 
 def _meetings(classes: DataFrame) -> DataFrame:
@@ -239,13 +265,18 @@ def _meetings(classes: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def keep_one_of_each_group(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", n: int = 5, threshold: float = 0.8, recall: float = 0.995
+) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays.
 
-    Rows that repeat an id of a kept document count as repeats of it, and one of them stays.
-    Documents without an id stay only if their whole group has none.
+    Only texts decide what is a duplicate: documents with different texts stay even if they share an id or have none.
+    Of a group in which some documents have an id, one of these stays.  Texts without words all stay.
     """
-    found = near_duplicates(docs, id_column, text_column)
-    kept = found.where(F.col(id_column).eqNullSafe(F.col("group_id"))).select(F.col(id_column).alias("_kept")).distinct()
-    staying = docs.join(kept, F.col(id_column).eqNullSafe(kept["_kept"]), "left_semi")
-    return staying.dropDuplicates([id_column])
+    _, known = _grouped(docs, id_column, text_column, n, threshold, recall)
+    kept = known.where("stays").select(F.col("words_key").alias("key"), "class_id")
+    worded = F.coalesce(F.col(text_column).rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.lit(False))
+    rows = _with_words_key(docs.where(worded), F.struct("*"), text_column)
+    # Copies have different ids, so joining on both spreads them.
+    staying = rows.join(kept, (rows.words_key == kept.key) & rows[f"row.{id_column}"].eqNullSafe(kept.class_id), "left_semi")
+    return staying.dropDuplicates(["words_key"]).select("row.*").union(docs.where(~worded))

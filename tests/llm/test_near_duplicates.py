@@ -80,6 +80,14 @@ def test_one_of_each_group_stays(spark):
     assert sorted(kept.collect(), key=str) == sorted([(1, text.upper(), None), (7, None, "c"), (8, "", "c"), (None, "alone", None)], key=str)
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    stay = [(None, "one text"), (None, "another text"), (None, None), (None, "?"), (4, "a third"), (4, "a fourth"), (5, text), (4, ""), (4, None)]
+    gone = [(None, text + " more"), (None, text), (6, text), (None, "One text!")]
+    kept = keep_one_of_each_group(spark.createDataFrame(stay + gone, "doc_id bigint, text string")).collect()
+    assert sorted([(i, t and t.lower().strip("!")) for i, t in kept], key=str) == sorted(stay, key=str)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 
