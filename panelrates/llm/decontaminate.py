@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelrates.llm import words as W
 
@@ -255,22 +256,20 @@ def find_passages(
     named = named.where("name IS NOT NULL AND text IS NOT NULL").distinct()
     size = named.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     blocks = max(1, -(-int(size) // block_bytes))
-    kind = docs.schema[id_column].dataType.simpleString()
     out = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     for number in range(blocks):
         block = named.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == number).orderBy("name", "text").toArrow()
         wanted = Suffixes.of(block["name"].to_pylist(), block["text"].to_pylist(), window)
         last = number == blocks - 1
-        schema = f"id {kind}, " + ("" if last else "text string, ") + FOUND
+        schema = StructType([out.schema[c] for c in ("id", "text")[: 1 if last else 2]] + StructType.fromDDL(FOUND).fields)
         out = out.mapInArrow(_pass(docs.sparkSession.sparkContext.broadcast(wanted), window, last), schema)
     return out.withColumn("items", F.array_distinct("items")).withColumnRenamed("id", id_column)
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents in which no benchmark passage occurs, with all their columns.
 
-    Rows that share an id stay or go together; documents without an id are judged together as well.
+    Every row is judged by its own text, whatever its id.
     """
-    found = find_passages(docs, items, id_column, text_column)
-    bad = found.where(F.size("items") > 0).select(F.col(id_column).alias("_bad")).distinct()
-    return docs.join(bad, F.col(id_column).eqNullSafe(bad["_bad"]), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
+    return find_passages(rows, items, "row").where(F.size("spans") == 0).select("row.*")

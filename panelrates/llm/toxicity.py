@@ -368,17 +368,13 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column:
                 yield pa.record_batch([*[part.column(c) for c in kept], pa.array(held.value.scores(part.column("_text")))], [*kept, "score"])
 
     chosen = docs.select(F.col(id_column), F.col(text_column).alias("_text"))
-    kind = docs.schema[id_column].dataType.simpleString()
-    return chosen.mapInArrow(rate, f"`{id_column}` {kind}, score double")
+    return chosen.mapInArrow(rate, chosen.drop("_text").schema.add("score", "double"))
 
 
-def remove_toxic(
-    docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.7
-) -> DataFrame:
+def remove_toxic(docs: DataFrame, model: Model, text_column: str = "text", threshold: float = 0.7) -> DataFrame:
     """The rows whose text scores below the threshold, with all their columns.
 
-    Rows that share an id go together if one of them is toxic.
+    Every row is judged by its own text, whatever its id.
     """
-    toxic = score(docs, model, id_column, text_column).where(F.col("score") >= threshold)
-    toxic = toxic.select(F.col(id_column).alias("_toxic")).distinct()
-    return docs.join(toxic, F.col(id_column).eqNullSafe(toxic["_toxic"]), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
+    return score(rows, model, "row").where(F.col("score") < threshold).select("row.*")

@@ -86,6 +86,13 @@ def test_removal_keeps_clean_rows_and_columns(spark):
     assert find_passages(docs.limit(0), items).count() == 0
 
 
+def test_removal_judges_each_row_by_its_own_text(spark):
+    passage = " ".join(f"q{k}" for k in range(12))
+    docs = spark.createDataFrame([(None, passage), (None, "clean"), (1, f"x {passage}"), (1, "clean too")], "doc_id bigint, text string")
+    left = remove_contaminated(docs, spark.createDataFrame([(9, passage)], "item_id bigint, text string"))
+    assert {tuple(r) for r in left.collect()} == {(None, "clean"), (1, "clean too")}
+
+
 def test_suffix_array_orders_all_suffixes():
     rng = np.random.default_rng(1)
     for top in (2, 5, 1 << 20):

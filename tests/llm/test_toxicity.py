@@ -79,3 +79,8 @@ def test_removal_keeps_the_other_rows(spark, model):
     docs = spark.createDataFrame([(1, "river", 1), (2, "a snarfle", 2), (None, None, 3), (1, "river", 1)], "doc_id int, text string, score int")
     left = remove_toxic(docs, model)
     assert left.columns == docs.columns and sorted(r["score"] for r in left.collect()) == [1, 1, 3]
+
+
+def test_removal_judges_each_row_by_its_own_text(spark, model):
+    docs = spark.createDataFrame([(None, "river"), (None, "a snarfle"), (1, "stone"), (1, "a tuzzel"), (None, None)], "doc_id int, text string")
+    assert {tuple(r) for r in remove_toxic(docs, model).collect()} == {(None, "river"), (1, "stone"), (None, None)}
