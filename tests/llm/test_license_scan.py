@@ -34,6 +34,16 @@ def test_changed_notices_and_texts_without_any(spark):
     assert [n["license"] for n in found[6]] == ["Apache-2.0", "MIT", "Apache-2.0"]
 
 
+def test_licenses_are_told_from_their_neighbours(spark):
+    whole = {name: text for name, text in TEMPLATES if name.startswith("BSD")}
+    found = found_in(
+        spark, "Licensed under CC BY-ND 4.0.", "This work is licensed under the GNU Affero General Public License, version 3.",
+        whole["BSD-2-Clause"], whole["BSD-3-Clause"], "Licensed under CC BY 3.0.", "Licensed under CC BY 4.0.",
+    )
+    names = ["CC-BY-ND-4.0", "AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-3.0", "CC-BY-4.0"]
+    assert [[n["license"] for n in found[k]] for k in range(6)] == [[name] for name in names]
+
+
 def test_winnowing_keeps_one_of_every_window():
     hashes = np.random.default_rng(2).integers(0, 50, 200).astype(np.uint64)
     chosen = set(winnow(hashes, 4))
