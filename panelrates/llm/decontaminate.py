@@ -196,6 +196,8 @@ def _pass(wanted, window: int, last: bool):
                 found = W.find_words(part.column("text"))
                 hit, text, item, longest = search(found, suffixes, window)
                 names = suffixes.names[item]
+                named = np.array([name is not None for name in names], bool)
+                text, names = text[named], names[named]
                 owner = found.text_of()
                 if "spans" in part.schema.names:
                     hit, text, names, longest = _merge(part, found, hit, text, names, longest)
@@ -249,11 +251,11 @@ def find_passages(
     * ``longest``: words of the longest verbatim match between the document and an item, 0 without one.
 
     A missing or empty text has no words and no findings; an item without
-    words or without an id finds nothing.  Repeated rows each get their own result.
+    words finds nothing.  One without an id is only missing in ``items``.  Repeated rows each get their own result.
     Words are compared by 64-bit hashes.
     """
     named = items.select(F.col(item_column).cast("string").alias("name"), F.col(item_text_column).alias("text"))
-    named = named.where("name IS NOT NULL AND text IS NOT NULL").distinct()
+    named = named.where("text IS NOT NULL").distinct()
     size = named.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     blocks = max(1, -(-int(size) // block_bytes))
     out = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -28,7 +28,7 @@ def by_scanning(docs, items, window=10):
                 for b in range(len(have) - width + 1):
                     if have[b : b + width] == item[a : a + width]:
                         hit |= set(range(b, b + width))
-                        found.add(str(item_id))
+                        found |= {str(item_id)} - {"None"}
                         k = width
                         while a + k < len(item) and b + k < len(have) and item[a + k] == have[b + k]:
                             k += 1
@@ -43,7 +43,7 @@ def made_tables():
     vocabulary = [f"v{k}" for k in range(30)] + ["é", "Ünd"]
     sentence = lambda n: [rng.choice(vocabulary) for _ in range(n)]
     items = [(k, " ".join(sentence(rng.choice([10, 14, 30])))) for k in range(8)]
-    items += [(20, "short passage here"), (21, "Solo"), (22, ""), (23, None), (24, items[0][1]), (None, items[1][1])]
+    items += [(20, "short passage here"), (21, "Solo"), (22, ""), (23, None), (24, items[0][1]), (None, items[1][1]), (None, "nameless v1 v2")]
     docs = []
     for k in range(60):
         parts = []
@@ -69,7 +69,7 @@ def test_passages_match_a_scan(spark, block_bytes):
         for r in found
     }
     assert len(found) == len(docs)
-    assert got == by_scanning(docs, [i for i in items if i[0] is not None])
+    assert got == by_scanning(docs, items)
 
 
 def test_removal_keeps_clean_rows_and_columns(spark):
