@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrates.llm.chat_format import format_turns, read_back
 from panelrates.llm.decontaminate import find_passages
 from panelrates.llm.exact_dedup import exact_duplicates
+from panelrates.llm.fill_in_middle import pack_texts, rearrange, with_digests
+from panelrates.llm.language import predict
+from panelrates.llm.language import train as learn_languages
 from panelrates.llm.license_scan import scan_licenses
 from panelrates.llm.main_text import extract
 from panelrates.llm.mixture import with_copies, word_count
@@ -22,6 +25,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """Whether a document is kept for testing a classifier, not for training it."""
+    return F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 1, F.lit(False))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of equal texts, its number of similar texts and its group."""
     return near_duplicates(_table(spark, folder, "documents"))
@@ -77,10 +85,9 @@ def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document, learnt from two thirds of the labelled ones."""
     docs = _table(spark, folder, "documents")
-    held_out = F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 1, F.lit(False))
-    model = train(docs, _table(spark, folder, "labels").where(~held_out))
+    model = train(docs, _table(spark, folder, "labels").where(~_held_out()))
     return score(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
 
 
@@ -106,3 +113,17 @@ def conversation_summaries(conversations: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The number of words and tokens of every document."""
     return count_tokens(_table(spark, folder, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged to fill in its middle, and what it reads back as, by their digests."""
+    moved = with_digests(rearrange(pack_texts(_table(spark, folder, "documents"))))
+    return moved.select(
+        F.col("id").alias("doc_id"), F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them."""
+    docs = _table(spark, folder, "documents")
+    return predict(docs, learn_languages(docs.where(~_held_out()))).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
