@@ -255,11 +255,14 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def choose_landmarks(labelled: DataFrame, number: int = 40, alike: float = 0.6) -> Landmarks:
-    """The strings that tell toxic texts best from others, leaving out those much like a better one."""
+    """The strings that tell toxic texts best from others, leaving out those much like a better one.
+
+    Without texts of both labels there are none.
+    """
     counts = labelled.groupBy("toxic").count().collect()
     sizes = {bool(r["toxic"]): r["count"] for r in counts}
     if len(sizes) < 2:
-        raise ValueError("training needs texts of both labels")
+        return Landmarks([])
     seen = labelled.mapInArrow(_candidates, "name binary, toxic bigint, other bigint")
     seen = seen.groupBy("name").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     bad, good = F.col("toxic") / sizes[True], (F.col("other") + 0.5) / sizes[False]
@@ -333,13 +336,14 @@ def fit_machine(features: np.ndarray, toxic: np.ndarray, landmarks: Landmarks, c
 
 def train(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", most: int = 20_000, landmarks: int = 40
-) -> Model:
+) -> Model | None:
     """Fit the model on the documents that ``labels`` (id and ``toxic``) marks.
 
     At most ``most`` labels are used, a sample that depends on the ids only.
     It is drawn before any text is read, so only the sampled texts are moved.
     Rows without a label are left out, equal texts with equal labels count
-    once, and missing texts count as empty.
+    once, and missing texts count as empty.  There is no model if the texts have
+    one label only, or if no string tells those of one label from the others.
     """
     drawn = labels.where("toxic IS NOT NULL").select(F.col(id_column).alias("id"), F.col("toxic").cast("boolean").alias("toxic"))
     drawn = drawn.orderBy(F.xxhash64("id"), "toxic").limit(most)
@@ -349,7 +353,7 @@ def train(
     try:
         marks = choose_landmarks(sample, landmarks)
         if not marks.names:
-            raise ValueError("no string tells toxic texts from others")
+            return None
         table = sample.mapInArrow(_described(marks), "toxic boolean, features array<float>").toArrow()
     finally:
         sample.unpersist()
@@ -357,8 +361,14 @@ def train(
     return fit_machine(features, table["toxic"].to_numpy(), marks)
 
 
-def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id, score`` of every row; 0 is harmless, 1 toxic. A missing or empty text gets the score of a text without suspicious words."""
+def score(docs: DataFrame, model: Model | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id, score`` of every row; 0 is harmless, 1 toxic.
+
+    A missing or empty text gets the score of a text without suspicious words.
+    Without a model nothing is known of any text, and all get 0.5.
+    """
+    if model is None:
+        return docs.select(F.col(id_column), F.lit(0.5).alias("score"))
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -371,10 +381,11 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column:
     return chosen.mapInArrow(rate, chosen.drop("_text").schema.add("score", "double"))
 
 
-def remove_toxic(docs: DataFrame, model: Model, text_column: str = "text", threshold: float = 0.7) -> DataFrame:
+def remove_toxic(docs: DataFrame, model: Model | None, text_column: str = "text", threshold: float = 0.7) -> DataFrame:
     """The rows whose text scores below the threshold, with all their columns.
 
-    Every row is judged by its own text, whatever its id.
+    Every row is judged by its own text, whatever its id.  Without a model all
+    rows stay, unless the threshold is 0.5 or less.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
     return score(rows, model, "row").where(F.col("score") < threshold).select("row.*")

@@ -84,3 +84,12 @@ def test_removal_keeps_the_other_rows(spark, model):
 def test_removal_judges_each_row_by_its_own_text(spark, model):
     docs = spark.createDataFrame([(None, "river"), (None, "a snarfle"), (1, "stone"), (1, "a tuzzel"), (None, None)], "doc_id int, text string")
     assert {tuple(r) for r in remove_toxic(docs, model).collect()} == {(None, "river"), (1, "stone"), (None, None)}
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1)], [(1, 0), (2, 1)], [(9, 1)]])
+def test_without_anything_to_learn_every_text_gets_the_same_score(spark, labels):
+    docs = spark.createDataFrame([(1, "river"), (2, "stone"), (None, None)], "doc_id int, text string")
+    model = train(docs, spark.createDataFrame(labels, "doc_id int, toxic int"))
+    assert model is None
+    assert [r["score"] for r in score(docs, model).collect()] == [0.5] * 3 and remove_toxic(docs, model).count() == 3
+    assert score(docs.limit(0), model).collect() == []
