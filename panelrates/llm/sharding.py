@@ -100,22 +100,24 @@ def assign_shards(
 
     Rows with equal keys share a shard.  The table is read once for the sums
     and once for the result.  Repeated ids and rows get slots of their own.
-    Columns named ``shard`` or ``slot`` are replaced.
+    Columns named ``shard`` or ``slot``, in any case, are replaced.
     """
     cuts = cut_keys(docs.select(key.alias("key"), size.alias("size")), shards)
     shard = F.lit(0)
     for cut in cuts:
-        shard = shard + (F.col("_key") >= F.lit(cut)).cast("int")
-    placed = docs.withColumn("_key", key).withColumn("shard", shard)
+        shard = shard + (F.col("key") >= F.lit(cut)).cast("int")
+    named = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")]
+    # The rows are kept whole, so that no column of theirs can clash with the ones used here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("key"), F.col(id_column).alias("id"))
+    placed = rows.withColumn("shard", shard)
     if not slots:
-        return placed.drop("_key")
-    placed = placed.withColumn("_bucket", F.pmod(F.xxhash64(id_column), F.lit(SLOT_BUCKETS)))
-    counts = placed.groupBy("shard", "_bucket").agg(F.count("*").alias("_rows"))
-    earlier = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select("shard", "_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    order = Window.partitionBy("shard", "_bucket").orderBy(F.col(id_column).asc_nulls_last(), "_key")
+        return placed.select(*named, "shard")
+    placed = placed.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(SLOT_BUCKETS)))
+    counts = placed.groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
+    earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("shard", "bucket", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    order = Window.partitionBy("shard", "bucket").orderBy(F.col("id").asc_nulls_last(), "key")
     # One row per shard and bucket, whatever the number of documents.
-    joined = placed.join(F.broadcast(counts), ["shard", "_bucket"])
-    slot = F.col("_before") + F.row_number().over(order) - 1
-    named = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    joined = placed.join(F.broadcast(counts), ["shard", "bucket"])
+    slot = F.col("before") + F.row_number().over(order) - 1
     return joined.withColumn("slot", slot.cast("long")).select(*named, "shard", "slot")

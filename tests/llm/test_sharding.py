@@ -58,3 +58,16 @@ def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id bigint, text string")
     assert assign_shards(df, text_size(F.col("text")), text_key(F.col("text"))).count() == 0
     assert sharding.cut_keys(df.select(F.lit(1).alias("key"), F.lit(1).alias("size")), 8) == []
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = [(k, f"t{k % 5}", k, k, k, k) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, _key int, before int, bucket int, Slot int")
+    found = assign_shards(docs, text_size(F.col("text")), text_key(F.col("text")), 3)
+    assert found.columns == ["doc_id", "text", "_key", "before", "bucket", "shard", "slot"]
+    got = found.collect()
+    assert sorted(tuple(r)[:5] for r in got) == [row[:5] for row in rows]
+    places = defaultdict(list)
+    for r in got:
+        places[r["shard"]].append(r["slot"])
+    assert all(sorted(slots) == list(range(len(slots))) for slots in places.values())
