@@ -55,6 +55,9 @@ BOILERPLATE = re.compile(
     r"popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo)([\s_-]|$)",
     re.I,
 )
+# Names that only tell what else the page has, such as "with-sidebar", and the heads of articles, such as "entry-header".
+HAS_OTHER = re.compile(r"(?<![\w-])(?:with|without|has|have|no)[_-][\w-]+", re.I)
+ARTICLE_HEAD = re.compile(r"(?<![\w-])(article|content|entry|main|page|post|story)[_-]+header(?![\w-])", re.I)
 CONTENT = re.compile(r"(^|[\s_-])(article|body|content|entry|main|post|story|text)([\s_-]|$)", re.I)
 BIAS, NAMED_BOILERPLATE, NAMED_CONTENT, PER_100_CHARS, LINKS = -0.5, -6.0, 2.0, 0.8, -4.0
 NEXT_BLOCK, SAME_PARENT = 0.6, 0.4
@@ -138,7 +141,7 @@ class _Reader:
             return
         weight = ELEMENT.get(name, 0.0)
         if attributes and name not in ("html", "body"):
-            named = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
+            named = ARTICLE_HEAD.sub(r"\1", HAS_OTHER.sub("", " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))))
             weight += NAMED_BOILERPLATE * bool(BOILERPLATE.search(named)) or NAMED_CONTENT * bool(CONTENT.search(named))
         self.count += 1
         dropped = name in DROPPED or (self.form > 0 and name in OF_CONTROLS)

@@ -29,6 +29,10 @@ LONG = "A paragraph of the article that goes on for a while, as such paragraphs
             f"Title\n{LONG}\n{LONG}",
         ),
         (f"<form><main><p>{LONG}</p><form><p>Find it</p><input></form></main></form><p>{LONG}</p><p>{LONG}</p>", "\n".join([LONG] * 3)),
+        (f"<div class='content with-sidebar'><h1>Title</h1><p>{LONG}</p></div><div class=sidebar>{LONG}</div>", f"Title\n{LONG}"),
+        (f"<div id='page' class='site has-header no_footer'><div class=site-header>Us</div><p>{LONG}</p></div>", LONG),
+        (f"<article><header class='entry-header'><h1>Title</h1></header><p>{LONG}</p><div class='entry-footer'>Share</div></article>", f"Title\n{LONG}"),
+        (f"<div class=post><div class='post-header'><h2>Title</h2></div><p>{LONG}</p></div><div class='comment-body'>{LONG}</div>", f"Title\n{LONG}"),
         ("", ""),
         (None, ""),
         ("<!-- never closed", ""),
