@@ -12,7 +12,8 @@ Keeping the work in proportion to the input:
   takes part, so any number of copies costs as much as one text.
 * Buckets with the same members are processed once.
 * A pair that meets in several buckets is compared in the first of them only.
-* A large bucket is cut into blocks, and pairs of blocks go to separate tasks.
+* A large bucket is cut into blocks of a bounded number of texts and bytes, and
+  pairs of blocks go to separate tasks.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from panelrates.llm import words as W
 from panelrates.llm.components import connected_components
 from panelrates.sources.store import materialize
 
-BLOCK = 256
+BLOCK_TEXTS = 2048
+BLOCK_BYTES = 4 << 20
 
 
 def choose_bands(threshold: float, recall: float, most_hashes: int = 128) -> tuple[int, int]:
@@ -51,7 +53,7 @@ def choose_bands(threshold: float, recall: float, most_hashes: int = 128) -> tup
 
 
 def signatures(docs: DataFrame, id_column: str, text_column: str, n: int, bands: int, rows: int, seed: int = 1) -> DataFrame:
-    """``id, words_key, bands`` of every document.
+    """``id, words_key, bands, bytes`` of every document; ``bytes`` is the length of its text.
 
     ``words_key`` is equal for texts with the same words in the same order, and
     missing, as ``bands`` is, for a text without words.
@@ -68,7 +70,7 @@ def signatures(docs: DataFrame, id_column: str, text_column: str, n: int, bands:
                 some = np.flatnonzero(np.diff(first) > 0)
                 none = np.flatnonzero(np.diff(first) == 0)
                 if len(none):
-                    empty = [pa.nulls(len(none), SIGNED.field(i).type) for i in (0, 1)]
+                    empty = [pa.nulls(len(none), column.type) for column in SIGNED]
                     yield pa.record_batch([part.column("id").take(pa.array(none)), *empty], ["id", *SIGNED.names])
                 if not len(some):
                     continue
@@ -88,13 +90,14 @@ def signatures(docs: DataFrame, id_column: str, text_column: str, n: int, bands:
                         pa.ListArray.from_arrays(
                             pa.array(np.arange(0, keys.size + 1, bands, dtype=np.int32)), pa.array(keys.ravel().view(np.int64))
                         ),
+                        pc.binary_length(part.column("text")).take(pa.array(some)).cast(pa.int64()),
                     ],
                     ["id", *SIGNED.names],
                 )
 
     kind = docs.schema[id_column].dataType.simpleString()
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return chosen.mapInArrow(sign, f"id {kind}, words_key binary, bands array<bigint>")
+    return chosen.mapInArrow(sign, f"id {kind}, words_key binary, bands array<bigint>, bytes bigint")
 
 
 def words_keys(found: W.Words, chosen: np.ndarray) -> pa.Array:
@@ -171,7 +174,7 @@ def _compare(n: int, threshold: float):
     return compare
 
 
-SIGNED = pa.schema([("words_key", pa.binary()), ("bands", pa.list_(pa.int64()))])
+SIGNED = pa.schema([("words_key", pa.binary()), ("bands", pa.list_(pa.int64())), ("bytes", pa.int64())])
 RESULT = pa.schema([("words_key", pa.binary()), ("joined", pa.binary()), ("links", pa.int64())])
 
 
@@ -216,7 +219,7 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, n: int, threshol
     bands, rows = choose_bands(threshold, recall)
     signed = materialize(signatures(docs, id_column, text_column, n, bands, rows))
     classes = materialize(
-        signed.where("words_key IS NOT NULL").groupBy("words_key").agg(F.min("id").alias("class_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+        signed.where("words_key IS NOT NULL").groupBy("words_key").agg(F.min("id").alias("class_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.max("bytes").alias("bytes"))
     )
     meetings = _meetings(classes)
     # The id alone would bring other texts that share it, and all texts without one.
@@ -231,7 +234,7 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, n: int, threshol
     links = counted.groupBy("words_key").agg(F.sum("links").alias("links"))
     groups = connected_components(counted.select(F.col("words_key").alias("a"), F.col("joined").alias("b")))
     known = (
-        classes.drop("bands")
+        classes.drop("bands", "bytes")
         .join(links, "words_key", "left")
         .join(groups.withColumnRenamed("node", "words_key"), "words_key", "left")
         .withColumn("component", F.coalesce("component", "words_key"))
@@ -246,18 +249,18 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, n: int, threshol
 
 def _meetings(classes: DataFrame) -> DataFrame:
     """Where each class is compared: a row per bucket and pair of blocks that it belongs to."""
-    met = classes.select("words_key", F.posexplode("bands").alias("band", "bucket"))
+    met = classes.select("words_key", "bytes", F.posexplode("bands").alias("band", "bucket"))
     member = F.xxhash64("words_key")
     buckets = (
         met.groupBy("band", "bucket")
-        .agg(F.count("*").alias("members"), F.bit_xor(member).alias("x"), F.bit_xor(F.xxhash64(member)).alias("y"))
+        .agg(F.count("*").alias("members"), F.sum("bytes").alias("total"), F.bit_xor(member).alias("x"), F.bit_xor(F.xxhash64(member)).alias("y"))
         .where("members > 1")
-        .groupBy("members", "x", "y")
+        .groupBy("members", "total", "x", "y")
         .agg(F.min(F.struct("band", "bucket")).alias("at"))
-        .select("at.band", "at.bucket", "members")
+        .select("at.band", "at.bucket", F.ceil(F.greatest(F.col("members") / BLOCK_TEXTS, F.col("total") / BLOCK_BYTES)).cast("int").alias("blocks"))
     )
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    placed = met.join(buckets, ["band", "bucket"]).withColumn("side", F.pmod(F.xxhash64("words_key", F.lit(7)), blocks).cast("int"))
+    blocks = F.col("blocks")
+    placed = met.drop("bytes").join(buckets, ["band", "bucket"]).withColumn("side", F.pmod(F.xxhash64("words_key", F.lit(7)), blocks).cast("int"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     return paired.join(classes.select("words_key", "class_id", "bands"), "words_key").select(
         "words_key", "class_id", "bands", "band", "bucket", "side",

@@ -64,7 +64,7 @@ def test_links_and_groups_match_all_pairs(spark):
 def test_large_buckets_in_blocks_give_the_same_links(spark, monkeypatch, block):
     import panelrates.llm.near_duplicates as module
 
-    monkeypatch.setattr(module, "BLOCK", block)
+    monkeypatch.setattr(module, "BLOCK_TEXTS", block)
     rows = made_rows()
     df = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = {r["doc_id"]: (r["links"], r["group_id"]) for r in near_duplicates(df, recall=0.9999).collect()}
