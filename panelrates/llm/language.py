@@ -79,11 +79,15 @@ def _shares(values: np.ndarray) -> np.ndarray:
 def _sample(docs: DataFrame, id_column: str, text_column: str, language_column: str, most: int) -> DataFrame:
     """``lang, turn, text``: up to ``most`` texts of each language, drawn by their ids.
 
-    Only the ids are sorted; the texts drawn are fetched afterwards.
+    A hash of the ids thins out each language to about twice that number, so
+    that no task sorts all of one; the texts drawn are fetched afterwards.
     """
     ids = docs.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(language_column).alias("lang"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    drawn = ids.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= most)
+    sizes = ids.groupBy("lang").agg(F.count("*").alias("texts"))
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
+    few = ids.join(F.broadcast(sizes), "lang").where(place * F.col("texts") <= F.lit(2.0 * most * (1 << 30)))
+    order = Window.partitionBy("lang").orderBy(place, "id")
+    drawn = few.select("id", "lang", F.row_number().over(order).alias("turn")).where(F.col("turn") <= most)
     texts = docs.select(F.col(id_column).alias("id"), F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
     # The sample is bounded, so it can go to every task.
     found = texts.join(F.broadcast(drawn), ["id", "lang"]).where(F.col("text").rlike(r"\p{L}"))
