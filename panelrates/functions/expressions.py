@@ -142,12 +142,26 @@ def in_list_predicate(c: ColumnOrName, values) -> Column:
 
 def unit_label(prefix: str = "Threatened taxa / ", scale: float = RATE_SCALE, suffix: str = " km2") -> Column:
     """Axis caption with the scale written in plain digits (never 1.0E5)."""
-    digits = f"{scale:.6f}".rstrip("0").rstrip(".")
-    return F.lit(f"{prefix}{digits}{suffix}")
+    return unit_caption(F.lit(float(scale)), prefix, suffix)
+
+
+def plain_digits(number: ColumnOrName) -> Column:
+    """A number as text without an exponent, a thousands separator or needless zeros.
+
+    The digits are those of the shortest text that reads back as the same
+    double; an exponent only moves the dot between them.
+    """
+    text = _col(number).cast("double").cast("string")
+    shape = r"^-?([0-9]+)\.([0-9]+)(?:E(-?[0-9]+))?$"
+    digits = F.concat(F.regexp_extract(text, shape, 1), F.regexp_extract(text, shape, 2))
+    dot = F.length(F.regexp_extract(text, shape, 1)) + F.coalesce(F.regexp_extract(text, shape, 3).try_cast("int"), F.lit(0))
+    padded = F.concat(F.repeat(F.lit("0"), F.greatest(1 - dot, F.lit(0))), digits, F.repeat(F.lit("0"), F.greatest(dot - F.length(digits), F.lit(0))))
+    whole = F.greatest(dot, F.lit(1))
+    plain = F.concat(F.substring(padded, F.lit(1), whole), F.lit("."), F.substring(padded, whole + 1, F.length(padded)))
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.when(text.rlike(shape), F.concat(sign, F.regexp_replace(plain, r"\.?0*$", ""))).otherwise(text)
 
 
 def unit_caption(scale: ColumnOrName, prefix: str = "Threatened taxa / ", suffix: str = " km2") -> Column:
     """The caption of ``unit_label`` for a column of scales; a missing scale has none."""
-    digits = F.format_string("%.10f", _col(scale).cast("double"))
-    plain = F.regexp_replace(digits, r"\.?0+$", "")
-    return F.when(_col(scale).isNotNull(), F.concat(F.lit(prefix), plain, F.lit(suffix)))
+    return F.concat(F.lit(prefix), plain_digits(scale), F.lit(suffix))

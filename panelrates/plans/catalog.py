@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime, timezone
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ from panelrates.functions.expressions import parse_decimal_comma, skip_sum, stri
 from panelrates.functions.labels import INDICATOR_LABELS, RATE_SCALE, REGION_COLOURS, SERIES_LABELS
 from panelrates.operators import aggregates, chartdata, tables
 from panelrates.operators.joins import join_null_safe, semi_join
-from panelrates.plans import charts, jobs, panel, reports, rollups
+from panelrates.plans import area_names, charts, jobs, panel, reporting_gaps, reports, rollups
+from panelrates.plans.rate_uncertainty import rate_uncertainty as regional_intervals
+from panelrates.plans.trend_breaks import trend_breaks as find_trend_breaks
 from panelrates.sources import store
 from panelrates.sources.readers import Inputs, read_inputs, read_table
 
@@ -78,7 +81,8 @@ def _codes(spark: SparkSession, base_dir: str) -> DataFrame:
 def job_folder(spark: SparkSession, job: str, base_dir: str) -> str:
     """Storage folder of a job run over one input folder."""
     slug = re.sub(r"[^A-Za-z0-9]+", "_", base_dir).strip("_") or "inputs"
-    return store.table_path(spark, job, slug)
+    # Folders such as "a.b" and "a_b" have the same slug but not the same digest.
+    return store.table_path(spark, job, f"{slug}-{sha256(base_dir.encode()).hexdigest()[:12]}")
 
 
 # ---------------------------------------------------------------------------
@@ -195,12 +199,12 @@ def series_share_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_entities_by_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The areas with the highest rates per region, year and series."""
-    return rollups.top_entities(rollups.entity_rate_all(_cells(spark, base_dir), RATE_SCALE), TOP_AREAS)
+    return rollups.top_entities(rollups.entity_rate_all(_cells(spark, base_dir), RATE_SCALE, _areas(spark, base_dir)), TOP_AREAS)
 
 
 def entity_rate_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every area's rank by rate within its region, per year and series."""
-    return rollups.entity_rate_rank(rollups.entity_rate_all(_cells(spark, base_dir), RATE_SCALE))
+    return rollups.entity_rate_rank(rollups.entity_rate_all(_cells(spark, base_dir), RATE_SCALE, _areas(spark, base_dir)))
 
 
 def find_entity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,7 +280,7 @@ def dodged_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 def facet_panels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-area rate rows of the chosen region with a panel per series and shared axis ranges."""
     rates = store.materialize(
-        rollups.region_entity_rate(_cells(spark, base_dir), CHOSEN_REGIONS, RATE_SCALE).select(
+        rollups.region_entity_rate(_cells(spark, base_dir), CHOSEN_REGIONS, RATE_SCALE, _areas(spark, base_dir)).select(
             "entity", "year", "series", "rate"
         )
     )
@@ -287,7 +291,7 @@ def facet_panels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def chart_region_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-area rate lines of the chosen region, one panel per series (not stored)."""
-    return charts.region_entity_lines(_cells(spark, base_dir), CHOSEN_REGIONS, RATE_SCALE)
+    return charts.region_entity_lines(_cells(spark, base_dir), CHOSEN_REGIONS, RATE_SCALE, _areas(spark, base_dir))
 
 
 def _chart_job(spark: SparkSession, base_dir: str, name: str, build, by=panel.CELL_KEYS) -> DataFrame:
@@ -318,7 +322,7 @@ def chart_region_series_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 def chart_cohort_highlight(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored cohort chart table: one area highlighted among grey peers, a panel per series."""
     return _chart_job(
-        spark, base_dir, "chart_cohort_highlight", lambda c: charts.cohort_highlight(c, COHORT_IDS, FOCUS_ENTITY, RATE_SCALE)
+        spark, base_dir, "chart_cohort_highlight", lambda c: charts.cohort_highlight(c, COHORT_IDS, FOCUS_ENTITY, RATE_SCALE, _areas(spark, base_dir))
     )
 
 
@@ -326,7 +330,7 @@ def chart_cohort_vertebrates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored cohort chart table of vertebrate rates per area over time."""
     pattern = SERIES_PATTERNS["vertebrates"]
     return _chart_job(
-        spark, base_dir, "chart_cohort_vertebrates", lambda c: charts.cohort_series_lines(c, COHORT_IDS, pattern, RATE_SCALE)
+        spark, base_dir, "chart_cohort_vertebrates", lambda c: charts.cohort_series_lines(c, COHORT_IDS, pattern, RATE_SCALE, _areas(spark, base_dir))
     )
 
 
@@ -334,7 +338,7 @@ def chart_cohort_invertebrates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored cohort chart table of invertebrate rates per area over time."""
     pattern = SERIES_PATTERNS["invertebrates"]
     return _chart_job(
-        spark, base_dir, "chart_cohort_invertebrates", lambda c: charts.cohort_series_lines(c, COHORT_IDS, pattern, RATE_SCALE)
+        spark, base_dir, "chart_cohort_invertebrates", lambda c: charts.cohort_series_lines(c, COHORT_IDS, pattern, RATE_SCALE, _areas(spark, base_dir))
     )
 
 
@@ -342,7 +346,7 @@ def chart_cohort_plants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored cohort chart table of plant rates per area over time."""
     pattern = SERIES_PATTERNS["plants"]
     return _chart_job(
-        spark, base_dir, "chart_cohort_plants", lambda c: charts.cohort_series_lines(c, COHORT_IDS, pattern, RATE_SCALE)
+        spark, base_dir, "chart_cohort_plants", lambda c: charts.cohort_series_lines(c, COHORT_IDS, pattern, RATE_SCALE, _areas(spark, base_dir))
     )
 
 
@@ -435,6 +439,38 @@ def reconcile_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return compared
 
 
+def region_change_causes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored table of each region's change since its previous year, split into areas that went on, started and stopped reporting."""
+    return _report_job(spark, base_dir, "region_change_causes", reporting_gaps.region_change_causes)
+
+
+def gap_filled_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored table of regional rates as if every area had reported every year."""
+    return _report_job(spark, base_dir, "gap_filled_rates", reporting_gaps.gap_filled_rates)
+
+
+def fill_missing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored table of the three parts of every supplied total, with missing ones estimated."""
+    filled = reporting_gaps.fill_missing_counts(_inputs(spark, base_dir))
+    return jobs.save_and_reload(spark, filled, job_folder(spark, "filled_counts", base_dir))
+
+
+def match_area_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored table of the names that the code list lacks, with the listed areas they stand for."""
+    matched = area_names.match_area_names(_inputs(spark, base_dir))
+    return jobs.save_and_reload(spark, matched, job_folder(spark, "matched_names", base_dir))
+
+
+def trend_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored table of the straight pieces that each area's yearly rates consist of."""
+    return _report_job(spark, base_dir, "trend_breaks", find_trend_breaks)
+
+
+def rate_uncertainty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored table of regional rates with intervals that show how much they hinge on single areas."""
+    return _report_job(spark, base_dir, "rate_uncertainty", regional_intervals)
+
+
 # ---------------------------------------------------------------------------
 # single operators over the raw tables
 

@@ -62,16 +62,16 @@ def entity_lines(rates: DataFrame) -> DataFrame:
     return panel_numbers(lines, "series").select("entity", "series", "region", "panel", "points")
 
 
-def region_entity_lines(cells: DataFrame, regions: Sequence[str], scale: float = RATE_SCALE) -> DataFrame:
+def region_entity_lines(cells: DataFrame, regions: Sequence[str], scale: float = RATE_SCALE, areas: DataFrame | None = None) -> DataFrame:
     """Per-area rate lines of the chosen regions, one panel per series."""
-    return entity_lines(rollups.region_entity_rate(cells, regions, scale))
+    return entity_lines(rollups.region_entity_rate(cells, regions, scale, areas))
 
 
 def cohort_highlight(
-    cells: DataFrame, ids: Sequence[int], focus: str, scale: float = RATE_SCALE
+    cells: DataFrame, ids: Sequence[int], focus: str, scale: float = RATE_SCALE, areas: DataFrame | None = None
 ) -> DataFrame:
     """Cohort rates with one area highlighted among grey peers, one panel per series."""
-    rates = materialize(clip_domain(rollups.cohort_rate(cells, ids, scale).select("entity", "year", "series", "rate")))
+    rates = materialize(clip_domain(rollups.cohort_rate(cells, ids, scale, areas).select("entity", "year", "series", "rate")))
     numbered = panel_numbers(rates, "series")
     coloured = highlight_colours(numbered, "entity", focus, FOCUS_COLOUR, PEER_COLOUR)
     return coloured.select(
@@ -79,7 +79,9 @@ def cohort_highlight(
     )
 
 
-def cohort_series_lines(cells: DataFrame, ids: Sequence[int], pattern: str, scale: float = RATE_SCALE) -> DataFrame:
+def cohort_series_lines(
+    cells: DataFrame, ids: Sequence[int], pattern: str, scale: float = RATE_SCALE, areas: DataFrame | None = None
+) -> DataFrame:
     """Cohort rate lines of the series matching one pattern (all years)."""
-    rates = rollups.cohort_series_rate(cells, ids, [pattern], scale).drop("pattern")
+    rates = rollups.cohort_series_rate(cells, ids, [pattern], scale, areas).drop("pattern")
     return entity_lines(rates)

@@ -573,6 +573,66 @@ SELECT iso_country, year, series, source, max(value) FILTER (WHERE loaded_at = n
   newest AS loaded_at, count(*) AS deliveries
 FROM latest GROUP BY iso_country, year, series, source, newest"""
 
+_UNITS = f""",
+units AS (
+  SELECT region, entity_id, series, year, CAST({_strict('value')} AS BIGINT) AS total
+  FROM panel GROUP BY region, entity_id, series, year)"""
+
+
+def _cause(name: str, condition: str) -> str:
+    own = f"FILTER (WHERE {condition})"
+    return f"CASE WHEN count(*) {own} = count(change) {own} THEN coalesce(sum(change) {own}, 0) END::BIGINT AS {name}"
+
+
+REGION_CHANGE_CAUSES_SQL = _with_more(
+    f"""{_UNITS},
+years AS (
+  SELECT region, year, lag(year) OVER (PARTITION BY region ORDER BY year) AS previous_year
+  FROM (SELECT DISTINCT region, year FROM panel)),
+dated AS (SELECT y.*, y2.year AS at FROM years y, years y2
+  WHERE y.region IS NOT DISTINCT FROM y2.region AND y2.year IN (y.year, y.previous_year) AND y.previous_year IS NOT NULL),
+changes AS (
+  SELECT d.year, d.region, d.previous_year, u.entity_id, u.series,
+    bool_or(d.at = d.year) AS now, bool_or(d.at < d.year) AS earlier,
+    {_strict('CASE WHEN d.at = d.year THEN u.total ELSE -u.total END')} AS change
+  FROM dated d JOIN units u ON d.region IS NOT DISTINCT FROM u.region AND d.at = u.year
+  GROUP BY ALL),
+causes AS (
+  SELECT year, region, previous_year, {_cause('continued', 'now AND earlier')},
+    {_cause('started', 'NOT earlier')}, {_cause('stopped', 'NOT now')}
+  FROM changes GROUP BY ALL)
+SELECT year, region, previous_year, continued + started + stopped AS change, continued, started, stopped FROM causes"""
+)
+
+GAP_FILLED_RATES_SQL = _with_more(
+    f"""{_UNITS},
+known AS (SELECT * FROM units WHERE series IS NOT NULL AND total IS NOT NULL),
+span AS (
+  SELECT unnest(generate_series(min(year), max(year)))::INTEGER AS present FROM panel WHERE series IS NOT NULL),
+near AS (
+  SELECT k.region, k.entity_id, k.series, s.present,
+    max(k.year) FILTER (WHERE k.year <= s.present) AS lo, arg_max(k.total, k.year) FILTER (WHERE k.year <= s.present) AS lo_total,
+    min(k.year) FILTER (WHERE k.year >= s.present) AS hi, arg_min(k.total, k.year) FILTER (WHERE k.year >= s.present) AS hi_total
+  FROM known k CROSS JOIN span s GROUP BY ALL),
+numbers AS (
+  SELECT *, CASE WHEN lo IS NULL THEN hi_total WHEN hi IS NULL OR lo = hi THEN lo_total
+    ELSE lo_total + (hi_total - lo_total) * (present - lo)::DOUBLE / (hi - lo) END AS number
+  FROM near)
+SELECT n.present AS year, n.region, sum(number)::DOUBLE AS total,
+  sum(CASE WHEN lo = hi THEN 0 ELSE number END)::DOUBLE AS filled, any_value(r.area) AS area,
+  1e5 * sum(number) / NULLIF(any_value(r.area), 0) AS rate
+FROM numbers n LEFT JOIN regden r ON n.region IS NOT DISTINCT FROM r.region
+GROUP BY n.present, n.region"""
+)
+
+SILENT_AREAS_SQL = """
+WITH breaks AS (
+  SELECT iso_country, loaded_at AS silent_from,
+    lead(loaded_at) OVER (PARTITION BY iso_country ORDER BY loaded_at) AS resumed_at
+  FROM (SELECT DISTINCT iso_country, loaded_at FROM threat_counts))
+SELECT iso_country, silent_from, resumed_at FROM breaks
+WHERE coalesce(resumed_at, (SELECT max(loaded_at) FROM threat_counts)) - silent_from > INTERVAL 730 DAY"""
+
 SQL_BY_QUERY: dict[str, str] = {
     "area_map_job": AREA_MAP_SQL,
     "area_trends_job": AREA_TRENDS_SQL,
@@ -658,4 +718,6 @@ SQL_BY_QUERY: dict[str, str] = {
     "chart_cohort_plants": CHART_COHORT_PLANTS_SQL,
     "run_all_charts": RUN_ALL_CHARTS_SQL,
     "profile_table": PROFILE_TABLE_SQL,
+    "region_change_causes_job": REGION_CHANGE_CAUSES_SQL,
+    "gap_filled_rates_job": GAP_FILLED_RATES_SQL,
 }
