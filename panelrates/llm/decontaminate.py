@@ -3,11 +3,13 @@
 The documents are read in shards of a few megabytes.  Each shard's words become
 a suffix array, and every suffix of every benchmark item is looked up in it by
 binary search.  A suffix that matches for a whole window (ten words, or the
-item if it is shorter) marks all places where the window occurs; the search
-then goes on to the longest verbatim match.
+item if it is shorter) marks all places where the window occurs.  The longest
+verbatim match at such a place is the one with a neighbour in the sorted order
+of the items' suffixes; hashes of stretches tell how far two suffixes agree, so
+the work hardly grows with the length of a passage.
 
 Documents stay where they are: nothing is shuffled.  The items travel to the
-shards in blocks of bounded size, each block in its own pass, so a benchmark
+shards in blocks of bounded size, one block after the other, so a benchmark
 collection of any size can be searched for.
 """
 
@@ -23,12 +25,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelrates.llm import words as W
+from panelrates.sources.store import materialize
 
 SHARD_BYTES = 4 << 20
 ITEM_BLOCK_BYTES = 32 << 20
 FOUND = "n_words bigint, spans array<struct<start:bigint,stop:bigint>>, items array<string>, longest bigint"
 
 
+class Stretches:
+    """Hashes of all stretches of a sequence in which 0 ends a part."""
+
+    def __init__(self, sequence: np.ndarray):
+        self.sequence = sequence
+        power, self.inverse = W.powers(len(sequence))
+        self.total = np.zeros(len(sequence) + 1, np.uint64)
+        np.cumsum(W.mixed(sequence.astype(np.uint64)) * power[: len(sequence)], out=self.total[1:])
+        ends = np.flatnonzero(np.append(sequence, 0) == 0)
+        self.left = ends[np.searchsorted(ends, np.arange(len(sequence)))] - np.arange(len(sequence))
+
+    def of(self, starts: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return (self.total[starts + size] - self.total[starts]) * self.inverse[starts]
+
+    def shared(self, starts: np.ndarray, other: Stretches, other_starts: np.ndarray) -> np.ndarray:
+        """How many numbers are equal from each pair of places on."""
+        low, high = np.zeros(len(starts), np.int64), np.minimum(self.left[starts], other.left[other_starts])
+        while (low < high).any():
+            middle = (low + high + 1) >> 1
+            same = self.of(starts, middle) == other.of(other_starts, middle)
+            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+        return low
+
+
 @dataclass
 class Suffixes:
     """The suffixes of benchmark items, as numbers of a vocabulary; 0 ends an item."""
@@ -40,6 +67,7 @@ class Suffixes:
     windows: np.ndarray  # words of that window
     item: np.ndarray
     short_words: np.ndarray  # first words of items shorter than a window
+    order: np.ndarray  # all places of the sequence, in the order of the suffixes that start there
 
     @classmethod
     def of(cls, names: list[str], texts: list[str | None], window: int) -> Suffixes:
@@ -56,8 +84,22 @@ class Suffixes:
         return cls(
             np.array(names, object), vocabulary, sequence, at[chosen], width[chosen], item[chosen],
             np.unique(sequence[at[chosen & (width < window)]]),
+            suffix_array(sequence, len(sequence)),
         )
 
+    def longest_from(self, sequence: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Length of the longest match of any item with the sequence from each of the places on."""
+        own, other = Stretches(self.sequence), Stretches(sequence)
+        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
+        while (open_ := low < high).any():
+            middle = (low + high) >> 1
+            place = self.order[np.minimum(middle, len(self.order) - 1)]
+            shared = other.shared(starts, own, place)
+            below = self.sequence[place + shared] < sequence[starts + shared]
+            low, high = np.where(open_ & below, middle + 1, low), np.where(open_ & ~below, middle, high)
+        beside = [self.order[np.clip(low + k, 0, len(self.order) - 1)] for k in (-1, 0)]
+        return np.maximum(*[other.shared(starts, own, place) for place in beside])
+
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Vocabulary numbers of words, 0 for words that no item has."""
         out = np.zeros(len(hashes), np.int64)
@@ -140,13 +182,14 @@ def search(found: W.Words, wanted: Suffixes, window: int) -> tuple[np.ndarray, n
     sequence[at] = numbers[kept]
     word = np.zeros(len(sequence), np.int64)
     word[at] = kept
-    order = suffix_array(sequence, int(size[worth].max()))
+    order = suffix_array(sequence, window)
 
     low = np.zeros(len(wanted.starts), np.int64)
     high = np.full(len(wanted.starts), len(order))
     active = np.arange(len(wanted.starts))
     change = np.zeros(len(hit) + 1, np.int64)
     pairs: list[np.ndarray] = []
+    full: list[np.ndarray] = []  # places in the sequence where a window of full length starts
     depth = 0
     while len(active):
         goal = wanted.sequence[wanted.starts[active] + depth]
@@ -155,7 +198,9 @@ def search(found: W.Words, wanted: Suffixes, window: int) -> tuple[np.ndarray, n
         depth += 1
         going = (goal > 0) & (first < last)
         active, low, high = active[going], first[going], last[going]
-        whole = np.flatnonzero(wanted.windows[active] <= depth)
+        # The windows that have just become whole need no further search.
+        done = wanted.windows[active] == depth
+        whole = np.flatnonzero(done)
         if not len(whole):
             continue
         ranges, which = np.unique(np.stack([low[whole], high[whole]], 1), axis=0, return_inverse=True)
@@ -163,19 +208,20 @@ def search(found: W.Words, wanted: Suffixes, window: int) -> tuple[np.ndarray, n
         places, range_of = _spread(ranges[:, 0], ranges[:, 1])
         word_at = word[order[places]]
         np.maximum.at(longest, text[word_at], depth)
-        new = wanted.windows[active[whole]] == depth  # the window has just become whole
-        if new.any():
-            fresh = np.zeros(len(ranges), bool)
-            fresh[which[new]] = True
-            marked = word_at[fresh[range_of]]
-            np.add.at(change, marked, 1)
-            np.add.at(change, marked + depth, -1)
-            held = np.unique(np.stack([which[new], wanted.item[active[whole[new]]]], 1), axis=0)
-            texts = np.unique(np.stack([range_of, text[word_at]], 1)[fresh[range_of]], axis=0)
-            low_item = np.searchsorted(held[:, 0], texts[:, 0], side="left")
-            high_item = np.searchsorted(held[:, 0], texts[:, 0], side="right")
-            items, text_row = _spread(low_item, high_item)
-            pairs.append(np.unique(np.stack([texts[text_row, 1], held[items, 1]], 1), axis=0))
+        np.add.at(change, word_at, 1)
+        np.add.at(change, word_at + depth, -1)
+        held = np.unique(np.stack([which, wanted.item[active[whole]]], 1), axis=0)
+        texts = np.unique(np.stack([range_of, text[word_at]], 1), axis=0)
+        low_item = np.searchsorted(held[:, 0], texts[:, 0], side="left")
+        high_item = np.searchsorted(held[:, 0], texts[:, 0], side="right")
+        items, text_row = _spread(low_item, high_item)
+        pairs.append(np.unique(np.stack([texts[text_row, 1], held[items, 1]], 1), axis=0))
+        if depth == window:
+            full.append(order[places])
+        active, low, high = active[~done], low[~done], high[~done]
+    if full:
+        starts = np.unique(np.concatenate(full))
+        np.maximum.at(longest, text[word[starts]], wanted.longest_from(sequence, starts))
     hit = np.cumsum(change[:-1]) > 0
     both = np.unique(np.concatenate(pairs), axis=0) if pairs else np.zeros((0, 2), np.int64)
     return hit, both[:, 0], both[:, 1], longest
@@ -265,6 +311,9 @@ def find_passages(
         last = number == blocks - 1
         schema = StructType([out.schema[c] for c in ("id", "text")[: 1 if last else 2]] + StructType.fromDDL(FOUND).fields)
         out = out.mapInArrow(_pass(docs.sparkSession.sparkContext.broadcast(wanted), window, last), schema)
+        if not last:
+            # Each block is done with before the next one is sent.
+            out = materialize(out)
     return out.withColumn("items", F.array_distinct("items")).withColumnRenamed("id", id_column)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -72,6 +73,18 @@ def test_passages_match_a_scan(spark, block_bytes):
     assert got == by_scanning(docs, items)
 
 
+def test_a_very_long_passage(spark):
+    rng = random.Random(9)
+    passage = " ".join(f"p{rng.randrange(5000)}" for _ in range(100_000))
+    docs = [(1, f"before {passage} after"), (2, "again " * 50_000), (3, f"{passage[:1000]} x {passage[:3000]}")]
+    items = spark.createDataFrame([(1, passage), (2, "again " * 20_000)], "item_id int, text string")
+    began = time.monotonic()
+    found = {r["doc_id"]: r for r in find_passages(spark.createDataFrame(docs, "doc_id int, text string"), items).collect()}
+    assert time.monotonic() - began < 60
+    assert [tuple(s) for s in found[1]["spans"]] == [(1, 100_001)] and found[1]["longest"] == 100_000
+    assert found[2]["longest"] == 20_000 and found[3]["longest"] == len(passage[:3000].split()) - (passage[2999] != " " and passage[3000] != " ")
+
+
 def test_removal_keeps_clean_rows_and_columns(spark):
     passage = " ".join(f"q{k}" for k in range(12))
     docs = spark.createDataFrame(
