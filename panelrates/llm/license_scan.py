@@ -4,12 +4,14 @@ Each template is cut into word 3-grams, and of every few in a row the one with
 the smallest hash is kept (winnowing).  An index from these fingerprints to
 templates names the candidates of a document.  A candidate is then aligned with
 the document word by word, in a band around the diagonal that the shared
-fingerprints lie on, so changed, missing or added words are tolerated.  What is
-reported is the share of the template's words that were matched, and where.
+fingerprints lie on, so changed, missing or added words are tolerated, but not
+in the name and version of the license.  What is reported is the share of the
+template's words that were matched, and where.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -95,6 +97,31 @@ TEMPLATES = [
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
         "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     ),
+    ("GPL-1.0", "This work is licensed under the GNU General Public License, version 1."),
+    (
+        "LGPL-2.1",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
+    *[
+        (
+            f"GFDL-{version}",
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, "
+            f"Version {version} or any later version published by the Free Software Foundation",
+        )
+        for version in ("1.2", "1.3")
+    ],
+    *[(f"GFDL-{version}", f"This work is licensed under the GNU Free Documentation License, version {version}.") for version in ("1.2", "1.3")],
+    *[
+        (f"EPL-{version}", f"This program and the accompanying materials are made available under the terms of the Eclipse Public License v{version}")
+        for version in ("1.0", "2.0")
+    ],
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
     *[
         (f"CC-{kind}-{version}", text)
         for kind, name in CREATIVE_COMMONS.items()
@@ -105,8 +132,15 @@ TEMPLATES = [
         )
     ],
 ]
+# How each family of licenses is named in its notices, before its version. Templates without a name are told by their wording.
+NAMES = {
+    "Apache": "Apache License", "GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License",
+    "AGPL": "GNU Affero General Public License", "GFDL": "GNU Free Documentation License", "MPL": "Mozilla Public License",
+    "EPL": "Eclipse Public License", "MIT": "MIT License",
+} | {f"CC-{kind}": f"(?:Creative Commons {name}|CC {kind})" for kind, name in CREATIVE_COMMONS.items()}
 GRAM, WINDOW = 3, 2
-BAND = 12  # words that may be added or missing on the way through a template
+BAND = 12  # words that may be added or missing on the way through a template, of short ones a fifth
+LEAST_HITS = 5  # a notice shares one in so many of its template's fingerprints at least
 SLICE_BYTES = 4 << 20
 
 
@@ -118,18 +152,35 @@ class Index:
     words: list[np.ndarray]
     prints: np.ndarray
     places: dict[int, list[tuple[int, int]]]
+    sizes: list[int]  # fingerprints of each template
+    named: list[bool]  # whether each template names its license
 
     @classmethod
     def of(cls, templates: list[tuple[str, str]]) -> Index:
         found = W.find_words(pa.array([text for _, text in templates], pa.string()))
         grams, first = W.ngrams(found, GRAM)
-        places = defaultdict(list)
+        places, sizes = defaultdict(list), []
         for k in range(len(templates)):
             own = grams[first[k] : first[k + 1]]
-            for at in winnow(own):
+            chosen = winnow(own)
+            sizes.append(len(chosen))
+            for at in chosen:
                 places[int(own[at])].append((k, at))
         words = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
-        return cls([name for name, _ in templates], words, np.array(sorted(places), np.uint64), dict(places))
+        return cls([name for name, _ in templates], words, np.array(sorted(places), np.uint64), dict(places), sizes, [right_name(name, text) for name, text in templates])
+
+
+def right_name(license: str, text: str) -> bool:
+    """Whether a text names the license, and its version if it has one, exactly."""
+    family, _, version = (license, "", "") if license in NAMES else license.rpartition("-")
+    if family not in NAMES:
+        return False
+    name = re.sub("[ -]", r"\\W+", NAMES[family])
+    if not version:
+        return re.search(rf"\b{name}\b", text, re.I) is not None
+    number = re.escape(version.removesuffix(".0")) + (r"(?:\.0)?" if version.endswith(".0") else "")
+    # Between the two stand at most the words "as published by the Free Software Foundation, either version".
+    return re.search(rf"\b{name}\b[^\d]{{0,90}}{number}(?!\.?\d)", text, re.I) is not None
 
 
 def winnow(hashes: np.ndarray, window: int = WINDOW) -> list[int]:
@@ -176,7 +227,7 @@ def align(template: np.ndarray, words: np.ndarray, shift: int, band: int = BAND)
     return best
 
 
-def _notices(index: Index, words: np.ndarray, grams: np.ndarray, hits: np.ndarray, least: float) -> list[tuple[str, float, int, int]]:
+def _notices(index: Index, words: np.ndarray, grams: np.ndarray, hits: np.ndarray, least: float, named) -> list[tuple[str, float, int, int]]:
     """License, coverage and word span of the notices of one document, the best where several overlap."""
     diagonals = defaultdict(int)
     for at in hits:
@@ -184,13 +235,17 @@ def _notices(index: Index, words: np.ndarray, grams: np.ndarray, hits: np.ndarra
             diagonals[template, int(at) - place] += 1
     found, tried = [], set()
     for template, shift in sorted(diagonals, key=lambda d: (-diagonals[d], d)):
+        band = min(BAND, len(index.words[template]) // 5)
         # Hits of one occurrence lie on diagonals close to each other.
-        if any((template, near) in tried for near in range(shift - BAND // 2, shift + BAND // 2 + 1)):
+        if any((template, near) in tried for near in range(shift - band // 2, shift + band // 2 + 1)):
+            continue
+        near_hits = sum(diagonals.get((template, near), 0) for near in range(shift - band, shift + band + 1))
+        if near_hits * LEAST_HITS < index.sizes[template]:
             continue
         tried.add((template, shift))
-        score, matched, start, stop = align(index.words[template], words, shift)
+        score, matched, start, stop = align(index.words[template], words, shift, band)
         coverage = matched / len(index.words[template])
-        if coverage >= least:
+        if coverage >= least and (not index.named[template] or named(index.names[template], start, stop)):
             found.append((matched, coverage, index.names[template], start, stop))
     chosen: list[tuple] = []
     for notice in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
@@ -232,7 +287,13 @@ def scan_licenses(
                     a, b = found.first[k], found.first[k + 1]
                     own = hits[owner == k] - first[k]
                     page = raw[offsets[k] : offsets[k + 1]]
-                    for name, coverage, start, stop in _notices(index, found.hashes[a:b], grams[first[k] : first[k + 1]], own, least_coverage):
+
+                    def named(license: str, start: int, stop: int) -> bool:
+                        # A version may go on after the words that matched.
+                        begin, end = found.starts[a + start] - offsets[k], found.ends[a + stop - 1] - offsets[k] + 4
+                        return right_name(license, page[begin:end].tobytes().decode(errors="ignore"))
+
+                    for name, coverage, start, stop in _notices(index, found.hashes[a:b], grams[first[k] : first[k + 1]], own, least_coverage, named):
                         begin, end = found.starts[a + start] - offsets[k], found.ends[a + stop - 1] - offsets[k]
                         text = page[begin:end].tobytes().decode()
                         at = len(page[:begin].tobytes().decode())

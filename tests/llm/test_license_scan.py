@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from panelrates.llm.license_scan import TEMPLATES, align, scan_licenses, winnow
@@ -44,6 +46,35 @@ def test_licenses_are_told_from_their_neighbours(spark):
     assert [[n["license"] for n in found[k]] for k in range(6)] == [[name] for name in names]
 
 
+def test_names_and_versions_count_exactly(spark):
+    texts = {
+        "Licensed under the Apache License, Version 1.1.": ["Apache-1.1"],
+        "Licensed under the Apache License, Version 3.0.": [],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "This work is licensed under the GNU General Public License, version 1.": ["GPL-1.0"],
+        "This work is licensed under the GNU General Public License, version 2.1.": [],
+        "This work is licensed under the GNU General Public License, version 3.0, as it is.": ["GPL-3.0"],
+        "This work is licensed under the GNU Library General Public License, version 2.": [],
+        "This work is licensed under the GNU Free Documentation License, version 1.3.": ["GFDL-1.3"],
+        "This work is licensed under a Creative Commons Attribution 2.0 Unported License.": [],
+    }
+    found = found_in(spark, *texts)
+    assert [[n["license"] for n in found[k]] for k in range(len(texts))] == list(texts.values())
+
+
+def test_every_repeated_notice_counts(spark):
+    line = "Released under the MIT License.\n"
+    found = found_in(spark, line * 2, line * 7, TEMPLATES[4][1] * 3)
+    assert [len(found[k]) for k in range(3)] == [2, 7, 3] and {n["license"] for k in range(3) for n in found[k]} == {"MIT"}
+
+
+def test_much_text_like_licenses(spark):
+    phrase = " ".join(TEMPLATES[4][1].split()[:13]) + " "
+    began = time.monotonic()
+    found = found_in(spark, phrase * 10_000, TEMPLATES[1][1] * 300)
+    assert time.monotonic() - began < 60 and found[0] == [] and len(found[1]) == 300
+
+
 def test_winnowing_keeps_one_of_every_window():
     hashes = np.random.default_rng(2).integers(0, 50, 200).astype(np.uint64)
     chosen = set(winnow(hashes, 4))
