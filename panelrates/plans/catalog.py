@@ -24,7 +24,7 @@ from panelrates.functions.expressions import parse_decimal_comma, skip_sum, stri
 from panelrates.functions.labels import INDICATOR_LABELS, RATE_SCALE, REGION_COLOURS, SERIES_LABELS
 from panelrates.operators import aggregates, chartdata, tables
 from panelrates.operators.joins import join_null_safe, semi_join
-from panelrates.plans import area_names, charts, jobs, panel, reporting_gaps, reports, rollups
+from panelrates.plans import area_names, charts, jobs, panel, reporting_gaps, reports, rollups, similar_areas
 from panelrates.plans.rate_uncertainty import rate_uncertainty as regional_intervals
 from panelrates.plans.trend_breaks import trend_breaks as find_trend_breaks
 from panelrates.sources import store
@@ -466,6 +466,11 @@ def trend_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return _report_job(spark, base_dir, "trend_breaks", find_trend_breaks)
 
 
+def similar_trajectories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored table of the five areas whose rates run most like each area's, per series."""
+    return _report_job(spark, base_dir, "similar_trajectories", similar_areas.similar_trajectories)
+
+
 def rate_uncertainty(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored table of regional rates with intervals that show how much they hinge on single areas."""
     return _report_job(spark, base_dir, "rate_uncertainty", regional_intervals)

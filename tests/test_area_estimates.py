@@ -15,6 +15,7 @@ from panelrates.plans import catalog, reporting_gaps
 from panelrates.plans.area_names import match_area_names
 from panelrates.plans.rate_uncertainty import rate_uncertainty
 from panelrates.plans.reporting_gaps import fill_missing_counts, gap_filled_rates, region_change_causes
+from panelrates.plans.similar_areas import similar_trajectories
 from panelrates.plans.trend_breaks import pieces_of, trend_breaks
 from panelrates.sources.schemas import THREAT_COUNTS
 from panelrates.streaming.silent_areas_stream import deliveries_by_period, read_silent_areas, silences, start_silent_areas_stream
@@ -140,6 +141,30 @@ def test_pieces_of_one_area(spark):
     ])
 
 
+def warped_plainly(a: list[float], b: list[float]) -> float:
+    best = {(0, 0): abs(a[0] - b[0])}
+    for i in range(len(a)):
+        for j in range(len(b)):
+            if i or j:
+                best[i, j] = abs(a[i] - b[j]) + min(best.get(k, np.inf) for k in ((i - 1, j), (i, j - 1), (i - 1, j - 1)))
+    return best[len(a) - 1, len(b) - 1]
+
+
+@pytest.mark.parametrize("block", [4, 256])
+def test_nearest_curves_equal_a_full_comparison(spark, block):
+    rng = random.Random(6)
+    codes = [(f"n{k}", f"C{k}", "North", f"n{k}", k) for k in range(40)]
+    indicators = [_ind(f"n{k}", f"C{k}", s, "100000") for k in range(40) for s in (POP, AREA)]
+    curves = {(k, s): {y: 10 * (k % 4) + rng.randint(0, 9) for y in range(2000, 2010) if rng.random() < 0.6} for k in range(40) for s in (V, "Fungi") if s == V or k < 4}
+    counts = [(k, "x", y, s, n, None, "s", MOMENT) for (k, s), curve in curves.items() for y, n in curve.items()]
+    found = similar_trajectories(golden_inputs(spark, counts=counts, codes=codes, indicators=indicators), block=block)
+    expected = []
+    for (k, s), curve in curves.items():
+        peers = [(warped_plainly(list(curve.values()), list(c.values())), p) for (p, t), c in curves.items() if t == s and p != k and c and curve]
+        expected += [(k, "Vertebrates" if s == V else None, rank, p, float(d)) for rank, (d, p) in enumerate(sorted(peers)[:5], 1)]
+    check(found, expected)
+
+
 def test_intervals_match_a_plain_bootstrap(spark):
     rng = np.random.default_rng(3)
     codes = [(f"n{k}", f"C{k}", "North" if k < 30 else "South", f"n{k}", k) for k in range(32)]
