@@ -25,6 +25,7 @@ from panelrates.functions.labels import INDICATOR_LABELS, RATE_SCALE, REGION_COL
 from panelrates.operators import aggregates, chartdata, tables
 from panelrates.operators.joins import join_null_safe, semi_join
 from panelrates.plans import area_names, charts, jobs, panel, reporting_gaps, reports, rollups, similar_areas
+from panelrates.plans.column_dependencies import column_dependencies as dependencies_of
 from panelrates.plans.rate_uncertainty import rate_uncertainty as regional_intervals
 from panelrates.plans.trend_breaks import trend_breaks as find_trend_breaks
 from panelrates.sources import store
@@ -461,6 +462,13 @@ def match_area_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.save_and_reload(spark, matched, job_folder(spark, "matched_names", base_dir))
 
 
+def column_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored table of the columns that determine others in the raw inputs, with the rows that break the rule."""
+    # Without the check for conflicting indicators: this report is there to explain them.
+    found = dependencies_of(_inputs(spark, base_dir))
+    return jobs.save_and_reload(spark, found, job_folder(spark, "column_dependencies", base_dir))
+
+
 def trend_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored table of the straight pieces that each area's yearly rates consist of."""
     return _report_job(spark, base_dir, "trend_breaks", find_trend_breaks)
