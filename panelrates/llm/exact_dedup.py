@@ -6,9 +6,10 @@ and of the one that stays its id and where its content lies (file and row).
 The state holds no texts, so it stays small beside the documents, and a later
 run of the same stream reads only new files.
 
-A digest that occurs more than once is a hit.  For hits the contents are
-fetched by their place and compared byte for byte, so two texts never count as
-equal because of their digest alone.
+Every document gets its answer from the state of its digest.  A digest that
+occurs more than once is a hit.  For hits the contents are fetched by their
+place and compared byte for byte, so two texts never count as equal because of
+their digest alone.  Other texts are not moved.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from panelrates.sources.store import materialize, storage_root
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+SLOTS = 1 << 20
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
@@ -113,7 +115,8 @@ def exact_duplicates(
     equals an empty one.  Of equal texts the longest original stays, then the
     smallest id (documents without an id last), then the first in the files.
     Columns: the id, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
-    Repeated ids and rows are separate documents, of which one is kept.
+    Repeated ids and rows are separate documents, of which one is kept.  An
+    ``index`` of earlier runs must have been made of these files only.
     """
     index = index or f"{storage_root(spark)}/exact-index-{uuid4().hex}"
     read = spark.read.parquet(files)
@@ -124,25 +127,52 @@ def exact_duplicates(
         )
     update_index(spark, files, index, id_column, text_column, key)
 
-    text = stripped(F.col(text_column))
-    hits = read_index(spark, index).where("documents > 1").select("digest", "stays.file", "stays.row")
-    contents = read.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"), text.alias("content"))
-    found = hits.join(contents, ["file", "row"], "left").select(
-        "digest", F.coalesce("content", F.raise_error(F.concat(F.lit("no document at "), "file"))).alias("content")
+    known = materialize(read_index(spark, index))
+    hits = known.where("documents > 1")
+    text = F.col(text_column)
+    rows = read.select(key(text).alias("digest"), _rank(id_column, text_column).alias("rank"), text.alias("text"))
+    repeated, first = _slots(hits, "digest"), _slots(hits, "stays.file", "stays.row")
+    marked = rows.join(repeated, _slot("digest") == repeated["slot"], "left").join(
+        first, _slot("rank.file", "rank.row") == first["slot"], "left"
     )
-    rows = read.select(key(F.col(text_column)).alias("digest"), _rank(id_column, text_column).alias("rank"), text.alias("own"))
-    # Only a text that shares a digest without being equal is kept beside it.
-    compared = materialize(
-        rows.join(found, "digest", "left").select(
-            "digest", "rank", F.when(F.col("own") != F.col("content"), F.col("own")).alias("other")
+    # Texts of digests that occur once are left behind here.
+    seen = materialize(
+        marked.select(
+            "digest", "rank", F.when(repeated["slot"].isNotNull(), stripped(F.col("text"))).alias("content"), first["slot"].isNotNull().alias("first")
         )
     )
-    groups = materialize(compared.groupBy("digest", "other").agg(F.count("*").alias("group_size"), F.min("rank").alias("first")))
-    same = compared["digest"].eqNullSafe(groups["digest"]) & compared["other"].eqNullSafe(groups["other"])
-    return compared.join(groups, same).select(
+    place = [F.col("rank.file").alias("file"), F.col("rank.row").alias("row")]
+    contents = hits.select("digest", "stays.file", "stays.row").join(
+        seen.where("first").select(*place, F.col("content").alias("found")), ["file", "row"], "left"
+    )
+    contents = contents.select("digest", F.coalesce("found", F.raise_error(F.concat(F.lit("no document at "), "file"))).alias("found"))
+    others = materialize(
+        seen.where("content IS NOT NULL").join(contents, "digest").where("content <> found").select("digest", "rank", "content")
+    )
+    if others.isEmpty():
+        return _answers(seen.join(known, "digest"), id_column)
+    # Texts that only share their digest with the one in the index form groups of their own.
+    groups = others.groupBy("digest", "content").agg(F.count("*").alias("documents"), F.min("rank").alias("stays"))
+    apart = others.groupBy("digest").agg(F.count("*").alias("apart"))
+    less = known.join(apart, "digest", "left").withColumn("documents", F.col("documents") - F.coalesce("apart", F.lit(0)))
+    equal = seen.select("digest", "rank", *place).join(others.select("digest", *place), ["digest", "file", "row"], "left_anti")
+    return _answers(equal.join(less, "digest"), id_column).union(_answers(others.join(groups, ["digest", "content"]), id_column))
+
+
+def _slot(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(SLOTS))
+
+
+def _slots(hits: DataFrame, *columns: str) -> DataFrame:
+    """Which slots the hits fall into: never more than ``SLOTS`` numbers, so they can be sent to every task."""
+    return F.broadcast(hits.select(_slot(*columns).alias("slot")).distinct())
+
+
+def _answers(placed: DataFrame, id_column: str) -> DataFrame:
+    return placed.select(
         F.col("rank.id").alias(id_column),
-        F.col("first.id").alias("keep_id"),
-        "group_size",
-        ((F.col("rank.file") == F.col("first.file")) & (F.col("rank.row") == F.col("first.row"))).alias("kept"),
-        compared["digest"],
+        F.col("stays.id").alias("keep_id"),
+        F.col("documents").alias("group_size"),
+        ((F.col("rank.file") == F.col("stays.file")) & (F.col("rank.row") == F.col("stays.row"))).alias("kept"),
+        "digest",
     )

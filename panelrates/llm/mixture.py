@@ -74,16 +74,17 @@ def with_copies(
     offsets.  No row is taken more than ``most`` times.  Rows of size 0 count
     as documents of their source but add no words; a source without words has
     the target 0.  Rows that repeat an id are separate documents.  Columns
-    with the names of the added ones are replaced.
+    with the names of the added ones, in any case, are replaced.
     """
     added = ("copies", "size", "source_size", "target")
-    rows = docs.withColumns(
-        {
-            "_size": size.cast("long"),
-            "_named": F.col(source_column).isNotNull(),
-            "_source": F.coalesce(F.col(source_column).cast("string"), F.lit("")),
-            "_bucket": F.pmod(F.xxhash64(id_column), F.lit(BUCKETS)),
-        }
+    # The rows are kept whole, so that no column of theirs can clash with the ones used here.
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
+        F.col(id_column).alias("_id"),
+        size.cast("long").alias("_size"),
+        F.col(source_column).isNotNull().alias("_named"),
+        F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("_source"),
+        F.pmod(F.xxhash64(id_column), F.lit(BUCKETS)).alias("_bucket"),
     )
     source, cell = ["_named", "_source"], ["_named", "_source", "_size"]
     cells = materialize(rows.groupBy(*cell, "_bucket").agg(F.count("*").alias("_rows")))
@@ -104,20 +105,25 @@ def with_copies(
     placed = cells.withColumn("_earlier", before(cell, F.asc("_bucket"))).join(longer, cell)
     placed = placed.withColumn("_before", F.col("_longer") + F.col("_earlier")).drop("_rows", "_longer", "_earlier")
 
-    every_column = F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if "map" not in kind and "variant" not in kind])
-    order = Window.partitionBy(*cell, "_bucket").orderBy(F.col(id_column).asc_nulls_last(), every_column)
+    every_column = F.xxhash64(*[F.col(f"_row.`{c}`") for c, kind in docs.dtypes if "map" not in kind and "variant" not in kind])
+    order = Window.partitionBy(*cell, "_bucket").orderBy(F.col("_id").asc_nulls_last(), every_column)
     at = F.col("_before") + F.row_number().over(order) - 1
     rate = F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(F.lit(0.0))
     # A multiple of 2**-20, so that adding it to whole numbers is exact.
     offset = F.pmod(F.xxhash64("_named", "_source", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     crossed = F.floor(offset + rate * (F.col("_at") + 1)) - F.floor(offset + rate * F.col("_at"))
     taken = rows.join(placed, [*cell, "_bucket"]).withColumn("_at", at).withColumn("_copies", crossed.cast("int"))
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in added]
+    kept = [F.col(f"_row.`{c}`") for c in docs.columns if c.lower() not in added]
     return taken.select(*kept, *[F.col(f"_{name}").alias(name) for name in added])
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text", **options) -> DataFrame:
-    """The mixed documents: every row as often as the mix takes it, with the columns of ``docs``."""
+    """The mixed documents: every row as often as the mix takes it, with the columns of ``docs``.
+
+    Documents without a source form a source of their own.  A missing text has
+    no words.  Equal documents may be taken differently often.  No documents
+    give no rows.  ``options`` are those of ``with_copies``.
+    """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(id_column).alias("id"), F.col(source_column).alias("source"))
     taken = with_copies(rows, word_count(F.col(f"_row.`{text_column}`")), "id", "source", **options)
     repeated = taken.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))

@@ -65,3 +65,10 @@ def test_mixed_rows_are_whole_repeats(spark):
     source = set(map(tuple, df.collect()))
     assert mixed.count() > 0 and all(tuple(r) in source for r in mixed.collect())
     assert mix_sources(df.limit(0)).count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    df = spark.createDataFrame([(k, "a", "one two", f"s{k}", k, True, "x") for k in range(20)], "doc_id int, source string, text string, _size string, _at int, _Named boolean, Size string")
+    rows = with_copies(df, word_count(F.col("text"))).collect()
+    assert sorted((r["doc_id"], r["_size"], r["_at"], r["_Named"], r["size"]) for r in rows) == [(k, f"s{k}", k, True, 2) for k in range(20)]
+    assert sum(r["copies"] for r in rows) == 20
