@@ -46,6 +46,7 @@ NO_NULL_MARKER = "\uffff"
 
 # Put before quoted text that reads like the marker of a missing value, until the line is parsed.
 _KEEP = "\ue000"
+_NO_SEPARATOR = "\uffff\uffff"
 
 
 def _options(sep: str, null_value: str) -> dict[str, str]:
@@ -80,7 +81,7 @@ def read_csv(
     exports should arrive as many files, and it can't tell a quoted
     ``null_value`` from an unquoted one: both are missing.  When no field holds
     a line break, ``multi_line=False`` lets Spark split each file across many
-    tasks and keeps the quoted one as text.
+    tasks and keeps the quoted one as text.  Blank lines are no rows.
     """
     if schema is None:
         names = _header(spark, path, sep)
@@ -101,13 +102,13 @@ def _header(spark: SparkSession, path: str, sep: str) -> list[str]:
 
 
 def _read_lines(spark: SparkSession, path: str, schema: StructType, sep: str, null_value: str) -> DataFrame:
-    """Parse line by line; a line that repeats the header is one."""
+    """Parse line by line, without each file's first line."""
     names = _header(spark, path, sep)
     if names != schema.names:
         raise ValueError(f"the header of {path} is {names}, not {schema.names}")
     line = F.col("value")
-    header = F.replace(line, F.lit('"'), F.lit("")) == sep.join(names).replace('"', "")
-    lines = spark.read.text(path).where((F.trim(line) != "") & ~header)
+    # The reader drops the header by its place in the file; no text holds this separator, so lines stay whole.
+    lines = spark.read.schema("value string").options(header=True, sep=_NO_SEPARATOR, quote="").csv(path)
     # A single quote between a separator and other text can only open or close a field.
     edge, marker = re.escape(sep), re.escape(null_value)
     kept = F.regexp_replace(line, f'(?<=^|{edge})"({_KEEP}*{marker})"(?=$|{edge})', f'"{_KEEP}$1"')

@@ -82,3 +82,9 @@ def test_types_follow_from_all_values(spark):
 def test_another_header_is_an_error(spark):
     with pytest.raises(ValueError, match="header"):
         read_csv(spark, _lines('"a","b"', '1,2'), "x int, y int", multi_line=False)
+
+
+def test_only_the_first_line_of_a_file_is_its_header(spark):
+    path = _lines('"code","name"', '"code","name"', "code,name", "", ' a\\"b,"x ""y"""', "#c,d")
+    got = sorted(tuple(r) for r in read_csv(spark, path, "code string, name string", multi_line=False).collect())
+    assert got == sorted([("code", "name"), ("code", "name"), (' a\\"b', 'x "y"'), ("#c", "d")] * 2)
