@@ -1,9 +1,10 @@
 """Extract the main text of web pages with a minimum cut.
 
-A page becomes a row of text blocks.  A linear rule estimates how much a block
-looks like content or like boilerplate, from the elements around it, its
-length and its share of links; these costs are the block's capacities to the
-two terminals of a graph.  Blocks that follow one another, and blocks that
+A page becomes a row of text blocks.  What the elements around a block say, and
+how it looks by its length and its share of links, tell how likely it is content
+or boilerplate; these costs are the block's capacities to the two terminals of a
+graph.  The weights of the looks are learnt from pages whose elements leave no
+doubt, and then serve for blocks that stand in plain elements.  Blocks that follow one another, and blocks that
 share a parent element, are joined by edges, so that one of them is rarely
 labelled against the others.  The minimum cut is the cheapest labelling.
 
@@ -20,6 +21,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +49,7 @@ CLOSES_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
 )
 
-# Weights of the linear rule. Positive values speak for content.
+# What elements say about the blocks in them. Positive values speak for content.
 ELEMENT = {"article": 4.0, "main": 3.0, "p": 1.0, "h1": 1.5, "blockquote": 0.5, "footer": -6.0, "header": -4.0, "aside": -6.0, "menu": -6.0}
 # Words in class, id and role attributes that name boilerplate or content.
 BOILERPLATE = re.compile(
@@ -59,7 +61,11 @@ BOILERPLATE = re.compile(
 HAS_OTHER = re.compile(r"(?<![\w-])(?:with|without|has|have|no)[_-][\w-]+", re.I)
 ARTICLE_HEAD = re.compile(r"(?<![\w-])(article|content|entry|main|page|post|story)[_-]+header(?![\w-])", re.I)
 CONTENT = re.compile(r"(^|[\s_-])(article|body|content|entry|main|post|story|text)([\s_-]|$)", re.I)
-BIAS, NAMED_BOILERPLATE, NAMED_CONTENT, PER_100_CHARS, LINKS = -0.5, -6.0, 2.0, 0.8, -4.0
+NAMED_BOILERPLATE, NAMED_CONTENT = -6.0, 2.0
+NO_DOUBT = 4.0  # elements that say this much label a block for training
+# Log odds of content by looks: for any block, for 100 characters of text (500 at most), and for text that is all links.
+LOOKS = (-0.5, 0.8, -4.0)
+TRUST = 0.2  # how strongly the learnt weights are held to the general ones
 NEXT_BLOCK, SAME_PARENT = 0.6, 0.4
 LEAST_FLOW = 1e-9  # less counts as nothing
 
@@ -153,11 +159,11 @@ class _Reader:
         elif name in ("article", "main"):
             self.holding.add(self.form)
 
-    def article_blocks(self) -> list[Block]:
+    def article_blocks(self, looks: tuple[float, ...]) -> list[Block]:
         """The blocks outside forms, and those in forms that hold an article element or most of the text that looks like content."""
         size = dict.fromkeys([0, *self.forms], 0)
         for block in self.blocks if self.forms else []:
-            size[block.form] += len(block.text) * (leaning(block) > 0)
+            size[block.form] += len(block.text) * (leaning(block, looks) > 0)
         for form, around in reversed(self.forms.items()):
             size[around] += size[form]
             if form in self.holding:
@@ -168,7 +174,7 @@ class _Reader:
         return [block for block in self.blocks if kept[block.form]]
 
 
-def read_blocks(page: str) -> list[Block]:
+def read_blocks(page: str, looks: tuple[float, ...] = LOOKS) -> list[Block]:
     reader, at = _Reader(), 0
     while tag := _TAG.search(page, at):
         reader.text(page[at : tag.start()])
@@ -188,13 +194,63 @@ def read_blocks(page: str) -> list[Block]:
             reader.close({name})
     reader.text(page[at:])
     reader.finish()
-    return reader.article_blocks()
+    return reader.article_blocks(looks)
 
 
-def leaning(block: Block) -> float:
+def leaning(block: Block, looks: tuple[float, ...] = LOOKS) -> float:
     """How much a block looks like content; negative for boilerplate."""
     size = len(block.text)
-    return BIAS + block.weight + PER_100_CHARS * min(size, 500) / 100 + LINKS * min(1.0, block.linked / size)
+    return block.weight + looks[0] + looks[1] * min(size, 500) / 100 + looks[2] * min(1.0, block.linked / size)
+
+
+def fit_looks(length: np.ndarray, linked: np.ndarray, content: np.ndarray, blocks: np.ndarray) -> tuple[float, ...]:
+    """Logistic regression of content on looks, from numbers of blocks that look alike.
+
+    Both kinds of blocks count the same in sum.  The weights start from
+    ``LOOKS`` and are held to them, so a few odd pages don't turn them; without
+    blocks of both kinds they stay as they are.
+    """
+    general = weights = np.array(LOOKS)
+    of_kind = np.array([blocks[~content].sum(), blocks[content].sum()])
+    if not of_kind.all():
+        return LOOKS
+    share = blocks / of_kind[content.astype(int)] / 2
+    seen = np.stack([np.ones(len(length)), length, linked], 1)
+    for _ in range(50):
+        likely = 1 / (1 + np.exp(-seen @ weights))
+        slope = seen.T @ (share * (likely - content)) + TRUST * (weights - general)
+        bend = (seen * (share * likely * (1 - likely))[:, None]).T @ seen + TRUST * np.eye(3)
+        step = np.linalg.solve(bend, slope)
+        weights = weights - step / max(1.0, np.abs(step).max())
+    return tuple(weights.tolist())
+
+
+def learn_looks(pages: DataFrame, html_column: str = "html", most_pages: int = 20_000) -> tuple[float, ...]:
+    """Weights of a block's looks, learnt from blocks whose elements say clearly what they are.
+
+    About ``most_pages`` pages are read, chosen by a hash of their columns.
+    Only numbers of blocks by rounded looks leave the tasks, a few thousand at
+    most.  Without such blocks, as in an empty table, the result is ``LOOKS``.
+    """
+    plain = [F.col(f"`{c}`") for c, kind in pages.dtypes if "map" not in kind and "variant" not in kind]
+    every = max(1, pages.count() // most_pages)
+    sample = pages.where(F.pmod(F.xxhash64(*plain), F.lit(every)) == 0).select(F.col(html_column).alias("html"))
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clear = [b for page in batch.column("html") for b in read_blocks(page.as_py() or "") if abs(b.weight) >= NO_DOUBT]
+            yield pa.record_batch(
+                [
+                    pa.array([min(len(b.text), 500) // 5 for b in clear], pa.int32()),
+                    pa.array([round(10 * min(1.0, b.linked / len(b.text))) for b in clear], pa.int32()),
+                    pa.array([b.weight > 0 for b in clear], pa.bool_()),
+                ],
+                ["length", "linked", "content"],
+            )
+
+    alike = sample.mapInArrow(look, "length int, linked int, content boolean").groupBy("length", "linked", "content")
+    found = alike.agg(F.count("*").alias("blocks")).orderBy("length", "linked", "content").toPandas()
+    return fit_looks(found["length"].to_numpy(float) / 20, found["linked"].to_numpy(float) / 10, found["content"].to_numpy(bool), found["blocks"].to_numpy(float))
 
 
 def edges_between(blocks: list[Block]) -> list[tuple[int, int, float]]:
@@ -265,15 +321,15 @@ def minimum_cut(leanings: list[float], edges: list[tuple[int, int, float]]) -> l
                         tried[a] += 1
 
 
-def main_text(page: str | None) -> str:
+def main_text(page: str | None, looks: tuple[float, ...] = LOOKS) -> str:
     """The text blocks of a page's article, one per line; empty if it has none."""
-    blocks = read_blocks(page or "")
-    kept = minimum_cut([leaning(b) for b in blocks], edges_between(blocks))
+    blocks = read_blocks(page or "", looks)
+    kept = minimum_cut([leaning(b, looks) for b in blocks], edges_between(blocks))
     return "\n".join(b.text for b, stays in zip(blocks, kept) if stays)
 
 
-def extract(pages: DataFrame, html_column: str = "html") -> DataFrame:
-    """All rows without their HTML, with the main ``text`` instead.
+def extract(pages: DataFrame, html_column: str = "html", looks: tuple[float, ...] = LOOKS) -> DataFrame:
+    """All rows without their HTML, with the main ``text`` instead; ``looks`` are weights from ``learn_looks``.
 
     A missing or empty page has an empty text.  A column named ``text`` is replaced.
     """
@@ -282,7 +338,7 @@ def extract(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([main_text(page.as_py()) for page in batch.column("_html")], pa.string())
+            texts = pa.array([main_text(page.as_py(), looks) for page in batch.column("_html")], pa.string())
             yield pa.record_batch([*[batch.column(c) for c in kept], texts], [*kept, "text"])
 
     schema = rows.drop("_html").schema.add("text", "string")

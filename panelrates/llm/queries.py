@@ -12,7 +12,7 @@ from panelrates.llm.fill_in_middle import pack_texts, rearrange, with_digests
 from panelrates.llm.language import predict
 from panelrates.llm.language import train as learn_languages
 from panelrates.llm.license_scan import scan_licenses
-from panelrates.llm.main_text import extract
+from panelrates.llm.main_text import extract, learn_looks
 from panelrates.llm.mixture import with_copies, word_count
 from panelrates.llm.near_duplicates import near_duplicates
 from panelrates.llm.sharding import assign_shards, text_key, text_size
@@ -93,8 +93,8 @@ def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
-    pages = extract(_table(spark, folder, "pages"))
-    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    pages = _table(spark, folder, "pages")
+    return extract(pages, looks=learn_looks(pages)).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

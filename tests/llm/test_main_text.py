@@ -7,7 +7,7 @@ from itertools import product
 
 import pytest
 
-from panelrates.llm.main_text import extract, main_text, minimum_cut
+from panelrates.llm.main_text import LOOKS, extract, learn_looks, main_text, minimum_cut
 
 LONG = "A paragraph of the article that goes on for a while, as such paragraphs do, before it ends."
 
@@ -71,3 +71,27 @@ def test_rows_keep_their_columns(spark):
     assert sorted(map(str, out.collect())) == sorted(map(str, [r for r in out.collect()])) and out.count() == 3
     assert {r["text"] for r in out.collect()} == {LONG, ""}
     assert extract(df.limit(0)).collect() == []
+
+
+def made_pages(rng: random.Random, pages: int, mark: bool) -> list[tuple]:
+    """Invented pages of short verses and long adverts, with or without elements that tell them apart."""
+    rows = []
+    for k in range(pages):
+        verses = ["v" * rng.randint(30, 90) for _ in range(4)]
+        adverts = ["w" * rng.randint(450, 600) for _ in range(3)]
+        inner, outer = ("article", "aside") if mark else ("div", "section")
+        page = f"<{inner}>" + "".join(f"<p>{v}</p>" for v in verses) + f"</{inner}><{outer}>" + "".join(f"<p>{a}</p>" for a in adverts) + f"</{outer}>"
+        rows.append((k, page, "\n".join(verses)))
+    return rows
+
+
+def test_looks_are_learnt_from_clearly_marked_pages(spark):
+    rng = random.Random(3)
+    columns = "page_id int, html string, expected string"
+    marked = spark.createDataFrame(made_pages(rng, 300, True) + [(None, None, None), (1, "", "")], columns)
+    looks = learn_looks(marked)
+    assert looks == pytest.approx(learn_looks(marked.repartition(3)))
+    assert all(main_text(page) != verses for _, page, verses in made_pages(rng, 5, False))
+    plain = extract(spark.createDataFrame(made_pages(rng, 100, False), columns), looks=looks).collect()
+    assert sum(r["text"] == r["expected"] for r in plain) >= 95
+    assert learn_looks(marked.limit(0)) == LOOKS and learn_looks(marked.where("html = ''")) == LOOKS
