@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
+import os
+import tempfile
 from collections import Counter
 
 import duckdb
@@ -77,3 +80,10 @@ def same_rows(left: list[tuple], right: list[tuple]) -> tuple[bool, str]:
         return True, ""
     ca, cb = Counter(repr(_coarse(r)) for r in a), Counter(repr(_coarse(r)) for r in b)
     return False, f"rows {len(a)} vs {len(b)}; only spark: {list((ca - cb).items())[:5]}; only sql: {list((cb - ca).items())[:5]}"
+
+
+def shuffled_bytes(spark) -> int:
+    """Size of the files in which the local sessions keep rows sent between tasks."""
+    folder = spark.conf.get("spark.local.dir", tempfile.gettempdir())
+    files = glob.glob(f"{folder}/blockmgr-*/**/shuffle_*.data", recursive=True)
+    return sum(os.path.getsize(f) for f in files if os.path.exists(f))

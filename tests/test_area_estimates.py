@@ -19,7 +19,7 @@ from panelrates.plans.similar_areas import similar_trajectories
 from panelrates.plans.trend_breaks import pieces_of, trend_breaks
 from panelrates.sources.schemas import THREAT_COUNTS
 from panelrates.streaming.silent_areas_stream import deliveries_by_period, read_silent_areas, silences, start_silent_areas_stream
-from tests.compare import same_rows
+from tests.compare import same_rows, shuffled_bytes
 from tests.golden import AREA, INDICATORS, POP, I, P, T, V, _ind, golden_inputs
 
 MOMENT = datetime(2023, 6, 1, 12)
@@ -165,6 +165,18 @@ def test_nearest_curves_equal_a_full_comparison(spark, block):
     check(found, expected)
 
 
+def test_pairs_of_blocks_are_not_sent(spark):
+    codes = [(f"n{k}", f"C{k}", "North", f"n{k}", k) for k in range(600)]
+    indicators = [_ind(f"n{k}", f"C{k}", s, "100000") for k in range(600) for s in (POP, AREA)]
+    rng = random.Random(6)
+    counts = [(k, "x", y, V, rng.randint(0, 90), None, "s", MOMENT) for k in range(600) for y in range(2000, 2012)]
+    inputs = golden_inputs(spark, counts=counts, codes=codes, indicators=indicators)
+    before = shuffled_bytes(spark)
+    assert similar_trajectories(inputs, block=8).count() == 600 * 5
+    # A curve has twelve rates of 8 bytes, and there are 75 blocks.
+    assert shuffled_bytes(spark) - before < 20 * 600 * 12 * 8
+
+
 def test_intervals_match_a_plain_bootstrap(spark):
     rng = np.random.default_rng(3)
     codes = [(f"n{k}", f"C{k}", "North" if k < 30 else "South", f"n{k}", k) for k in range(32)]

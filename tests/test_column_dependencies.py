@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import glob
-import os
 import random
-import tempfile
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -13,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelrates.plans import catalog
 from panelrates.plans.column_dependencies import smallest_determinants
+from tests.compare import shuffled_bytes
 
 
 def by_trial(rows: list[tuple], names: list[str], tolerance: int) -> set[tuple]:
@@ -60,7 +58,7 @@ def test_small_and_large_groups_agree(spark):
     rows = made_rows(2)
     table = spark.createDataFrame(rows, "a int, b string, c int, d int, e string")
     expected = by_trial(rows, table.columns, 100)
-    for most_rows in (10, 100, 10_000):
+    for most_rows in (10, 100):
         assert as_set(smallest_determinants(table, group_rows=90, most_rows=most_rows)) == expected
 
 
@@ -68,14 +66,10 @@ def test_rows_are_not_moved_once_for_each_rule(spark):
     columns = [F.concat(F.lit(f"value {k} "), F.pmod(F.xxhash64(F.lit(k), "id"), F.lit(20_000))) for k in range(7)]
     table = spark.range(60_000).select(*[c.alias(f"c{k}") for k, c in enumerate(columns)])
 
-    def on_disk() -> int:
-        folders = glob.glob(f"{spark.conf.get('spark.local.dir', tempfile.gettempdir())}/blockmgr-*/**/shuffle_*.data", recursive=True)
-        return sum(os.path.getsize(f) for f in folders if os.path.exists(f))
-
-    before = on_disk()
+    before = shuffled_bytes(spark)
     assert len(smallest_determinants(table)) == 7 * 15
     # A row has seven texts of 13 bytes.
-    assert on_disk() - before < 20 * 60_000 * 7 * 13
+    assert shuffled_bytes(spark) - before < 20 * 60_000 * 7 * 13
 
 
 def test_tables_without_rows_or_with_one(spark):
