@@ -656,7 +656,7 @@ def join_natural_full(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_left_mapped(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every count row with the code-list columns of its numeric area code."""
     codes = _codes(spark, base_dir).select("m49_code", "name", "code", "region", "alt_name")
-    return join_null_safe(_counts(spark, base_dir), codes, "iso_country", "left", "m49_code")
+    return join_null_safe(_counts(spark, base_dir), codes, "iso_country", "left", "m49_code", lookup=True)
 
 
 def join_full(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -68,3 +68,13 @@ def test_top_areas_keep_k_rows_per_group_before_the_shuffle(spark, sf0001):
     tree = text.split("\n\n")[0]
     limits = [i for i, line in enumerate(tree.splitlines()) if "WindowGroupLimit" in line]
     assert len(limits) == 2, tree
+
+
+def test_counts_pass_the_code_list_unsorted(spark, sf0001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a long code list
+    try:
+        text = plan_text(catalog.join_left_mapped(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin" in text and "Sort" not in text.replace("SortAggregate", "")
